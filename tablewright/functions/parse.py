@@ -43,7 +43,7 @@ def iso_date(c) -> Column:
     """
     text = _col(c)
     return F.when(
-        text.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(text, F.lit("y-M-d"))
+        text.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(text, "y-M-d")
     )
 
 

@@ -83,3 +83,8 @@ def union_all_by_name(frames: Sequence[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def join_single_rows(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Put two one-row results side by side (both sides are single aggregates)."""
+    return left.withColumn("_one", F.lit(1)).join(right.withColumn("_one", F.lit(1)), "_one").drop("_one")

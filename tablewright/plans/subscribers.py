@@ -27,7 +27,7 @@ from tablewright.operators.profile import (
     numeric_summary,
 )
 from tablewright.operators.publish import last_published, record_run
-from tablewright.operators.relational import left_enrich
+from tablewright.operators.relational import join_single_rows, left_enrich
 from tablewright.session import new_run_id, run_folder
 from tablewright.sources.files import read_csv, write_csv
 from tablewright.sources.tables import read_table
@@ -202,7 +202,7 @@ def join_row_check(spark: SparkSession, data_dir: str) -> DataFrame:
     learners, paths, jobs = _sources(spark, data_dir)
     before = drop_exact_duplicates(learners).agg(F.count(F.lit(1)).alias("rows_before"))
     after = build_wide_table(learners, paths, jobs).agg(F.count(F.lit(1)).alias("rows_after"))
-    return before.join(after, how="inner").select(
+    return join_single_rows(before, after).select(
         "rows_before",
         "rows_after",
         (F.col("rows_after") - F.col("rows_before")).alias("extra_rows"),
