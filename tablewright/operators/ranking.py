@@ -1,42 +1,29 @@
 """Global positions over a total order, computed without a single-task window.
 
 A window with no partition key sends every row to one task. Instead the rows are
-range-partitioned and sorted by the order, each task computes running totals of its own
-slice, the per-partition totals (one number per partition) are turned into offsets, and a
-broadcast of those offsets gives every row its global position. The sorted slice is
-checkpointed first so both passes see the same partitioning.
+range-partitioned by the order and each row is tagged with its range partition; that
+tagging is checkpointed so every later pass sees the same ranges. A window per range gives
+running totals inside each range, the per-range totals (one number per range) become
+offsets, and a broadcast of those offsets gives every row its global position.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from tablewright.session import reliable_checkpoint
 
 
-def _local_running_totals(batches):
-    from pyspark import TaskContext
-
-    part = TaskContext.get().partitionId()
-    carried = 0
-    for pdf in batches:
-        ends = pdf["_w"].cumsum() + carried
-        if len(ends):
-            carried = int(ends.iloc[-1])
-        yield pdf.assign(_part=part, _local_end=ends.astype("int64"))
-
-
 def with_global_positions(
     df: DataFrame,
     order: Sequence[str | Column],
     weight: str | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``_start`` and ``_end``: the total weight of all rows before this one, and after it.
+    """Add ``_start`` and ``_end``: the total weight of all rows before this one, and with it.
 
     With no ``weight`` every row weighs 1, so ``_end`` is the row's 1-based position in the
     order. Ties in ``order`` are broken arbitrarily but consistently.
@@ -44,18 +31,19 @@ def with_global_positions(
     spark = df.sparkSession
     n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-    staged = df.withColumn("_w", w).repartitionByRange(n, *order).sortWithinPartitions(*order)
-    out_schema = StructType(
-        staged.schema.fields
-        + [StructField("_part", LongType(), False), StructField("_local_end", LongType(), False)]
+    ranged = reliable_checkpoint(
+        df.withColumn("_w", w).repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
     )
-    local = reliable_checkpoint(staged.mapInPandas(_local_running_totals, out_schema))
-    totals = local.groupBy("_part").agg(F.sum("_w").alias("_total")).collect()
+    # the ranges are bounded by the sampled split points, so each window holds one range
+    in_range = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_local_end", F.sum("_w").over(in_range))
+    totals = ranged.groupBy("_part").agg(F.sum("_w").alias("_total")).collect()
     offsets, running = [], 0
     for row in sorted(totals, key=lambda r: r["_part"]):
         offsets.append((int(row["_part"]), running))
         running += int(row["_total"])
-    offset_df = spark.createDataFrame(offsets, "_part long, _offset long")
+    # one row per range partition: a small side with a proven bound
+    offset_df = spark.createDataFrame(offsets, "_part int, _offset long")
     return (
         local.join(F.broadcast(offset_df), "_part", "left")
         .withColumn("_end", F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local_end"))
