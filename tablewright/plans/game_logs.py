@@ -15,6 +15,7 @@ from tablewright.functions.parse import duration_seconds, iso_date
 from tablewright.operators.profile import approx_numeric_summary
 from tablewright.operators.relational import join_single_rows, latest_per_key, top_k_per_group, union_all_by_name
 from tablewright.plans.rosters import roster_entries
+from tablewright.session import run_folder
 from tablewright.sources.tables import read_table
 
 GAME_KEY = ["gameDate", "gameId", "playerId"]
@@ -97,18 +98,19 @@ def combine_facts(skaters: DataFrame, goalies: DataFrame) -> DataFrame:
 
 
 def skater_game_facts(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Typed skater game records; rows that cannot be typed go to the quarantine folder when given."""
+    """Typed skater game records; rows that cannot be typed are written to a quarantine folder
+    (a fresh run folder unless one is given) with the reason."""
     facts, bad = type_game_records(read_table(spark, data_dir, "skater_logs"))
-    if quarantine_dir:
-        tag_quarantine(bad, "skater").write.mode("overwrite").parquet(quarantine_dir)
+    target = quarantine_dir or f"{run_folder(spark, 'skater_game_facts')}/quarantine"
+    tag_quarantine(bad, "skater").write.mode("overwrite").parquet(target)
     return facts
 
 
 def goalie_game_facts(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Typed goalie game records, by the same rules as skater records."""
+    """Typed goalie game records, by the same rules as skater records, with their quarantine."""
     facts, bad = type_game_records(read_table(spark, data_dir, "goalie_logs"))
-    if quarantine_dir:
-        tag_quarantine(bad, "goalie").write.mode("overwrite").parquet(quarantine_dir)
+    target = quarantine_dir or f"{run_folder(spark, 'goalie_game_facts')}/quarantine"
+    tag_quarantine(bad, "goalie").write.mode("overwrite").parquet(target)
     return facts
 
 
