@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.parse import duration_seconds, iso_date
 from tablewright.operators.profile import approx_numeric_summary
 from tablewright.operators.relational import join_single_rows, latest_per_key, top_k_per_group, union_all_by_name
-from tablewright.plans.rosters import roster_entries
+from tablewright.plans.rosters import ROSTER_CTE, roster_entries
 from tablewright.session import run_folder
 from tablewright.sources.tables import read_table
 
@@ -256,3 +256,132 @@ def game_log_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_report(skater_facts(spark, data_dir), ids, "skater").unionByName(
         key_report(goalie_facts(spark, data_dir), ids, "goalie")
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+# Date text 'y-M-d' and time-on-ice text as DuckDB expressions over a raw game-log row.
+_DATE_SQL = (
+    "CASE WHEN regexp_full_match(gameDate, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') "
+    "THEN CAST(try_strptime(gameDate, '%Y-%m-%d') AS DATE) END"
+)
+_TOI_SQL = (
+    "CASE WHEN regexp_full_match(toi, '[0-9]+:[0-9]+') "
+    "THEN CAST(split_part(toi, ':', 1) AS BIGINT) * 60 + CAST(split_part(toi, ':', 2) AS BIGINT) "
+    "WHEN regexp_full_match(toi, '[0-9]+:[0-9]+:[0-9]+') "
+    "THEN CAST(split_part(toi, ':', 1) AS BIGINT) * 3600 + CAST(split_part(toi, ':', 2) AS BIGINT) * 60 "
+    "+ CAST(split_part(toi, ':', 3) AS BIGINT) END"
+)
+_SKATER_COLUMNS = (
+    "playerId, seasonId, gameTypeId, gameId, teamAbbrev, homeRoadFlag, gameDate, opponentAbbrev, toiInSeconds, "
+    "goals, assists, points, plusMinus, powerPlayGoals, powerPlayPoints, gameWinningGoals, otGoals, shots, shifts, "
+    "shorthandedGoals, shorthandedPoints, pim, fetched_at"
+)
+_GOALIE_COLUMNS = (
+    "playerId, seasonId, gameTypeId, gameId, teamAbbrev, homeRoadFlag, gameDate, opponentAbbrev, toiInSeconds, "
+    "gamesStarted, decision, shotsAgainst, goalsAgainst, savePctg, shutouts, goals, assists, pim, fetched_at"
+)
+
+
+def _typed_cte(name: str, table: str, columns: str) -> str:
+    return (
+        f"{name}_raw AS (SELECT *, {_DATE_SQL} AS _d, {_TOI_SQL} AS toiInSeconds FROM {table}),\n"
+        f"{name} AS (SELECT {columns.replace('gameDate', '_d AS gameDate')} FROM {name}_raw "
+        "WHERE _d IS NOT NULL AND toiInSeconds IS NOT NULL)"
+    )
+
+
+def latest_records_cte(name: str, facts: str) -> str:
+    """DuckDB CTEs giving the current record per game key of ``facts`` as ``name``."""
+    return (
+        f"{name}_d AS (SELECT DISTINCT * FROM {facts}),\n"
+        f"{name}_m AS (SELECT *, max(fetched_at) OVER (PARTITION BY gameDate, gameId, playerId) AS _mx FROM {name}_d),\n"
+        f"{name}_w AS (SELECT * EXCLUDE (_mx), count(*) OVER (PARTITION BY gameDate, gameId, playerId) AS _n "
+        f"FROM {name}_m WHERE fetched_at = _mx),\n"
+        f"{name} AS (SELECT * EXCLUDE (_n) FROM {name}_w WHERE _n = 1)"
+    )
+
+
+SKATER_FACTS_CTE = _typed_cte("skater_facts", "skater_logs", _SKATER_COLUMNS)
+GOALIE_FACTS_CTE = _typed_cte("goalie_facts", "goalie_logs", _GOALIE_COLUMNS)
+LATEST_SKATERS_CTE = SKATER_FACTS_CTE + ",\n" + latest_records_cte("latest_skaters", "skater_facts")
+LATEST_GOALIES_CTE = GOALIE_FACTS_CTE + ",\n" + latest_records_cte("latest_goalies", "goalie_facts")
+
+# Typed skater and goalie records.
+SKATER_FACTS_SQL = f"WITH {SKATER_FACTS_CTE} SELECT * FROM skater_facts"
+GOALIE_FACTS_SQL = f"WITH {GOALIE_FACTS_CTE} SELECT * FROM goalie_facts"
+
+# Untypable rows of both game-log tables with the reason.
+QUARANTINE_SQL = f"""
+WITH s AS (SELECT 'skater' AS source, playerId, seasonId, gameId, fetched_at, gameDate, toi,
+                  {_DATE_SQL} AS _d, {_TOI_SQL} AS _t FROM skater_logs),
+g AS (SELECT 'goalie' AS source, playerId, seasonId, gameId, fetched_at, gameDate, toi,
+             {_DATE_SQL} AS _d, {_TOI_SQL} AS _t FROM goalie_logs)
+SELECT source, playerId, seasonId, gameId, fetched_at, gameDate, toi,
+       CASE WHEN _d IS NULL THEN 'bad_date' ELSE 'bad_toi' END AS error
+FROM (SELECT * FROM s UNION ALL SELECT * FROM g) WHERE _d IS NULL OR _t IS NULL
+"""
+
+# Seconds of each distinct time-on-ice text.
+TOI_SECONDS_SQL = f"""
+SELECT toi, {_TOI_SQL} AS seconds
+FROM (SELECT toi FROM skater_logs UNION SELECT toi FROM goalie_logs) WHERE toi IS NOT NULL
+"""
+
+# Current skater records.
+LATEST_RECORDS_SQL = f"WITH {LATEST_SKATERS_CTE} SELECT * FROM latest_skaters"
+
+# Skater then goalie facts by column name.
+COMBINED_SQL = f"""
+WITH {SKATER_FACTS_CTE}, {GOALIE_FACTS_CTE}
+SELECT {_SKATER_COLUMNS}, NULL::BIGINT AS gamesStarted, NULL::VARCHAR AS decision, NULL::BIGINT AS shotsAgainst,
+       NULL::BIGINT AS goalsAgainst, NULL::DOUBLE AS savePctg, NULL::BIGINT AS shutouts, 'skater' AS source
+FROM skater_facts
+UNION ALL
+SELECT playerId, seasonId, gameTypeId, gameId, teamAbbrev, homeRoadFlag, gameDate, opponentAbbrev, toiInSeconds,
+       goals, assists, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, pim, fetched_at,
+       gamesStarted, decision, shotsAgainst, goalsAgainst, savePctg, shutouts, 'goalie'
+FROM goalie_facts
+"""
+
+# First and last game day per season and game type over both tables.
+SEASON_BOUNDS_SQL = f"""
+WITH {SKATER_FACTS_CTE}, {GOALIE_FACTS_CTE}
+SELECT seasonId, gameTypeId, min(gameDate) AS first_date, max(gameDate) AS last_date, count(*) AS rows
+FROM (SELECT seasonId, gameTypeId, gameDate FROM skater_facts UNION ALL
+      SELECT seasonId, gameTypeId, gameDate FROM goalie_facts)
+GROUP BY seasonId, gameTypeId
+"""
+
+# Per team, season and game type totals of current skater records.
+TEAM_TOTALS_SQL = f"""
+WITH {LATEST_SKATERS_CTE}
+SELECT seasonId, gameTypeId, teamAbbrev, count(DISTINCT gameId) AS games, count(*) AS skater_games,
+       CAST(coalesce(sum(goals), 0) AS BIGINT) AS goals, CAST(coalesce(sum(assists), 0) AS BIGINT) AS assists,
+       CAST(coalesce(sum(points), 0) AS BIGINT) AS points, CAST(coalesce(sum(shots), 0) AS BIGINT) AS shots
+FROM latest_skaters GROUP BY seasonId, gameTypeId, teamAbbrev
+"""
+
+# Each skater's five latest games.
+RECENT_FORM_SQL = f"""
+WITH {LATEST_SKATERS_CTE},
+r AS (SELECT *, row_number() OVER (PARTITION BY playerId ORDER BY gameDate DESC, gameId DESC) AS recency
+      FROM latest_skaters)
+SELECT playerId, recency, gameId, gameDate, teamAbbrev, goals, assists, points FROM r WHERE recency <= 5
+"""
+
+
+def _key_report_sql(source: str, facts: str) -> str:
+    return f"""SELECT '{source}' AS source, (SELECT count(*) FROM {facts}) AS rows,
+  (SELECT count(*) FROM (SELECT gameDate, gameId, playerId FROM {facts} GROUP BY ALL HAVING count(*) > 1)) AS duplicate_keys,
+  (SELECT count(*) FROM {facts} WHERE playerId NOT IN (SELECT id FROM entries WHERE id IS NOT NULL)) AS orphan_rows,
+  (SELECT count(DISTINCT playerId) FROM {facts} WHERE playerId NOT IN (SELECT id FROM entries WHERE id IS NOT NULL)) AS orphan_players"""
+
+
+# Duplicate keys and orphan players of both fact tables.
+KEY_CHECK_SQL = f"""
+WITH {SKATER_FACTS_CTE}, {GOALIE_FACTS_CTE}, {ROSTER_CTE}
+{_key_report_sql("skater", "skater_facts")}
+UNION ALL
+{_key_report_sql("goalie", "goalie_facts")}
+"""

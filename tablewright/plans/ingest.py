@@ -27,12 +27,14 @@ from tablewright.operators.tables import (
 )
 from tablewright.plans.game_logs import (
     GAME_KEY,
+    SKATER_FACTS_CTE,
     export_type_of,
     goalie_facts,
     latest_records,
+    latest_records_cte,
     skater_facts,
 )
-from tablewright.plans.rosters import load_player_dimension, roster_entries, team_table
+from tablewright.plans.rosters import ROSTER_CTE, load_player_dimension, roster_entries, team_table
 from tablewright.session import new_run_id, run_folder
 from tablewright.sources.files import read_csv, write_csv
 from tablewright.sources.tables import read_table, table_path
@@ -256,3 +258,53 @@ def catalog_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     register_sources(spark, data_dir)
     return describe_catalog(spark, ["stats", "subscriber"])
 
+
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+_TARGET_COLUMNS = [
+    "playerId", "seasonId", "gameTypeId", "gameId", "teamAbbrev", "homeRoadFlag", "gameDate", "opponentAbbrev",
+    "toiInSeconds", "goals", "assists", "points", "plusMinus", "powerPlayGoals", "powerPlayPoints",
+    "gameWinningGoals", "shots", "shorthandedGoals", "shorthandedPoints", "pim", "fetched_at",
+]
+_MERGE_SELECT = ", ".join(
+    [f"coalesce(b.{c}, t.{c}) AS {c}" if c in GAME_KEY else f"CASE WHEN b.playerId IS NOT NULL THEN b.{c} ELSE t.{c} END AS {c}" for c in _TARGET_COLUMNS]
+    + ["b.otGoals AS otGoals", "b.shifts AS shifts"]
+)
+
+# Production after merging the post-cutoff batch into the pre-cutoff records.
+MERGE_BATCH_SQL = f"""
+WITH {SKATER_FACTS_CTE},
+tf AS (SELECT * FROM skater_facts WHERE fetched_at < TIMESTAMP '2020-07-01 00:00:00'),
+bf AS (SELECT * FROM skater_facts WHERE fetched_at >= TIMESTAMP '2020-07-01 00:00:00'),
+{latest_records_cte("t_latest", "tf")},
+{latest_records_cte("b_latest", "bf")}
+SELECT {_MERGE_SELECT}
+FROM t_latest t FULL OUTER JOIN b_latest b
+  ON t.gameDate = b.gameDate AND t.gameId = b.gameId AND t.playerId = b.playerId
+"""
+
+# Loads kept five days after their landing day, judged at the newest landing time.
+RETENTION_SQL = """
+WITH m AS (SELECT max(fetched_at) AS as_of FROM skater_logs)
+SELECT CAST(fetched_at AS DATE) AS load_day, count(*) AS rows,
+       CAST(CAST(fetched_at AS DATE) AS TIMESTAMP) + INTERVAL 5 DAY AS expires_at
+FROM skater_logs, m
+WHERE CAST(CAST(fetched_at AS DATE) AS TIMESTAMP) + INTERVAL 5 DAY > m.as_of
+GROUP BY CAST(fetched_at AS DATE)
+"""
+
+# Rows per declared table after replace-by-key loading: one per distinct non-NULL key.
+DECLARED_TABLES_SQL = f"""
+WITH {SKATER_FACTS_CTE}, {ROSTER_CTE},
+goalie_raw AS (SELECT gameId, playerId, seasonId, gameDate, toi FROM goalie_logs)
+SELECT 'teams_info' AS table_name, count(DISTINCT franchise_id) AS rows FROM team_feed
+UNION ALL SELECT 'players_info', count(DISTINCT id) FROM entries
+UNION ALL SELECT 'skater_game_logs', count(*) FROM (SELECT DISTINCT gameId, playerId, seasonId FROM skater_facts)
+UNION ALL SELECT 'goalie_game_logs', count(*) FROM (
+  SELECT DISTINCT gameId, playerId, seasonId FROM goalie_raw
+  WHERE regexp_full_match(gameDate, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+    AND try_strptime(gameDate, '%Y-%m-%d') IS NOT NULL
+    AND (regexp_full_match(toi, '[0-9]+:[0-9]+') OR regexp_full_match(toi, '[0-9]+:[0-9]+:[0-9]+')))
+"""

@@ -13,8 +13,13 @@ from pyspark.sql import functions as F
 from tablewright.functions.parse import display_label, safe_ratio, save_ratio
 from tablewright.operators.relational import top_k_per_group
 from tablewright.operators.timeseries import daily_calendar, interpolate_inside, rolling_mean
-from tablewright.plans.game_logs import latest_goalie_games, latest_skater_games
-from tablewright.plans.rosters import load_player_dimension
+from tablewright.plans.game_logs import (
+    LATEST_GOALIES_CTE,
+    LATEST_SKATERS_CTE,
+    latest_goalie_games,
+    latest_skater_games,
+)
+from tablewright.plans.rosters import ROSTER_CTE, load_player_dimension
 
 REGULAR_SEASON = 2
 
@@ -194,3 +199,117 @@ def daily_goalie_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def leader_rolling_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily trend of each season's five save leaders."""
     return leader_trend(latest_goalie_games(spark, data_dir), load_player_dimension(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+# Ten best regular-season scorers per season.
+TOP_SCORERS_SQL = f"""
+WITH {LATEST_SKATERS_CTE}, {ROSTER_CTE},
+g AS (SELECT l.seasonId, d.firstName, d.lastName, d.currentTeam AS team,
+             CAST(coalesce(sum(l.goals), 0) AS BIGINT) AS goals, CAST(coalesce(sum(l.assists), 0) AS BIGINT) AS assists,
+             CAST(coalesce(sum(l.points), 0) AS BIGINT) AS points
+      FROM latest_skaters l LEFT JOIN dim d ON l.playerId = d.id
+      WHERE l.gameTypeId = 2 AND d.firstName IS NOT NULL AND d.lastName IS NOT NULL AND d.currentTeam IS NOT NULL
+      GROUP BY l.seasonId, d.firstName, d.lastName, d.currentTeam),
+r AS (SELECT *, row_number() OVER (PARTITION BY seasonId ORDER BY points DESC, firstName, lastName, team) AS rank FROM g)
+SELECT seasonId, CAST(rank AS INTEGER) AS rank, firstName, lastName, team, goals, assists, points,
+       firstName || ' ' || lastName || ' (' || team || ')' AS label
+FROM r WHERE rank <= 10
+"""
+
+_GOALIE_TOTALS_CTE = f"""{LATEST_GOALIES_CTE},
+totals AS (SELECT seasonId, gameTypeId, playerId, CAST(coalesce(sum(shotsAgainst), 0) AS BIGINT) AS shotsAgainst,
+                  CAST(coalesce(sum(goalsAgainst), 0) AS BIGINT) AS goalsAgainst, count(*) AS gamesPlayed
+           FROM latest_goalies GROUP BY seasonId, gameTypeId, playerId)"""
+
+# Goalie totals per season and game type.
+GOALIE_TOTALS_SQL = f"""
+WITH {_GOALIE_TOTALS_CTE}
+SELECT *, 1 - goalsAgainst / NULLIF(shotsAgainst, 0) AS savePct FROM totals
+"""
+
+_THRESHOLD_CTE = f"""{_GOALIE_TOTALS_CTE}, {ROSTER_CTE},
+per_team AS (SELECT l.seasonId, d.currentTeam, count(*) AS n FROM latest_goalies l LEFT JOIN dim d ON l.playerId = d.id
+             WHERE l.gameTypeId = 2 AND d.currentTeam IS NOT NULL GROUP BY l.seasonId, d.currentTeam),
+thresholds AS (SELECT seasonId, avg(n) AS mean_rows_per_team, CAST(round_even(avg(n) * 0.35, 0) AS BIGINT) AS threshold
+               FROM per_team GROUP BY seasonId)"""
+
+# Appearances needed to qualify, per season.
+THRESHOLD_SQL = f"WITH {_THRESHOLD_CTE} SELECT * FROM thresholds"
+
+_LEADERS_CTE = f"""{_THRESHOLD_CTE},
+ranked AS (SELECT t.seasonId, t.playerId, t.shotsAgainst, t.goalsAgainst, t.gamesPlayed,
+                  1 - t.goalsAgainst / NULLIF(t.shotsAgainst, 0) AS savePct, h.threshold,
+                  row_number() OVER (PARTITION BY t.seasonId
+                                     ORDER BY 1 - t.goalsAgainst / NULLIF(t.shotsAgainst, 0) DESC NULLS LAST, t.playerId) AS rank
+           FROM totals t JOIN thresholds h USING (seasonId)
+           WHERE t.gameTypeId = 2 AND t.gamesPlayed > h.threshold),
+leaders AS (SELECT * FROM ranked WHERE rank <= 5)"""
+
+# Five best qualified save rates per season.
+SAVE_LEADERS_SQL = f"""
+WITH {_LEADERS_CTE}
+SELECT seasonId, CAST(rank AS INTEGER) AS rank, playerId, shotsAgainst, goalsAgainst, gamesPlayed, savePct, threshold
+FROM leaders
+"""
+
+_ROLLING_CTE = f"""{LATEST_GOALIES_CTE},
+rolled AS (SELECT seasonId, gameTypeId, playerId, gameId, gameDate, goalsAgainst, shotsAgainst,
+                  1 - goalsAgainst / NULLIF(shotsAgainst, 0) AS ratio,
+                  avg(1 - goalsAgainst / NULLIF(shotsAgainst, 0)) OVER (
+                    PARTITION BY seasonId, gameTypeId, playerId ORDER BY gameDate, gameId
+                    ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS rolling
+           FROM latest_goalies)"""
+
+# Save ratio and five-game rolling mean of every goalie game.
+ROLLING_SAVE_SQL = f"""
+WITH {_ROLLING_CTE} SELECT seasonId, gameTypeId, playerId, gameId, gameDate, ratio, rolling FROM rolled
+"""
+
+
+def _calendar_sql(source: str) -> str:
+    """Daily calendar with interpolation over ``source`` (seasonId, playerId, gameId, gameDate, rolling)."""
+    return f"""
+known AS (SELECT seasonId, playerId, gameDate AS day, first(rolling ORDER BY gameId DESC) AS value
+          FROM {source} GROUP BY seasonId, playerId, gameDate),
+bounds AS (SELECT seasonId, min(gameDate) AS lo, max(gameDate) AS hi FROM {source} GROUP BY seasonId),
+members AS (SELECT DISTINCT seasonId, playerId FROM {source}),
+cal AS (SELECT m.seasonId, m.playerId, CAST(unnest(generate_series(b.lo, b.hi, INTERVAL 1 DAY)) AS DATE) AS day
+        FROM members m JOIN bounds b USING (seasonId)),
+aligned AS (SELECT c.seasonId, c.playerId, c.day, k.value FROM cal c LEFT JOIN known k USING (seasonId, playerId, day)),
+nb AS (SELECT *,
+         last_value(CASE WHEN value IS NOT NULL THEN day END IGNORE NULLS) OVER w1 AS d0,
+         last_value(value IGNORE NULLS) OVER w1 AS v0,
+         last_value(CASE WHEN value IS NOT NULL THEN day END IGNORE NULLS) OVER w2 AS d1,
+         last_value(value IGNORE NULLS) OVER w2 AS v1
+       FROM aligned
+       WINDOW w1 AS (PARTITION BY seasonId, playerId ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+              w2 AS (PARTITION BY seasonId, playerId ORDER BY day DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+filled AS (SELECT seasonId, playerId, day,
+             coalesce(value, CASE WHEN d0 IS NOT NULL AND d1 IS NOT NULL THEN
+                        CASE WHEN d1 = d0 THEN v0 ELSE v0 + (v1 - v0) * (day - d0) / (d1 - d0) END END) AS value
+           FROM nb)"""
+
+
+# Daily, interpolated regular-season rolling save rate of every goalie.
+DAILY_CALENDAR_SQL = f"""
+WITH {_ROLLING_CTE}, reg AS (SELECT * FROM rolled WHERE gameTypeId = 2), {_calendar_sql('reg')}
+SELECT seasonId, playerId, day, value FROM filled
+"""
+
+# Daily trend of each season's five save leaders.
+LEADER_TREND_SQL = f"""
+WITH {_LEADERS_CTE},
+lg AS (SELECT g.* FROM latest_goalies g JOIN leaders l USING (seasonId, playerId) WHERE g.gameTypeId = 2),
+lr AS (SELECT seasonId, playerId, gameId, gameDate,
+              avg(1 - goalsAgainst / NULLIF(shotsAgainst, 0)) OVER (
+                PARTITION BY seasonId, playerId ORDER BY gameDate, gameId
+                ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS rolling FROM lg),
+overall AS (SELECT seasonId, playerId, 1 - sum(goalsAgainst) / NULLIF(sum(shotsAgainst), 0) AS overall
+            FROM lg GROUP BY seasonId, playerId),
+{_calendar_sql('lr')}
+SELECT f.seasonId, f.playerId, f.day, f.value AS rolling,
+       d.firstName || ' ' || d.lastName || ' (' || d.currentTeam || ')' AS label, o.overall
+FROM filled f LEFT JOIN overall o USING (seasonId, playerId) LEFT JOIN dim d ON f.playerId = d.id
+"""

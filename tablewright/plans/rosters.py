@@ -194,3 +194,92 @@ def player_groups(dim: DataFrame) -> DataFrame:
 def split_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players split into goalies and skaters for separate game-log requests."""
     return player_groups(load_player_dimension(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+
+def _array_sql(key: str) -> str:
+    return (
+        f"coalesce(CASE WHEN json_type(payload, '$.{key}') = 'ARRAY' "
+        f"THEN CAST(json_extract(payload, '$.{key}') AS JSON[]) END, []::JSON[])"
+    )
+
+
+def _name_sql(field: str) -> str:
+    return (
+        f"CASE json_type(p, '$.{field}') WHEN 'OBJECT' THEN p->>'$.{field}.default' "
+        f"WHEN 'VARCHAR' THEN p->>'$.{field}' END AS {field}"
+    )
+
+
+# Roster documents with their read status, their entries, and the current player records.
+ROSTER_CTE = f"""
+docs AS (SELECT *, CASE WHEN payload IS NULL THEN 'missing' WHEN NOT json_valid(payload) THEN 'malformed'
+                        WHEN json_type(payload) <> 'OBJECT' THEN 'not_object' ELSE 'ok' END AS status
+         FROM roster_docs),
+arrs AS (SELECT fetch_id, season_id, fetched_at, team_abbr,
+                list_concat({_array_sql('forwards')}, {_array_sql('defensemen')}, {_array_sql('goalies')}) AS arr
+         FROM docs WHERE status = 'ok'),
+raw_entries AS (SELECT fetch_id, season_id, fetched_at, team_abbr AS currentTeam, unnest(arr) AS p,
+                       generate_subscripts(arr, 1) AS _pos FROM arrs),
+entries AS (SELECT fetch_id, season_id, fetched_at, currentTeam,
+  CAST(json_extract(p, '$.id') AS BIGINT) AS id, p->>'$.headshot' AS headshot,
+  {_name_sql('firstName')}, {_name_sql('lastName')},
+  CAST(json_extract(p, '$.sweaterNumber') AS BIGINT) AS sweaterNumber, p->>'$.positionCode' AS positionCode,
+  p->>'$.shootsCatches' AS shootsCatches, CAST(json_extract(p, '$.heightInCentimeters') AS BIGINT) AS heightInCentimeters,
+  CAST(json_extract(p, '$.weightInKilograms') AS BIGINT) AS weightInKilograms, p->>'$.birthDate' AS birthDate,
+  p->>'$.birthCountry' AS birthCountry, _pos
+  FROM raw_entries),
+dim AS (SELECT * EXCLUDE (_rn, fetch_id, _pos) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, fetch_id DESC, _pos DESC) AS _rn
+  FROM entries WHERE id IS NOT NULL) WHERE _rn = 1)
+"""
+
+# Team feed as a flat table.
+TEAM_RECORDS_SQL = """
+SELECT franchise_id AS id, abbr, name, logo, conference.name AS conference, division.name AS division FROM team_feed
+"""
+
+# One row per roster entry.
+ROSTER_PLAYERS_SQL = f"WITH {ROSTER_CTE} SELECT * EXCLUDE (_pos) FROM entries"
+
+# Unreadable roster documents.
+ROSTER_ERRORS_SQL = f"""
+WITH {ROSTER_CTE} SELECT fetch_id, team_abbr, season_id, fetched_at, status AS error FROM docs WHERE status <> 'ok'
+"""
+
+# Current record per player.
+PLAYER_DIMENSION_SQL = f"""
+WITH {ROSTER_CTE}
+SELECT id, season_id, fetched_at, currentTeam, headshot, firstName, lastName, sweaterNumber, positionCode,
+       shootsCatches, heightInCentimeters, weightInKilograms, birthDate, birthCountry FROM dim
+"""
+
+# Players at the league's maximum height.
+TALLEST_SQL = f"""
+WITH {ROSTER_CTE}
+SELECT id, firstName, lastName, currentTeam, heightInCentimeters FROM dim
+WHERE heightInCentimeters = (SELECT max(heightInCentimeters) FROM dim)
+"""
+
+# Oldest Canadian goalies by both rules.
+OLDEST_GOALIES_SQL = f"""
+WITH {ROSTER_CTE},
+m AS (SELECT * FROM dim WHERE upper(birthCountry) = 'CAN' AND upper(positionCode) = 'G')
+SELECT 'global_first' AS rule, id, firstName, lastName, currentTeam, birthDate, birthCountry FROM m
+WHERE birthDate = (SELECT min(birthDate) FROM dim)
+UNION ALL
+SELECT 'filter_first', id, firstName, lastName, currentTeam, birthDate, birthCountry FROM m
+WHERE birthDate = (SELECT min(birthDate) FROM m)
+"""
+
+# Players per position code.
+POSITION_CODES_SQL = f"WITH {ROSTER_CTE} SELECT positionCode, count(*) AS players FROM dim GROUP BY positionCode"
+
+# Goalie or skater group per player.
+SPLIT_BY_POSITION_SQL = f"""
+WITH {ROSTER_CTE}
+SELECT id, positionCode, CASE WHEN positionCode IS NOT DISTINCT FROM 'G' THEN 'goalie' ELSE 'skater' END AS player_group
+FROM dim
+"""

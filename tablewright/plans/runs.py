@@ -59,3 +59,47 @@ def refresh_decisions(spark: SparkSession, data_dir: str, state_dir: str | None
     batch = f"{history_path}/batch={new_run_id()}"
     refresh_decisions_of(checks, initial).write.mode("overwrite").parquet(batch)
     return spark.read.schema(DECISION_SCHEMA).parquet(batch)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+_PARSED_CTE = r"""
+p AS (SELECT line_no, value,
+        regexp_matches(value, '^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}) - ([A-Z]+) - (.*)$', 's') AS m FROM run_log_lines),
+parsed AS (SELECT line_no,
+  CASE WHEN m THEN try_strptime(substr(value, 1, 19), '%m/%d/%Y %H:%M:%S') END AS logged_at,
+  CASE WHEN m THEN regexp_extract(value, '^\S+ \S+ - ([A-Z]+) - ', 1) END AS level,
+  CASE WHEN m THEN regexp_extract(value, '^\S+ \S+ - [A-Z]+ - (.*)$', 1, 's') END AS message
+  FROM p),
+runs AS (SELECT *, CASE WHEN regexp_matches(message, '^Version [0-9]+:')
+                        THEN TRY_CAST(regexp_extract(message, '^Version ([0-9]+):', 1) AS BIGINT) END AS run_id FROM parsed)
+"""
+
+# Per-run status of the refresh log.
+RUN_AUDIT_SQL = "WITH " + _PARSED_CTE + """
+SELECT run_id, count(*) AS lines, count(*) FILTER (WHERE level = 'ERROR') AS errors,
+       count(*) FILTER (WHERE level = 'WARNING') AS warnings, min(logged_at) AS first_at, max(logged_at) AS last_at,
+       CASE WHEN count(*) FILTER (WHERE level = 'ERROR') > 0 THEN 'failed' ELSE 'ok' END AS status
+FROM runs GROUP BY run_id
+"""
+
+# Publish decision per run.
+PUBLISH_GATE_SQL = "WITH " + _PARSED_CTE + """
+SELECT run_id, coalesce(bool_or(regexp_matches(message, '^Version [0-9]+: Exporting file to')), false) AS exported,
+       count(*) FILTER (WHERE level = 'ERROR') AS errors,
+       coalesce(bool_or(regexp_matches(message, '^Version [0-9]+: Exporting file to')), false)
+         AND count(*) FILTER (WHERE level = 'ERROR') = 0 AS published
+FROM runs WHERE run_id IS NOT NULL GROUP BY run_id
+"""
+
+# Refresh decision per poll (the mark is the running maximum of passing source times).
+REFRESH_DECISIONS_SQL = """
+WITH c AS (SELECT *, max(CASE WHEN publish_ok THEN source_modified END) OVER (
+             PARTITION BY source_id ORDER BY check_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+           FROM source_checks),
+a AS (SELECT *, CASE WHEN source_modified IS NULL THEN 'missing'
+                     WHEN mark IS NULL OR source_modified > mark THEN 'run' ELSE 'skip' END AS action FROM c)
+SELECT check_id, source_id, checked_at, action, action = 'run' AND publish_ok AS published,
+       CASE WHEN action = 'run' AND publish_ok THEN source_modified ELSE mark END AS mark_after
+FROM a
+"""

@@ -354,3 +354,115 @@ SELECT t.uuid, t.name, t.dob, t.sex, t.mailing_address, t.email, t.job_id, t.num
 FROM t LEFT JOIN p ON t.career_path_id = p.career_path_id
 LEFT JOIN j ON t.job_id = j.job_id
 """
+
+# Distinct learner rows with the contact fields and status, as a reusable DuckDB fragment.
+_CONTACTS_SQL = r"""
+contacts AS (
+  SELECT *,
+    CASE WHEN contact_info IS NULL OR regexp_matches(contact_info, '^\s*$') THEN 'missing'
+         WHEN NOT json_valid(contact_info) THEN 'malformed'
+         WHEN NOT regexp_matches(contact_info, '^[ \t\n\r]*\{') THEN 'not_object'
+         ELSE 'ok' END AS contact_status
+  FROM (SELECT DISTINCT * FROM subscribers)),
+contact_fields AS (
+  SELECT *,
+    CASE WHEN contact_status = 'ok' THEN json_extract_string(contact_info, '$.mailing_address') END AS mailing_address,
+    CASE WHEN contact_status = 'ok' THEN json_extract_string(contact_info, '$.email') END AS email
+  FROM contacts)
+"""
+
+# Contact fields of each distinct learner row.
+CONTACT_FIELDS_SQL = "WITH " + _CONTACTS_SQL + """
+SELECT uuid, contact_info, mailing_address, email, contact_status FROM contact_fields
+"""
+
+# Surplus exact copies per raw source table.
+DUPLICATE_REPORT_SQL = """
+SELECT 'subscribers' AS table_name, (SELECT count(*) FROM subscribers) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM subscribers)) AS distinct_rows,
+       (SELECT count(*) FROM subscribers) - (SELECT count(*) FROM (SELECT DISTINCT * FROM subscribers)) AS surplus_copies
+UNION ALL
+SELECT 'career_paths', (SELECT count(*) FROM career_paths), (SELECT count(*) FROM (SELECT DISTINCT * FROM career_paths)),
+       (SELECT count(*) FROM career_paths) - (SELECT count(*) FROM (SELECT DISTINCT * FROM career_paths))
+UNION ALL
+SELECT 'job_roles', (SELECT count(*) FROM job_roles), (SELECT count(*) FROM (SELECT DISTINCT * FROM job_roles)),
+       (SELECT count(*) FROM job_roles) - (SELECT count(*) FROM (SELECT DISTINCT * FROM job_roles))
+"""
+
+# Repeated identities among distinct learner rows (all NULL identities count as one).
+IDENTITY_DUPLICATES_SQL = "WITH " + _CONTACTS_SQL + """,
+ident AS (SELECT name || ' ' || dob || ' ' || email AS identity FROM contact_fields)
+SELECT count(*) AS identities,
+       count(*) - (count(DISTINCT identity) + CASE WHEN count(*) > count(identity) THEN 1 ELSE 0 END) AS repeated
+FROM ident
+"""
+
+# Missing cells per column of the raw learner table.
+NULL_PROFILE_SQL = """
+WITH c AS (SELECT count(*) AS n,
+  count(*) - count(uuid) AS uuid, count(*) - count(name) AS name, count(*) - count(dob) AS dob,
+  count(*) - count(sex) AS sex, count(*) - count(contact_info) AS contact_info, count(*) - count(job_id) AS job_id,
+  count(*) - count(num_course_taken) AS num_course_taken,
+  count(*) - count(current_career_path_id) AS current_career_path_id,
+  count(*) - count(time_spent_hrs) AS time_spent_hrs FROM subscribers)
+SELECT column_name, missing, n AS total_rows,
+       CASE WHEN n = 0 THEN 0.0 ELSE missing * 100.0 / n END AS pct_missing
+FROM c UNPIVOT (missing FOR column_name IN (uuid, name, dob, sex, contact_info, job_id, num_course_taken,
+                                            current_career_path_id, time_spent_hrs))
+"""
+
+_WIDE_CTE = "wide AS (" + WIDE_TABLE_SQL + ")"
+
+# Count, mean, sample deviation, min, exact quartiles and max of the wide table's numbers.
+NUMERIC_SUMMARY_SQL = "WITH " + _WIDE_CTE + ",\nlong AS (SELECT column_name, CAST(v AS DOUBLE) AS v FROM (SELECT uuid, job_id, num_course_taken, career_path_id, time_spent_hrs, hours_to_complete, avg_salary FROM wide) UNPIVOT (v FOR column_name IN (uuid, job_id, num_course_taken, career_path_id, time_spent_hrs, hours_to_complete, avg_salary)))" + """
+SELECT column_name, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS stddev, min(v) AS min,
+       quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3, max(v) AS max
+FROM long GROUP BY column_name
+"""
+
+# Row counts around the joins.
+JOIN_ROW_CHECK_SQL = "WITH " + _WIDE_CTE + """
+SELECT b.n AS rows_before, a.n AS rows_after, a.n - b.n AS extra_rows, a.n = b.n AS passed
+FROM (SELECT count(*) AS n FROM (SELECT DISTINCT * FROM subscribers)) b, (SELECT count(*) AS n FROM wide) a
+"""
+
+# NULL cells per column of the wide table.
+NO_NULL_CHECK_SQL = "WITH " + _WIDE_CTE + """,
+c AS (SELECT count(*) - count(uuid) AS uuid, count(*) - count(name) AS name, count(*) - count(dob) AS dob,
+  count(*) - count(sex) AS sex, count(*) - count(mailing_address) AS mailing_address, count(*) - count(email) AS email,
+  count(*) - count(job_id) AS job_id, count(*) - count(num_course_taken) AS num_course_taken,
+  count(*) - count(career_path_id) AS career_path_id, count(*) - count(time_spent_hrs) AS time_spent_hrs,
+  count(*) - count(career_path_name) AS career_path_name, count(*) - count(hours_to_complete) AS hours_to_complete,
+  count(*) - count(job_category) AS job_category, count(*) - count(avg_salary) AS avg_salary,
+  count(*) - count(_completed_path) AS _completed_path FROM wide)
+SELECT column_name, null_cells, null_cells = 0 AS passed
+FROM c UNPIVOT (null_cells FOR column_name IN (uuid, name, dob, sex, mailing_address, email, job_id, num_course_taken,
+  career_path_id, time_spent_hrs, career_path_name, hours_to_complete, job_category, avg_salary, _completed_path))
+"""
+
+# Distinct learner rows with no career path.
+MISSING_PATH_SQL = """
+SELECT *, time_spent_hrs IS NULL AS hours_missing_too
+FROM (SELECT DISTINCT * FROM subscribers) WHERE current_career_path_id IS NULL
+"""
+
+# Learners, completions and rate per career path.
+PATH_COMPLETION_SQL = "WITH " + _WIDE_CTE + """
+SELECT career_path_id, career_path_name, count(*) AS learners, count(*) FILTER (WHERE _completed_path) AS completed,
+       count(*) FILTER (WHERE _completed_path) / count(*) AS completion_rate, avg(time_spent_hrs) AS avg_time_spent_hrs
+FROM wide GROUP BY career_path_id, career_path_name
+"""
+
+# The report row of one refresh run over the three tables.
+REFRESH_REPORT_SQL = "WITH " + _WIDE_CTE + ", " + _CONTACTS_SQL + """,
+w AS (SELECT count(*) AS rows_after,
+  (count(*) - count(mailing_address)) + (count(*) - count(email)) + (count(*) - count(dob))
+  + (count(*) - count(name)) + (count(*) - count(sex)) + (count(*) - count(uuid)) AS null_cells FROM wide)
+SELECT (SELECT count(*) FROM subscribers) AS rows_in,
+       (SELECT count(*) FROM subscribers) - (SELECT count(*) FROM contacts) AS duplicates_removed,
+       (SELECT count(*) FROM contacts WHERE contact_info IS NOT NULL AND contact_status <> 'ok') AS malformed_contacts,
+       (SELECT count(*) FROM contacts) AS rows_before_join, w.rows_after AS rows_after_join,
+       (SELECT count(*) FROM contacts) = w.rows_after AS row_count_ok, w.null_cells AS null_cells,
+       (SELECT count(*) FROM contacts) = w.rows_after AND w.null_cells = 0 AS published
+FROM w
+"""

@@ -109,3 +109,76 @@ def session_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def guess_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions won in each number of turns, and lost, with their share."""
     return distribution(outcomes(_turns(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+# Kept tokens of the corpus, lower-cased. RE2's \pZ plus \s, \x0b and \x85 is the same
+# separator set as Java's Unicode whitespace class used by the job.
+_WORDS_CTE = r"""
+tokens AS (SELECT line_id, unnest(string_split_regex(value, '[\s\pZ\x0b\x1c-\x1f\x85]+')) AS token FROM word_corpus),
+words AS (SELECT line_id, lower(token) AS word FROM tokens WHERE regexp_full_match(token, '[A-Za-z]+'))
+"""
+
+# The ranked vocabulary.
+VOCABULARY_SQL = "WITH " + _WORDS_CTE + """
+SELECT word, CAST(length(word) AS INTEGER) AS length, row_number() OVER (ORDER BY length(word), word) AS position
+FROM (SELECT DISTINCT word FROM words)
+"""
+
+# Five-letter words, upper-cased.
+FIVE_LETTER_SQL = "WITH " + _WORDS_CTE + "SELECT DISTINCT upper(word) AS word FROM words WHERE length(word) = 5"
+
+# The secret word for seed '42'.
+SECRET_PICK_SQL = "WITH " + _WORDS_CTE + """,
+five AS (SELECT DISTINCT upper(word) AS word FROM words WHERE length(word) = 5)
+SELECT arg_min(word, md5('42' || word)) AS word FROM five
+"""
+
+# Occurrences and lines per word.
+WORD_FREQUENCY_SQL = "WITH " + _WORDS_CTE + """
+SELECT word, count(*) AS occurrences, count(DISTINCT line_id) AS lines FROM words GROUP BY word
+"""
+
+_VALIDATED_CTE = """
+d AS (SELECT DISTINCT * FROM guess_attempts),
+v AS (SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY attempt_no, attempted_at, guess NULLS FIRST) AS seq,
+             upper(guess) AS normalized FROM d),
+v2 AS (SELECT *, coalesce(length(normalized) = 5, false) AS len_ok, regexp_full_match(normalized, '[A-Z]+') AS letters FROM v),
+v3 AS (SELECT *, min(CASE WHEN len_ok AND letters THEN seq END) OVER (PARTITION BY session_id, normalized) AS first_valid FROM v2),
+validated AS (SELECT session_id, seq, attempt_no, guess, normalized, secret,
+  CASE WHEN NOT len_ok THEN 'length' WHEN letters AND seq > first_valid THEN 'repeat'
+       WHEN NOT letters THEN 'non_letter' ELSE 'accepted' END AS status FROM v3),
+t1 AS (SELECT *, upper(secret) AS sec,
+  CASE WHEN status = 'accepted' THEN count(CASE WHEN status = 'accepted' THEN 1 END) OVER (
+    PARTITION BY session_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS turn FROM validated),
+t2 AS (SELECT *, min(CASE WHEN status = 'accepted' AND normalized = sec THEN turn END) OVER (PARTITION BY session_id) AS win,
+  count(CASE WHEN status = 'accepted' THEN 1 END) OVER (PARTITION BY session_id) AS n_acc FROM t1),
+t3 AS (SELECT *, CASE WHEN win <= 6 THEN win WHEN n_acc >= 6 THEN 6 END AS end_turn FROM t2),
+turns AS (SELECT *, min(CASE WHEN turn = end_turn THEN seq END) OVER (PARTITION BY session_id) AS end_seq,
+  CASE WHEN win <= 6 THEN win END AS win_turn,
+  status = 'accepted' AND turn <= coalesce(end_turn, 6) AS counted FROM t3),
+scores AS (SELECT session_id, CAST(turn AS INTEGER) AS turn, CAST(pos AS INTEGER) AS pos, substr(normalized, pos, 1) AS letter,
+  CASE WHEN substr(normalized, pos, 1) = substr(sec, pos, 1) THEN 'exact'
+       WHEN instr(sec, substr(normalized, pos, 1)) > 0 THEN 'present' ELSE 'absent' END AS mark
+  FROM (SELECT *, unnest(range(1, 6)) AS pos FROM turns WHERE counted)),
+outcomes AS (SELECT session_id, max(sec) AS secret, CAST(count(*) FILTER (WHERE counted) AS INTEGER) AS turns,
+  count(*) FILTER (WHERE status <> 'accepted' AND (end_seq IS NULL OR seq < end_seq)) AS rejected,
+  min(win_turn) IS NOT NULL AS won, CAST(min(win_turn) AS INTEGER) AS turns_to_win
+  FROM turns GROUP BY session_id)
+"""
+
+# Status of each distinct submitted guess.
+VALIDATE_SQL = "WITH " + _VALIDATED_CTE + "SELECT session_id, seq, attempt_no, guess, normalized, status FROM validated"
+# Letter marks of counted guesses.
+SCORE_SQL = "WITH " + _VALIDATED_CTE + "SELECT * FROM scores"
+# Last mark per session and letter.
+LETTER_STATE_SQL = "WITH " + _VALIDATED_CTE + """
+SELECT session_id, letter, arg_max(mark, turn * 100 + pos) AS mark FROM scores GROUP BY session_id, letter
+"""
+# Per-session outcome.
+OUTCOMES_SQL = "WITH " + _VALIDATED_CTE + "SELECT * FROM outcomes"
+# Sessions won per number of turns.
+DISTRIBUTION_SQL = "WITH " + _VALIDATED_CTE + """
+SELECT turns_to_win, count(*) AS sessions, count(*) / sum(count(*)) OVER () AS share FROM outcomes GROUP BY turns_to_win
+"""
