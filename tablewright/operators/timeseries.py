@@ -109,5 +109,5 @@ def running_max_before(
     return (
         staged.join(carry, keys, "left")
         .withColumn(out, F.greatest(F.col("_carry"), F.max("_val").over(inner_w)))
-        .drop("_blk", "_val", "_carry")
+        .select(*df.columns, out)
     )

@@ -72,3 +72,32 @@ def test_job_matches_reference_sql(spark, sf_dir, duck, name, job, sql):
     actual = rows_of_spark(job(spark, sf_dir))
     expected = rows_of_duck(duck, sql)
     assert_same_rows(actual, expected, name)
+
+
+SLOW = {"merge_upsert_batch", "staging_retention", "game_log_stream_upsert"}
+ODD_CASES = [c for c in CASES if c[0] not in SLOW]
+
+
+@pytest.fixture(scope="session")
+def odd_duck(data_root):
+    import os
+
+    import duckdb
+
+    from conftest import PROJECT_TABLES
+
+    con = duckdb.connect()
+    for t in PROJECT_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_root, 'odd', t)}.parquet')")
+    yield con
+    con.close()
+
+
+@pytest.mark.parametrize("name,job,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
+def test_job_matches_reference_sql_on_odd_rows(spark, data_root, odd_duck, name, job, sql):
+    """The same comparison over a small copy of the tables with NULLs, repeats and repeated keys."""
+    import os
+
+    actual = rows_of_spark(job(spark, os.path.join(data_root, "odd")))
+    expected = rows_of_duck(odd_duck, sql)
+    assert_same_rows(actual, expected, name)
