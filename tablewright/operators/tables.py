@@ -137,8 +137,10 @@ def merge_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str], columns
     for c in columns:
         if c in keys:
             out.append(F.col(c))
-        elif c in batch.columns:
+        elif c in batch.columns and c in target.columns:
             out.append(F.when(F.col("b._in_batch"), F.col(f"b.`{c}`")).otherwise(F.col(f"t.`{c}`")).alias(c))
+        elif c in batch.columns:
+            out.append(F.col(f"b.`{c}`").alias(c))
         else:
             out.append(F.col(f"t.`{c}`").alias(c))
     return joined.select(*out)
