@@ -2,9 +2,11 @@
 
 An outcome depends on the order of a session's guesses, which may arrive over several
 batches and out of order. Each micro-batch lands its rows under its batch id (a replay
-overwrites the same folder), then recomputes the outcome of only the sessions it touched
-from all landed rows of those sessions, with the same code as the batch job, and writes
-the outcome table as one version per batch.
+overwrites the same folder), sorted by session, then recomputes the outcome of only the
+sessions it touched from all landed rows of those sessions, with the same code as the batch
+job, and writes the outcome table as one version per batch. The read of landed rows is
+limited to the touched session-id range, which row-group statistics turn into skipped
+files when sessions arrive roughly in id order.
 """
 
 from __future__ import annotations
@@ -30,11 +32,15 @@ OUTCOME_SCHEMA = "session_id bigint, secret string, turns int, rejected bigint,
 def _update_outcomes(landed: str, table: str):
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{landed}/batch={batch_id}")
+        # sorted by session so Parquet row-group statistics can skip other sessions' rows
+        batch.sortWithinPartitions("session_id").write.mode("overwrite").parquet(f"{landed}/batch={batch_id}")
         touched = batch.select("session_id").distinct()
+        bounds = touched.agg(F.min("session_id").alias("lo"), F.max("session_id").alias("hi")).collect()[0]
+        if bounds["lo"] is None:
+            return
         rows = (
             spark.read.parquet(landed)
-            .where(F.col("batch") <= batch_id)
+            .where((F.col("batch") <= batch_id) & F.col("session_id").between(bounds["lo"], bounds["hi"]))
             .drop("batch")
             .join(touched, "session_id", "left_semi")
         )

@@ -3,9 +3,9 @@
 Per micro-batch:
 
 1. rows that cannot be typed go to the quarantine under the batch id;
-2. typed rows are landed under the batch id (a replay overwrites the same folder);
+2. typed rows are landed by game day and batch id (a replay overwrites the same folders);
 3. for the keys the batch touches, the current record is recomputed from every landed row
-   of those keys with the batch rules (greatest ``fetched_at`` wins, exact copies collapse,
+   of those keys (read from the touched game days only) with the batch rules (greatest ``fetched_at`` wins, exact copies collapse,
    disagreeing winners are a conflict), so the result never depends on batch order;
 4. the touched game-day partitions of production are rewritten with those records.
 
@@ -42,29 +42,36 @@ def _merge_batch(state_dir: str, columns: list[str]):
         spark = batch.sparkSession
         facts, bad = type_game_records(batch)
         tag_quarantine(bad, "skater").write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        facts.write.mode("overwrite").parquet(f"{landed}/batch={batch_id}")
-        mine = spark.read.parquet(f"{landed}/batch={batch_id}")
-        touched = mine.select(*GAME_KEY).distinct()
+        # typed rows land by game day and batch; a replay overwrites only its own folders
+        landing = facts.withColumn("batch", F.lit(batch_id).cast("long"))
+        days_in_batch = [r[0] for r in facts.select("gameDate").distinct().collect()]
+        if not days_in_batch:
+            return
+        (
+            landing.repartitionByRange(max(1, -(-len(days_in_batch) // 32)), "gameDate")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("gameDate", "batch")
+            .parquet(landed)
+        )
+        touched = facts.select(*GAME_KEY).distinct()
+        # every landed row of a touched key lies in one of the touched days: partition pruning
         rows = (
             spark.read.parquet(landed)
-            .where(F.col("batch") <= batch_id)
+            .where(F.col("gameDate").isin(days_in_batch) & (F.col("batch") <= batch_id))
             .drop("batch")
             .join(touched, GAME_KEY, "left_semi")
         )
-        current = latest_records(rows).withColumn(CONFLICT, F.lit(False))
+        current = latest_records(rows.select(*columns)).withColumn(CONFLICT, F.lit(False))
         records = touched.join(current, GAME_KEY, "left").withColumn(
             CONFLICT, F.coalesce(F.col(CONFLICT), F.lit(True))
         ).select(*columns, CONFLICT)
         if declared_schema(spark, production) is None:
             create_table_if_absent(spark, production, records.schema, ["gameDate"])
-        # touched game days: a partition list, small by construction
-        days = [r[0] for r in touched.select("gameDate").distinct().collect()]
-        if not days:
-            return
-        existing = read_managed(spark, production).where(F.col("gameDate").isin(days))
+        existing = read_managed(spark, production).where(F.col("gameDate").isin(days_in_batch))
         kept = existing.join(touched, GAME_KEY, "left_anti")
         updated = kept.unionByName(records)
-        write_partitioned(updated, production, "gameDate", ["gameId", "playerId"], len(days), dynamic=True)
+        write_partitioned(updated, production, "gameDate", ["gameId", "playerId"], len(days_in_batch), dynamic=True)
 
     return merge
 
