@@ -317,6 +317,17 @@ def subscriber_refresh(spark: SparkSession, data_dir: str, state_dir: str | None
     )
 
 
+def refresh_if_changed(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame | None:
+    """Run the refresh only when there is no published mark yet or the sources are newer.
+
+    Returns the run's report, or None when the sources did not change since the last
+    published run.
+    """
+    if not source_changed(spark, data_dir, state_dir):
+        return None
+    return subscriber_refresh(spark, data_dir, state_dir)
+
+
 def source_changed(spark: SparkSession, data_dir: str, state_dir: str) -> bool:
     """True when nothing was published yet or the sources are strictly newer than the mark."""
     rec = last_published(spark, state_dir)

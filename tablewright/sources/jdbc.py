@@ -1,0 +1,40 @@
+"""Relational sources and sinks over JDBC.
+
+Reads split a table over ``num_partitions`` parallel range queries on a numeric column,
+so a large table is never pulled through one connection. Replacing a table truncates and
+reloads it, keeping the table's definition in the database.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Read a whole table; with a partition column the read is split into parallel ranges."""
+    props = dict(properties or {})
+    if partition_column:
+        return spark.read.jdbc(
+            url,
+            table,
+            column=partition_column,
+            lowerBound=lower_bound,
+            upperBound=upper_bound,
+            numPartitions=num_partitions,
+            properties=props,
+        )
+    return spark.read.jdbc(url, table, properties=props)
+
+
+def replace_jdbc_table(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
+    """Replace a table's rows with ``df`` (truncate and load, keeping the table definition)."""
+    df.write.mode("overwrite").option("truncate", "true").jdbc(url, table, properties=dict(properties or {}))

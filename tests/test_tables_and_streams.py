@@ -160,3 +160,35 @@ def test_game_log_stream_keeps_the_latest_fetch_whatever_the_batch_order(spark,
     assert_same_rows(rows_of_spark(final), rows_of_spark(latest_game_records(spark, sf_dir)), "stream upsert")
     skater_bad = game_log_quarantine(spark, sf_dir).where("source = 'skater'")
     assert_same_rows(rows_of_spark(read_quarantine(spark, f"{scratch}/state")), rows_of_spark(skater_bad), "quarantine")
+
+
+def test_paced_fetch_requests_each_key_once_and_keeps_failures(spark):
+    import time
+
+    from tablewright.sources.fetch import fetch_by_key
+
+    def fetcher(record):
+        # a made-up service for the test: key 3 always fails
+        if record["playerId"] == 3:
+            raise ValueError("service said no")
+        return f'{{"player": {record["playerId"]}}}'
+
+    keys = spark.createDataFrame([(i % 12,) for i in range(40)], "playerId bigint")
+    start = time.monotonic()
+    rows = fetch_by_key(keys, ["playerId"], fetcher, requests_per_second=40, partitions=2).collect()
+    elapsed = time.monotonic() - start
+    assert sorted(r["playerId"] for r in rows) == list(range(12))
+    failed = [r for r in rows if r["error"] is not None]
+    assert [r["playerId"] for r in failed] == [3] and failed[0]["payload"] is None
+    assert all(r["payload"] == f'{{"player": {r["playerId"]}}}' for r in rows if r["playerId"] != 3)
+    assert elapsed >= 0.2
+
+
+def test_refresh_runs_only_when_sources_change(spark, sf_dir, scratch):
+    from tablewright.plans.subscribers import refresh_if_changed
+    from tablewright.operators.publish import record_run
+
+    first = refresh_if_changed(spark, sf_dir, scratch)
+    assert first is not None and first.count() == 1
+    record_run(spark, scratch, "manual", "published", f"{scratch}/none", dt.datetime(2100, 1, 1))
+    assert refresh_if_changed(spark, sf_dir, scratch) is None
