@@ -155,7 +155,9 @@ def declared_tables_load(spark: SparkSession, data_dir: str, out_dir: str | None
         data_cols = [c for c in rows.columns if c not in ("_seq", "_pos")]
         schema = rows.select(*data_cols).schema
         version = current_version(spark, table)
-        target = spark.read.schema(schema).parquet(version) if version else spark.createDataFrame([], schema)
+        if version is None:
+            version = write_version(spark.createDataFrame([], schema), table)
+        target = spark.read.schema(schema).parquet(version)
         loaded = replace_by_key(target, rows, keys, order)
         path = write_version(loaded, table)
         report.append((name, path))

@@ -297,6 +297,8 @@ def subscriber_refresh(spark: SparkSession, data_dir: str, state_dir: str | None
         "published" if published else "failed",
         f"{candidate}/table" if published else None,
         modified if published else None,
+        rows_in,
+        rows_after,
     )
     report = [
         (
