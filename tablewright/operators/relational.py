@@ -25,6 +25,16 @@ def left_enrich(
     return out
 
 
+def _epoch_micros(name: str) -> Column:
+    """Epoch microseconds of a timestamp column, from its wall-clock fields."""
+    return F.expr(
+        f"CAST(unix_date(to_date(`{name}`)) AS BIGINT) * 86400000000"
+        f" + CAST(hour(`{name}`) AS BIGINT) * 3600000000"
+        f" + CAST(minute(`{name}`) AS BIGINT) * 60000000"
+        f" + CAST(extract(SECOND FROM `{name}`) * 1000000 AS BIGINT)"
+    )
+
+
 def latest_per_key(
     df: DataFrame,
     keys: Sequence[str],
@@ -33,21 +43,26 @@ def latest_per_key(
     """One current row per key: rows with the greatest ``order_col`` win.
 
     Exact copies among the winners count once. When the winners still differ, the key is
-    a conflict and is left out. All three steps run within one hash partitioning on
-    ``keys``: the window, the de-duplication and the conflict count share the shuffle.
+    a conflict and is left out. This is one aggregation on ``keys``: per key it keeps the
+    largest and the smallest row among those with the greatest ``order_col``, and the key
+    survives when the two are equal. The aggregation is partial per task, so a record
+    landed many times collapses before the shuffle.
     """
-    w = Window.partitionBy(*keys)
-    cols = df.columns
-    newest = (
-        df.withColumn("_newest", F.max(order_col).over(w))
-        .where(F.col(order_col) == F.col("_newest"))
-        .drop("_newest")
-        .dropDuplicates()
+    others = [c for c in df.columns if c not in keys]
+    row = F.struct(*[F.col(c) for c in others])
+    kind = df.schema[order_col].dataType.simpleString()
+    if kind.startswith("timestamp"):
+        rank = _epoch_micros(order_col)
+    elif kind == "date":
+        rank = F.unix_date(F.col(order_col)).cast("long")
+    else:
+        rank = F.col(order_col)
+    agg = df.groupBy(*keys).agg(
+        F.max(F.struct(rank.alias("o"), row.alias("r"))).alias("_hi"),
+        F.min(F.struct((-rank).alias("o"), row.alias("r"))).alias("_lo"),
     )
-    return (
-        newest.withColumn("_winners", F.count(F.lit(1)).over(w))
-        .where(F.col("_winners") == 1)
-        .select(*cols)
+    return agg.where(F.col("_hi.r").eqNullSafe(F.col("_lo.r"))).select(
+        *[F.col(c) if c in keys else F.col(f"_hi.r.`{c}`").alias(c) for c in df.columns]
     )
 
 

@@ -160,6 +160,24 @@ def leader_trend(goalie_games: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
+def decision_record(goalie_games: DataFrame) -> DataFrame:
+    """Per goalie, season and game type: appearances, starts, wins, regulation and overtime
+    losses, games without a decision, shutouts and the share of decisions won."""
+    decided = F.col("decision").isin("W", "L", "O")
+    agg = goalie_games.groupBy("seasonId", "gameTypeId", "playerId").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.coalesce(F.sum("gamesStarted"), F.lit(0)).cast("long").alias("starts"),
+        F.count_if(F.col("decision") == "W").alias("wins"),
+        F.count_if(F.col("decision") == "L").alias("losses"),
+        F.count_if(F.col("decision") == "O").alias("ot_losses"),
+        F.count_if(~F.coalesce(decided, F.lit(False))).alias("no_decision"),
+        F.coalesce(F.sum("shutouts"), F.lit(0)).cast("long").alias("shutouts"),
+    )
+    return agg.withColumn(
+        "win_share", safe_ratio("wins", F.col("wins") + F.col("losses") + F.col("ot_losses"))
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -196,6 +214,11 @@ def daily_goalie_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar_of_rolling(rolled).select("seasonId", "playerId", "day", "value")
 
 
+def goalie_decision_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win, loss and shutout record of every goalie per season and game type."""
+    return decision_record(latest_goalie_games(spark, data_dir))
+
+
 def leader_rolling_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily trend of each season's five save leaders."""
     return leader_trend(latest_goalie_games(spark, data_dir), load_player_dimension(spark, data_dir))
@@ -313,3 +336,15 @@ SELECT f.seasonId, f.playerId, f.day, f.value AS rolling,
        d.firstName || ' ' || d.lastName || ' (' || d.currentTeam || ')' AS label, o.overall
 FROM filled f LEFT JOIN overall o USING (seasonId, playerId) LEFT JOIN dim d ON f.playerId = d.id
 """
+
+# Win, loss and shutout record per goalie, season and game type.
+DECISION_RECORD_SQL = f"""
+WITH {LATEST_GOALIES_CTE}
+SELECT seasonId, gameTypeId, playerId, count(*) AS games, CAST(coalesce(sum(gamesStarted), 0) AS BIGINT) AS starts,
+       count(*) FILTER (WHERE decision = 'W') AS wins, count(*) FILTER (WHERE decision = 'L') AS losses,
+       count(*) FILTER (WHERE decision = 'O') AS ot_losses,
+       count(*) FILTER (WHERE decision IS NULL OR decision NOT IN ('W', 'L', 'O')) AS no_decision,
+       CAST(coalesce(sum(shutouts), 0) AS BIGINT) AS shutouts,
+       count(*) FILTER (WHERE decision = 'W') / NULLIF(count(*) FILTER (WHERE decision IN ('W', 'L', 'O')), 0) AS win_share
+FROM latest_goalies GROUP BY seasonId, gameTypeId, playerId
+"""

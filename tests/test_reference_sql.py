@@ -46,6 +46,7 @@ CASES = [
     ("rolling_save_pct", leaderboards.rolling_save_pct, leaderboards.ROLLING_SAVE_SQL),
     ("daily_goalie_calendar", leaderboards.daily_goalie_calendar, leaderboards.DAILY_CALENDAR_SQL),
     ("leader_rolling_trend", leaderboards.leader_rolling_trend, leaderboards.LEADER_TREND_SQL),
+    ("goalie_decision_record", leaderboards.goalie_decision_record, leaderboards.DECISION_RECORD_SQL),
     ("merge_upsert_batch", ingest.merge_upsert_batch, ingest.MERGE_BATCH_SQL),
     ("staging_retention", ingest.staging_retention, ingest.RETENTION_SQL),
     ("declared_tables_load", ingest.declared_tables_load, ingest.DECLARED_TABLES_SQL),

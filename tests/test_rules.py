@@ -146,10 +146,22 @@ def test_latest_record_per_key_drops_conflicts(spark):
         (1, 1, t1), (1, 2, t2), (1, 2, t2),  # later fetch wins, repeats collapse
         (2, 5, t2), (2, 6, t2),  # two different rows at the latest time: conflict
         (3, None, t1),
+        (4, None, t2), (4, None, t2), (4, 9, t1),  # copies with a NULL field still collapse
     ]
     df = spark.createDataFrame(rows, "k bigint, v bigint, fetched_at timestamp_ntz")
     got = sorted(rows_of_spark(latest_per_key(df, ["k"])))
-    assert got == [(1, 2, t2), (3, None, t1)]
+    assert got == [(1, 2, t2), (3, None, t1), (4, None, t2)]
+
+
+def test_latest_record_order_ignores_the_session_time_zone(spark):
+    # 02:30 does not exist in New York on 2024-03-10; wall-clock order must still hold
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = [(1, "a", dt.datetime(2024, 3, 10, 2, 30)), (1, "b", dt.datetime(2024, 3, 10, 3, 30))]
+        df = spark.createDataFrame(rows, "k bigint, v string, fetched_at timestamp_ntz")
+        assert [r["v"] for r in latest_per_key(df, ["k"]).collect()] == ["b"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def test_rows_at_extreme_keeps_ties_and_ignores_nulls(spark):
