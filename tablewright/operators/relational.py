@@ -103,3 +103,21 @@ def union_all_by_name(frames: Sequence[DataFrame]) -> DataFrame:
 def join_single_rows(left: DataFrame, right: DataFrame) -> DataFrame:
     """Put two one-row results side by side (both sides are single aggregates)."""
     return left.withColumn("_one", F.lit(1)).join(right.withColumn("_one", F.lit(1)), "_one").drop("_one")
+
+
+def head_rows(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
+    """The first ``n`` rows in ``order`` (Spark plans a top-k per task, then merges them)."""
+    return df.orderBy(*order).limit(n)
+
+
+def tail_rows(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
+    """The last ``n`` rows in ``order``, latest first."""
+    reverse = [c.desc_nulls_first() if isinstance(c, Column) else F.col(c).desc_nulls_first() for c in order]
+    return df.orderBy(*reverse).limit(n)
+
+
+def first_present(df: DataFrame, keys: Sequence[str], value: str, order: str) -> DataFrame:
+    """Per key, the first non-NULL ``value`` in ``order`` (an aggregation, partial per task)."""
+    return df.groupBy(*keys).agg(
+        F.min_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order))).alias(value)
+    )

@@ -307,3 +307,13 @@ def test_running_max_before_matches_a_plain_window(spark):
     expected = rows_of_spark(df.withColumn("m", F.max("v").over(w)))
     got = rows_of_spark(running_max_before(df, ["k"], "o", F.col("v"), "m", block_size=13))
     assert_same_rows(got, expected, "running max")
+
+
+def test_head_tail_and_first_present(spark):
+    from tablewright.operators.relational import first_present, head_rows, tail_rows
+
+    df = spark.createDataFrame([(1, 1, None), (1, 2, "b"), (1, 3, "c"), (2, 1, None)], "k bigint, o bigint, v string")
+    assert [r["o"] for r in head_rows(df, [F.col("o"), F.col("k")], 2).collect()] == [1, 1]
+    assert [r["o"] for r in tail_rows(df, [F.col("o")], 1).collect()] == [3]
+    got = {r["k"]: r["v"] for r in first_present(df, ["k"], "v", "o").collect()}
+    assert got == {1: "b", 2: None}
