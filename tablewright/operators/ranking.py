@@ -50,3 +50,29 @@ def with_global_positions(
         .withColumn("_start", F.col("_end") - F.col("_w"))
         .drop("_part", "_offset", "_local_end", "_w")
     )
+
+
+def positions_within(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    out: str = "_pos",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out``: each row's 1-based position within its key, in ``order``.
+
+    The same as ``row_number()`` over a window partitioned by ``keys``, but computed from
+    global positions over (keys, order) minus the key's first position, so a key holding a
+    large share of the rows is spread over many range partitions instead of one task. The
+    per-key start is a one-row-per-key aggregate joined back on the key.
+    """
+    ranked = with_global_positions(df, [*[F.col(k) for k in keys], *order], partitions=partitions)
+    starts = ranked.groupBy(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]).agg(
+        F.min("_start").alias("_key_start")
+    )
+    cond = None
+    for i, k in enumerate(keys):
+        c = F.col(k).eqNullSafe(F.col(f"_key{i}"))
+        cond = c if cond is None else cond & c
+    joined = ranked.join(starts, cond, "inner")
+    return joined.select(*df.columns, (F.col("_end") - F.col("_key_start")).alias(out))

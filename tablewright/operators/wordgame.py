@@ -2,8 +2,10 @@
 
 The game's rules are applied to a table of submitted guesses covering many sessions:
 each guess is validated, counted turns are scored letter by letter, and sessions are
-summarised. Everything is expressed with windows over a session and aggregations, so
-sessions are processed in parallel.
+summarised. Sessions are numbered with windows while every session fits in one task (the
+largest session is measured first); beyond that the numbering switches to distributed
+global positions, so no single session ever has to fit in one task. The end of each game
+is a per-session aggregate.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.clean import drop_exact_duplicates
+from tablewright.operators.ranking import positions_within
 
 # Runs of Unicode whitespace, plus the file, group, record and unit separators U+001C-U+001F.
 TOKEN_SEPARATORS = r"(?U)[\s\x{1c}-\x{1f}]+"
@@ -55,7 +58,23 @@ def pick_by_hash(words: DataFrame, seed: str) -> DataFrame:
     return words.agg(F.min_by("word", digest).alias("word"))
 
 
-def validate_guesses(attempts: DataFrame) -> DataFrame:
+# Sessions up to this many rows are numbered with a window (one task per session); a larger
+# session switches the job to the distributed numbering.
+MAX_SESSION_ROWS_PER_TASK = 2_000_000
+
+
+def largest_session(rows: DataFrame) -> int:
+    """Rows in the biggest session (an aggregation with a partial step per task)."""
+    top = rows.groupBy("session_id").agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).collect()[0][0]
+    return int(top or 0)
+
+
+def needs_distributed_numbering(rows: DataFrame, limit: int = MAX_SESSION_ROWS_PER_TASK) -> bool:
+    """True when some session is too big to be numbered inside one task."""
+    return largest_session(rows) > limit
+
+
+def validate_guesses(attempts: DataFrame, distributed: bool | None = None) -> DataFrame:
     """Give each distinct submitted guess its place and the first rule it fails.
 
     Rows of a session are ordered by attempt number, time and guess (NULL first) and
@@ -63,54 +82,90 @@ def validate_guesses(attempts: DataFrame) -> DataFrame:
     is 'length' (NULL or not 5 characters), 'repeat' (equal to an earlier accepted guess),
     'non_letter' (a character outside A-Z) or 'accepted'. A guess repeated after being
     rejected is judged again.
+
+    Normally each session is numbered by a window, which keeps one session in one task.
+    When a session is too big for that (``distributed``, decided by measuring the largest
+    session when not given), places come from distributed global positions and the first
+    accepted occurrence of each guess from an aggregate joined back.
     """
+    if distributed is None:
+        distributed = needs_distributed_numbering(attempts)
     rows = drop_exact_duplicates(attempts)
-    by_session = Window.partitionBy("session_id").orderBy(
-        F.col("attempt_no").asc(), F.col("attempted_at").asc(), F.col("guess").asc_nulls_first()
-    )
-    g = F.upper(F.col("guess"))
-    numbered = rows.withColumn("seq", F.row_number().over(by_session).cast("long")).withColumn("normalized", g)
+    order = [F.col("attempt_no").asc(), F.col("attempted_at").asc(), F.col("guess").asc_nulls_first()]
+    if distributed:
+        numbered = positions_within(rows, ["session_id"], order, "seq")
+    else:
+        by_session = Window.partitionBy("session_id").orderBy(*order)
+        numbered = rows.withColumn("seq", F.row_number().over(by_session).cast("long"))
+    numbered = numbered.withColumn("normalized", F.upper(F.col("guess")))
     length_ok = F.col("normalized").isNotNull() & (F.length("normalized") == WORD_LENGTH)
     letters = F.col("normalized").rlike(r"^[A-Z]+$")
-    same_guess = Window.partitionBy("session_id", "normalized")
-    first_valid = F.min(F.when(length_ok & letters, F.col("seq"))).over(same_guess)
+    if distributed:
+        firsts = (
+            numbered.where(length_ok & letters)
+            .groupBy("session_id", "normalized")
+            .agg(F.min("seq").alias("_first_valid"))
+        )
+        flagged = numbered.join(firsts, ["session_id", "normalized"], "left")
+    else:
+        same_guess = Window.partitionBy("session_id", "normalized")
+        flagged = numbered.withColumn(
+            "_first_valid", F.min(F.when(length_ok & letters, F.col("seq"))).over(same_guess)
+        )
     status = (
         F.when(~length_ok, F.lit("length"))
-        .when(letters & (F.col("seq") > first_valid), F.lit("repeat"))
+        .when(letters & (F.col("seq") > F.col("_first_valid")), F.lit("repeat"))
         .when(~letters, F.lit("non_letter"))
         .otherwise(F.lit("accepted"))
     )
-    return numbered.withColumn("status", status)
+    return flagged.withColumn("status", status).select(*attempts.columns, "seq", "normalized", "status")
+
+
+def _game_ends(turns: DataFrame) -> DataFrame:
+    """Per session: the winning turn, and the turn and ``seq`` at which the game ended."""
+    won = F.col("normalized") == F.col("_sec")
+    per_session = turns.groupBy("session_id").agg(
+        F.min(F.when(won, F.col("_turn"))).alias("_win"),
+        F.min(F.when(won, F.col("seq"))).alias("_win_seq"),
+        F.count(F.lit(1)).alias("_n_acc"),
+        F.min(F.when(F.col("_turn") == MAX_TURNS, F.col("seq"))).alias("_last_seq"),
+    )
+    ended_by_win = F.col("_win") <= MAX_TURNS
+    ended_by_turns = F.col("_n_acc") >= MAX_TURNS
+    return per_session.select(
+        "session_id",
+        F.when(ended_by_win, F.col("_win")).alias("_win_turn"),
+        F.when(ended_by_win, F.col("_win")).when(ended_by_turns, F.lit(MAX_TURNS)).alias("_end_turn"),
+        F.when(ended_by_win, F.col("_win_seq")).when(ended_by_turns, F.col("_last_seq")).alias("_end_seq"),
+    )
 
 
-def with_turns(validated: DataFrame) -> DataFrame:
+def with_turns(validated: DataFrame, distributed: bool | None = None) -> DataFrame:
     """Annotate validated guesses with their turn and where the session's game ended.
 
     ``_turn`` numbers accepted guesses 1, 2, ...; the game ends at the first guess equal to
     the upper-cased secret or at the sixth accepted guess. ``_counted`` marks the accepted
     guesses up to that end, ``_end_seq`` is the ``seq`` of the ending guess (NULL while the
-    game is still open) and ``_win_turn`` the winning turn.
+    game is still open) and ``_win_turn`` the winning turn. The end of each game is a
+    per-session aggregate joined back; turns come from a window per session, or from
+    distributed positions when a session is too big for one task.
     """
+    if distributed is None:
+        distributed = needs_distributed_numbering(validated)
     accepted = F.col("status") == "accepted"
-    running = Window.partitionBy("session_id").orderBy("seq").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    session = Window.partitionBy("session_id")
-    out = (
-        validated.withColumn("_sec", F.upper(F.col("secret")))
-        .withColumn("_turn", F.when(accepted, F.count(F.when(accepted, 1)).over(running)))
-        .withColumn("_win", F.min(F.when(accepted & (F.col("normalized") == F.col("_sec")), F.col("_turn"))).over(session))
-        .withColumn("_n_acc", F.count(F.when(accepted, 1)).over(session))
-    )
-    end_turn = F.when(F.col("_win") <= MAX_TURNS, F.col("_win")).when(F.col("_n_acc") >= MAX_TURNS, F.lit(MAX_TURNS))
-    out = out.withColumn("_end_turn", end_turn)
-    return (
-        out.withColumn("_end_seq", F.min(F.when(F.col("_turn") == F.col("_end_turn"), F.col("seq"))).over(session))
-        .withColumn("_win_turn", F.when(F.col("_win") <= MAX_TURNS, F.col("_win")))
-        .withColumn(
-            "_counted",
-            accepted & (F.col("_turn") <= F.coalesce(F.col("_end_turn"), F.lit(MAX_TURNS))),
+    with_sec = validated.withColumn("_sec", F.upper(F.col("secret")))
+    acc_rows = with_sec.where(accepted).select("session_id", "seq", "normalized", "_sec")
+    if distributed:
+        turns = positions_within(acc_rows, ["session_id"], [F.col("seq")], "_turn")
+    else:
+        turns = acc_rows.withColumn(
+            "_turn", F.row_number().over(Window.partitionBy("session_id").orderBy("seq")).cast("long")
         )
+    out = with_sec.join(turns.select("session_id", "seq", "_turn"), ["session_id", "seq"], "left").join(
+        _game_ends(turns), "session_id", "left"
+    )
+    return out.withColumn(
+        "_counted", accepted & (F.col("_turn") <= F.coalesce(F.col("_end_turn"), F.lit(MAX_TURNS)))
     )
 
 

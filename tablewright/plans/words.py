@@ -14,6 +14,7 @@ from tablewright.operators.wordgame import (
     corpus_tokens,
     distribution,
     latest_marks,
+    needs_distributed_numbering,
     outcomes,
     pick_by_hash,
     plain_words,
@@ -33,7 +34,10 @@ def _words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _turns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_turns(validate_guesses(read_table(spark, data_dir, "guess_attempts")))
+    attempts = read_table(spark, data_dir, "guess_attempts")
+    # the raw session sizes bound every later step's, so one measurement serves both
+    distributed = needs_distributed_numbering(attempts)
+    return with_turns(validate_guesses(attempts, distributed), distributed)
 
 
 def ranked_vocabulary(words: DataFrame) -> DataFrame:

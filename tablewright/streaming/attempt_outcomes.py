@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.wordgame import outcomes, validate_guesses, with_turns
+from tablewright.operators.wordgame import needs_distributed_numbering, outcomes, validate_guesses, with_turns
 from tablewright.session import run_folder
 from tablewright.streaming.common import (
     base_version,
@@ -44,7 +44,8 @@ def _update_outcomes(landed: str, table: str):
             .drop("batch")
             .join(touched, "session_id", "left_semi")
         )
-        fresh = outcomes(with_turns(validate_guesses(rows)))
+        distributed = needs_distributed_numbering(rows)
+        fresh = outcomes(with_turns(validate_guesses(rows, distributed), distributed))
         base = base_version(spark, table, batch_id)
         if base is None:
             merged = fresh

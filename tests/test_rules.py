@@ -195,7 +195,8 @@ def test_later_worse_mark_overwrites(spark):
     assert state["A"] == "present"
 
 
-def test_validation_order_of_rules_and_outcome(spark):
+@pytest.mark.parametrize("distributed", [False, True])
+def test_validation_order_of_rules_and_outcome(spark, distributed):
     rows = [
         (1, 1, "abc", "CRANE"),  # length
         (1, 2, "sl4te", "CRANE"),  # non_letter
@@ -207,10 +208,10 @@ def test_validation_order_of_rules_and_outcome(spark):
         (1, 7, "zzzzz", "CRANE"),  # an exact repeat counts once
         (2, 1, None, "ABCDE"),  # length
     ]
-    validated = validate_guesses(_attempts(spark, rows))
+    validated = validate_guesses(_attempts(spark, rows), distributed)
     status = [(r["seq"], r["status"]) for r in validated.where("session_id = 1").orderBy("seq").collect()]
     assert status == [(1, "length"), (2, "non_letter"), (3, "accepted"), (4, "repeat"), (5, "non_letter"), (6, "accepted"), (7, "accepted")]
-    out = {r["session_id"]: r.asDict() for r in outcomes(with_turns(validated)).collect()}
+    out = {r["session_id"]: r.asDict() for r in outcomes(with_turns(validated, distributed)).collect()}
     assert out[1] == {"session_id": 1, "secret": "CRANE", "turns": 2, "rejected": 4, "won": True, "turns_to_win": 2}
     assert out[2] == {"session_id": 2, "secret": "ABCDE", "turns": 0, "rejected": 1, "won": False, "turns_to_win": None}
 
@@ -317,3 +318,10 @@ def test_head_tail_and_first_present(spark):
     assert [r["o"] for r in tail_rows(df, [F.col("o")], 1).collect()] == [3]
     got = {r["k"]: r["v"] for r in first_present(df, ["k"], "v", "o").collect()}
     assert got == {1: "b", 2: None}
+
+
+def test_distributed_numbering_matches_windows_on_real_sessions(spark, sf_dir):
+    attempts = spark.read.parquet(f"{sf_dir}/guess_attempts.parquet")
+    windowed = outcomes(with_turns(validate_guesses(attempts, False), False))
+    spread = outcomes(with_turns(validate_guesses(attempts, True), True))
+    assert_same_rows(rows_of_spark(spread), rows_of_spark(windowed), "distributed numbering")
