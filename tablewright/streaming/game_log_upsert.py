@@ -3,9 +3,11 @@
 Per micro-batch:
 
 1. rows that cannot be typed go to the quarantine under the batch id;
-2. typed rows are landed by game day and batch id (a replay overwrites the same folders);
+2. typed rows are landed under the batch id, sorted by game key (a replay overwrites the
+   same folder);
 3. for the keys the batch touches, the current record is recomputed from every landed row
-   of those keys (read from the touched game days only) with the batch rules (greatest ``fetched_at`` wins, exact copies collapse,
+   of those keys (read within the batch's game-day range, which row-group statistics
+   prune) with the batch rules (greatest ``fetched_at`` wins, exact copies collapse,
    disagreeing winners are a conflict), so the result never depends on batch order;
 4. the touched game-day partitions of production are rewritten with those records.
 
@@ -42,23 +44,20 @@ def _merge_batch(state_dir: str, columns: list[str]):
         spark = batch.sparkSession
         facts, bad = type_game_records(batch)
         tag_quarantine(bad, "skater").write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        # typed rows land by game day and batch; a replay overwrites only its own folders
-        landing = facts.withColumn("batch", F.lit(batch_id).cast("long"))
-        days_in_batch = [r[0] for r in facts.select("gameDate").distinct().collect()]
-        if not days_in_batch:
+        # typed rows land once per batch, sorted by game key; a replay overwrites its own folder
+        facts.sortWithinPartitions(*GAME_KEY).write.mode("overwrite").parquet(f"{landed}/batch={batch_id}")
+        mine = spark.read.parquet(f"{landed}/batch={batch_id}")
+        bounds = mine.agg(F.min("gameDate").alias("lo"), F.max("gameDate").alias("hi")).collect()[0]
+        if bounds["lo"] is None:
             return
-        (
-            landing.repartitionByRange(max(1, -(-len(days_in_batch) // 32)), "gameDate")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("gameDate", "batch")
-            .parquet(landed)
-        )
-        touched = facts.select(*GAME_KEY).distinct()
-        # every landed row of a touched key lies in one of the touched days: partition pruning
+        # touched game days: a partition list, small by construction
+        days_in_batch = [r[0] for r in mine.select("gameDate").distinct().collect()]
+        touched = mine.select(*GAME_KEY).distinct()
+        # every landed row of a touched key lies within the batch's game-day range, which
+        # Parquet row-group statistics use to skip other days' rows
         rows = (
             spark.read.parquet(landed)
-            .where(F.col("gameDate").isin(days_in_batch) & (F.col("batch") <= batch_id))
+            .where((F.col("batch") <= batch_id) & F.col("gameDate").between(bounds["lo"], bounds["hi"]))
             .drop("batch")
             .join(touched, GAME_KEY, "left_semi")
         )
