@@ -258,7 +258,7 @@ def game_log_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- result SQL (DuckDB dialect), used by the tests
 
 # Date text 'y-M-d' and time-on-ice text as DuckDB expressions over a raw game-log row.
 _DATE_SQL = (

@@ -35,7 +35,7 @@ from tablewright.plans.game_logs import (
     skater_facts,
 )
 from tablewright.plans.rosters import ROSTER_CTE, load_player_dimension, roster_entries, team_table
-from tablewright.session import new_run_id, run_folder
+from tablewright.session import new_run_id, run_folder, work_root
 from tablewright.sources.files import read_csv, write_csv
 from tablewright.sources.tables import read_table, table_path
 
@@ -194,7 +194,7 @@ def performance_csv_stage(spark: SparkSession, data_dir: str, out_dir: str | Non
     name = f"skater_performance_{stamp}_{new_run_id()[-8:]}"
     location = f"{out}/staging/{name}"
     read_csv(spark, csv_path, skaters.schema).write.mode("overwrite").parquet(location)
-    spark.sql("CREATE DATABASE IF NOT EXISTS stats_staging")
+    create_namespace(spark, "stats_staging")
     spark.sql(f"CREATE TABLE IF NOT EXISTS stats_staging.{name} USING parquet LOCATION '{location}'")
     return spark.table(f"stats_staging.{name}").agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(f"stats_staging.{name}").alias("table_name"), "rows"
@@ -229,6 +229,11 @@ def performance_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     return results[0].unionByName(results[1]).select("table_name", "staged_rows", "production_rows")
 
 
+def create_namespace(spark: SparkSession, name: str) -> None:
+    """Create a catalog namespace if absent, located in the shared work folder."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{work_root(spark)}/catalog/{name}'")
+
+
 def register_sources(spark: SparkSession, data_dir: str) -> None:
     """Register the raw tables as external tables in the ``stats`` and ``subscriber`` namespaces."""
     namespaces = {
@@ -236,7 +241,7 @@ def register_sources(spark: SparkSession, data_dir: str) -> None:
         "subscriber": ["subscribers", "career_paths", "job_roles"],
     }
     for ns, tables in namespaces.items():
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
+        create_namespace(spark, ns)
         for t in tables:
             spark.sql(f"DROP TABLE IF EXISTS {ns}.{t}")
             spark.sql(f"CREATE TABLE {ns}.{t} USING parquet LOCATION '{table_path(data_dir, t)}'")
@@ -263,7 +268,7 @@ def catalog_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- result SQL (DuckDB dialect), used by the tests
 
 _TARGET_COLUMNS = [
     "playerId", "seasonId", "gameTypeId", "gameId", "teamAbbrev", "homeRoadFlag", "gameDate", "opponentAbbrev",

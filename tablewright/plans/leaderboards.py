@@ -224,7 +224,7 @@ def leader_rolling_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return leader_trend(latest_goalie_games(spark, data_dir), load_player_dimension(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- result SQL (DuckDB dialect), used by the tests
 
 # Ten best regular-season scorers per season.
 TOP_SCORERS_SQL = f"""

@@ -196,7 +196,7 @@ def split_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return player_groups(load_player_dimension(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- result SQL (DuckDB dialect), used by the tests
 
 
 def _array_sql(key: str) -> str:

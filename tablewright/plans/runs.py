@@ -61,7 +61,7 @@ def refresh_decisions(spark: SparkSession, data_dir: str, state_dir: str | None
     return spark.read.schema(DECISION_SCHEMA).parquet(batch)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- result SQL (DuckDB dialect), used by the tests
 
 _PARSED_CTE = r"""
 p AS (SELECT line_no, value,

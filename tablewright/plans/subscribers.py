@@ -337,7 +337,7 @@ def source_changed(spark: SparkSession, data_dir: str, state_dir: str) -> bool:
     return rec is None or rec["source_modified"] is None or (modified is not None and modified > rec["source_modified"])
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- result SQL (DuckDB dialect), used by the tests
 
 # The wide learner table stated in SQL over the raw tables, used to test build_wide_table.
 WIDE_TABLE_SQL = r"""

@@ -115,7 +115,7 @@ def guess_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution(outcomes(_turns(spark, data_dir)))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- result SQL (DuckDB dialect), used by the tests
 
 # Kept tokens of the corpus, lower-cased. RE2's \pZ plus \s, \x0b and \x85 is the same
 # separator set as Java's Unicode whitespace class used by the job.

@@ -69,7 +69,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, sf_dir, duck, name, job, sql):
+def test_job_matches_result_sql(spark, sf_dir, duck, name, job, sql):
     actual = rows_of_spark(job(spark, sf_dir))
     expected = rows_of_duck(duck, sql)
     assert_same_rows(actual, expected, name)
@@ -95,7 +95,7 @@ def odd_duck(data_root):
 
 
 @pytest.mark.parametrize("name,job,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
-def test_job_matches_reference_sql_on_odd_rows(spark, data_root, odd_duck, name, job, sql):
+def test_job_matches_result_sql_on_odd_rows(spark, data_root, odd_duck, name, job, sql):
     """The same comparison over a small copy of the tables with NULLs, repeats and repeated keys."""
     import os
 
