@@ -104,6 +104,23 @@ def read_managed(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table).select(*schema.fieldNames())
 
 
+def read_partitions(spark: SparkSession, table: str, partition_col: str, values: Sequence) -> DataFrame:
+    """Rows of a managed table in the given partitions only.
+
+    One listing of the table folder tells whether any of the partitions exist; when none do
+    (a first load), nothing is read. Otherwise the partition filter prunes the scan.
+    """
+    schema = declared_schema(spark, table)
+    if schema is None:
+        raise FileNotFoundError(f"no managed table at {table}")
+    if values and all(isinstance(v, (dt.date, int)) and not isinstance(v, bool) for v in values):
+        present = set(list_subfolders(spark, table))
+        folders = {f"{partition_col}={v.isoformat() if isinstance(v, dt.date) else v}" for v in values}
+        if not present & folders:
+            return spark.createDataFrame([], schema)
+    return read_managed(spark, table).where(F.col(partition_col).isin(list(values)))
+
+
 def evolve_table(spark: SparkSession, table: str, incoming: StructType) -> list[str]:
     """Add to a managed table the columns ``incoming`` has and it lacks; returns their names."""
     current = declared_schema(spark, table)
@@ -195,7 +212,7 @@ def upsert_partitions(
     touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
     if not touched:
         return added
-    current = read_managed(spark, table).where(F.col(partition_col).isin(touched))
+    current = read_partitions(spark, table, partition_col, touched)
     merged = merge_rows(current, batch, keys, schema.fieldNames())
     others = [k for k in keys if k != partition_col]
     write_partitioned(merged, table, partition_col, others, len(touched), dynamic=True)

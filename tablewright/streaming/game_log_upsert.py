@@ -25,6 +25,7 @@ from tablewright.operators.tables import (
     create_table_if_absent,
     declared_schema,
     read_managed,
+    read_partitions,
     write_partitioned,
 )
 from tablewright.plans.game_logs import GAME_KEY, latest_records, tag_quarantine, type_game_records
@@ -67,7 +68,7 @@ def _merge_batch(state_dir: str, columns: list[str]):
         ).select(*columns, CONFLICT)
         if declared_schema(spark, production) is None:
             create_table_if_absent(spark, production, records.schema, ["gameDate"])
-        existing = read_managed(spark, production).where(F.col("gameDate").isin(days_in_batch))
+        existing = read_partitions(spark, production, "gameDate", days_in_batch)
         kept = existing.join(touched, GAME_KEY, "left_anti")
         updated = kept.unionByName(records)
         write_partitioned(updated, production, "gameDate", ["gameId", "playerId"], len(days_in_batch), dynamic=True)
