@@ -192,3 +192,34 @@ def test_refresh_runs_only_when_sources_change(spark, sf_dir, scratch):
     assert first is not None and first.count() == 1
     record_run(spark, scratch, "manual", "published", f"{scratch}/none", dt.datetime(2100, 1, 1))
     assert refresh_if_changed(spark, sf_dir, scratch) is None
+
+
+def _write_learner_tables(spark, folder, contact):
+    # made-up learners, paths and jobs for the test
+    spark.createDataFrame(
+        [(1, "Ana Lee", "1990-01-01", "F", contact, "1.0", "2.0", "1.0", "30.5")],
+        "uuid bigint, name string, dob string, sex string, contact_info string, job_id string, "
+        "num_course_taken string, current_career_path_id string, time_spent_hrs string",
+    ).write.mode("overwrite").parquet(f"{folder}/subscribers.parquet")
+    spark.createDataFrame([(1, "data", 20)], "career_path_id bigint, career_path_name string, hours_to_complete bigint").write.mode(
+        "overwrite"
+    ).parquet(f"{folder}/career_paths.parquet")
+    spark.createDataFrame([(1, "analytics", 1000)], "job_id bigint, job_category string, avg_salary bigint").write.mode(
+        "overwrite"
+    ).parquet(f"{folder}/job_roles.parquet")
+
+
+def test_refresh_publishes_only_clean_runs(spark, scratch):
+    from tablewright.plans.subscribers import subscriber_refresh
+
+    clean, dirty, state = f"{scratch}/clean", f"{scratch}/dirty", f"{scratch}/state"
+    _write_learner_tables(spark, clean, '{"mailing_address": "1 Main St", "email": "a@example.com"}')
+    _write_learner_tables(spark, dirty, "{'email': 'single quotes'}")
+    first = subscriber_refresh(spark, clean, state).collect()[0]
+    assert first["published"] and first["null_cells"] == 0 and first["rows_after_join"] == 1
+    published = last_published(spark, state)
+    assert published["rows_in"] == 1 and published["rows_out"] == 1
+    second = subscriber_refresh(spark, dirty, state).collect()[0]
+    assert not second["published"] and second["null_cells"] == 2 and second["malformed_contacts"] == 1
+    assert last_published(spark, state)["snapshot"] == published["snapshot"]
+    assert read_published(spark, state).collect()[0]["email"] == "a@example.com"
