@@ -180,6 +180,35 @@ def position_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return dim.groupBy("positionCode").agg(F.count(F.lit(1)).alias("players"))
 
 
+def multi_team_players(entries: DataFrame) -> DataFrame:
+    """Per season, players listed on the rosters of more than one team.
+
+    ``teams`` counts the teams; ``team_list`` names them in order of their first listing
+    (ties by team code); first and last listing times bound the moves. Entries are first
+    reduced to one row per (season, player, team), so each player's list holds at most one
+    entry per team.
+    """
+    per_team = (
+        entries.where(F.col("id").isNotNull() & F.col("currentTeam").isNotNull())
+        .groupBy("season_id", "id", "currentTeam")
+        .agg(F.min("fetched_at").alias("_first"), F.max("fetched_at").alias("_last"))
+    )
+    per_player = per_team.groupBy("season_id", "id").agg(
+        F.count(F.lit(1)).alias("teams"),
+        F.array_sort(F.collect_list(F.struct(F.col("_first").alias("t"), F.col("currentTeam").alias("team")))).alias("_moves"),
+        F.min("_first").alias("first_listed"),
+        F.max("_last").alias("last_listed"),
+    )
+    return per_player.where(F.col("teams") > 1).select(
+        "season_id",
+        "id",
+        "teams",
+        F.concat_ws(",", F.transform("_moves", lambda m: m["team"])).alias("team_list"),
+        "first_listed",
+        "last_listed",
+    )
+
+
 def player_groups(dim: DataFrame) -> DataFrame:
     """Players split into 'goalie' (code exactly 'G') and 'skater' (everything else, NULL too)."""
     return dim.select(
@@ -191,6 +220,11 @@ def player_groups(dim: DataFrame) -> DataFrame:
     )
 
 
+def traded_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players who appear on more than one team's roster in a season, with the teams in order."""
+    return multi_team_players(roster_entries(_docs(spark, data_dir)))
+
+
 def split_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players split into goalies and skaters for separate game-log requests."""
     return player_groups(load_player_dimension(spark, data_dir))
@@ -283,3 +317,13 @@ WITH {ROSTER_CTE}
 SELECT id, positionCode, CASE WHEN positionCode IS NOT DISTINCT FROM 'G' THEN 'goalie' ELSE 'skater' END AS player_group
 FROM dim
 """
+
+# Players listed by more than one team in a season.
+TRADED_PLAYERS_SQL = f"""
+WITH {ROSTER_CTE},
+per_team AS (SELECT season_id, id, currentTeam, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+             FROM entries WHERE id IS NOT NULL AND currentTeam IS NOT NULL GROUP BY season_id, id, currentTeam)
+SELECT season_id, id, count(*) AS teams, string_agg(currentTeam, ',' ORDER BY first_seen, currentTeam) AS team_list,
+       min(first_seen) AS first_listed, max(last_seen) AS last_listed
+FROM per_team GROUP BY season_id, id HAVING count(*) > 1
+"""

@@ -29,6 +29,7 @@ CASES = [
     ("oldest_goalie_by_country", rosters.oldest_goalie_by_country, rosters.OLDEST_GOALIES_SQL),
     ("position_codes", rosters.position_codes, rosters.POSITION_CODES_SQL),
     ("split_by_position", rosters.split_by_position, rosters.SPLIT_BY_POSITION_SQL),
+    ("traded_players", rosters.traded_players, rosters.TRADED_PLAYERS_SQL),
     ("skater_game_facts", game_logs.skater_game_facts, game_logs.SKATER_FACTS_SQL),
     ("goalie_game_facts", game_logs.goalie_game_facts, game_logs.GOALIE_FACTS_SQL),
     ("game_log_quarantine", game_logs.game_log_quarantine, game_logs.QUARANTINE_SQL),
