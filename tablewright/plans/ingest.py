@@ -80,7 +80,8 @@ def merge_upsert_batch(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out = out_dir or run_folder(spark, "merge_upsert_batch")
     facts = skater_facts(spark, data_dir)
-    before = F.col("fetched_at") < F.lit(MERGE_CUTOFF).cast("timestamp_ntz")
+    # a wall-clock literal, so the cutoff does not move with the session time zone
+    before = F.col("fetched_at") < F.lit(MERGE_CUTOFF.isoformat(sep=" ")).cast("timestamp_ntz")
     target_rows = latest_records(facts.where(before)).drop("shifts", "otGoals")
     batch = latest_records(facts.where(~before))
     table = f"{out}/production"
