@@ -325,3 +325,32 @@ def test_distributed_numbering_matches_windows_on_real_sessions(spark, sf_dir):
     windowed = outcomes(with_turns(validate_guesses(attempts, False), False))
     spread = outcomes(with_turns(validate_guesses(attempts, True), True))
     assert_same_rows(rows_of_spark(spread), rows_of_spark(windowed), "distributed numbering")
+
+
+def test_roster_documents_flatten_and_pick_the_current_entry(spark):
+    from tablewright.plans.rosters import current_players, roster_entries, roster_errors
+
+    t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    # made-up roster documents for the test
+    docs = [
+        (1, "AAA", 2024, t1, '{"forwards": [{"id": 7, "firstName": {"default": "Al", "cs": "Ál"}, "lastName": "Bo", "heightInCentimeters": 180}], "goalies": null}'),
+        (2, "BBB", 2024, t2, '{"defensemen": [{"id": 7, "firstName": {"cs": "X"}, "lastName": {"default": "Co"}}], "goalies": [{"id": 7, "lastName": {"default": "Do"}, "sweaterNumber": 30}, {"id": null}]}'),
+        (3, "CCC", 2024, t2, '{"forwards": [{"id": 8, "firstName": 5}]}'),
+        (4, "DDD", 2024, t2, '{"forwards": [{"id": 9'),
+        (5, "EEE", 2024, t2, "[1, 2]"),
+        (6, "FFF", 2024, t2, None),
+    ]
+    df = spark.createDataFrame(docs, "fetch_id bigint, team_abbr string, season_id bigint, fetched_at timestamp_ntz, payload string")
+    entries = roster_entries(df, keep_order=True)
+    got = sorted(
+        ((r["fetch_id"], r["id"], r["firstName"], r["lastName"]) for r in entries.collect()),
+        key=lambda t: (t[0], t[1] is not None, t[1] or 0, t[3] or ""),
+    )
+    assert got == [(1, 7, "Al", "Bo"), (2, None, None, None), (2, 7, None, "Co"), (2, 7, None, "Do"), (3, 8, None, None)]
+    current = {r["id"]: r for r in current_players(entries).collect()}
+    # fetch 2 is the latest and lists player 7 twice: the later entry (goalies) wins wholly
+    assert current[7]["lastName"] == "Do" and current[7]["sweaterNumber"] == 30 and current[7]["firstName"] is None
+    assert current[7]["currentTeam"] == "BBB" and current[7]["heightInCentimeters"] is None
+    assert set(current) == {7, 8}
+    errors = {r["fetch_id"]: r["error"] for r in roster_errors(df).collect()}
+    assert errors == {4: "malformed", 5: "not_object", 6: "missing"}
