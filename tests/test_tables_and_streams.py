@@ -223,3 +223,20 @@ def test_refresh_publishes_only_clean_runs(spark, scratch):
     assert not second["published"] and second["null_cells"] == 2 and second["malformed_contacts"] == 1
     assert last_published(spark, state)["snapshot"] == published["snapshot"]
     assert read_published(spark, state).collect()[0]["email"] == "a@example.com"
+
+
+def test_game_log_stream_drops_conflicts_across_batches_until_a_later_fetch(spark, sf_dir, scratch):
+    raw = spark.read.parquet(f"{sf_dir}/skater_logs.parquet")
+    template = raw.where(F.col("gameDate") == "2021-01-13").where(F.col("toi").rlike("^[0-9]+:[0-9]+$")).limit(1)
+    t1 = F.lit("2021-01-14 10:00:00").cast("timestamp_ntz")
+    t2 = F.lit("2021-02-14 10:00:00").cast("timestamp_ntz")
+    first = template.withColumn("fetched_at", t1).withColumn("goals", F.lit(1).cast("long"))
+    rival = template.withColumn("fetched_at", t1).withColumn("goals", F.lit(2).cast("long"))
+    later = template.withColumn("fetched_at", t2).withColumn("goals", F.lit(3).cast("long"))
+    state = f"{scratch}/state"
+    _land(spark, first, f"{scratch}/in", 1)
+    assert [r["goals"] for r in upsert_stream(spark, f"{scratch}/in", raw.schema, state).collect()] == [1]
+    _land(spark, rival, f"{scratch}/in", 1)
+    assert upsert_stream(spark, f"{scratch}/in", raw.schema, state).count() == 0
+    _land(spark, later, f"{scratch}/in", 1)
+    assert [r["goals"] for r in upsert_stream(spark, f"{scratch}/in", raw.schema, state).collect()] == [3]
