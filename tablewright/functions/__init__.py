@@ -1,0 +1 @@
+"""Column expressions: strict JSON parsing, localized names, numbers in text, dates, durations, ratios, labels."""

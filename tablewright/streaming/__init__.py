@@ -1,0 +1 @@
+"""File-stream jobs with checkpoints and idempotent per-batch writes."""
