@@ -57,7 +57,8 @@ def latest_per_key(
         rank = F.unix_date(F.col(order_col)).cast("long")
     else:
         rank = F.col(order_col)
-    agg = df.groupBy(*keys).agg(
+    # a row without an order value is never the newest
+    agg = df.where(F.col(order_col).isNotNull()).groupBy(*keys).agg(
         F.max(F.struct(rank.alias("o"), row.alias("r"))).alias("_hi"),
         F.min(F.struct((-rank).alias("o"), row.alias("r"))).alias("_lo"),
     )

@@ -147,10 +147,12 @@ def test_latest_record_per_key_drops_conflicts(spark):
         (2, 5, t2), (2, 6, t2),  # two different rows at the latest time: conflict
         (3, None, t1),
         (4, None, t2), (4, None, t2), (4, 9, t1),  # copies with a NULL field still collapse
+        (5, 1, None), (5, 2, t1),  # a row without a fetch time is never the newest
+        (6, 1, None),
     ]
     df = spark.createDataFrame(rows, "k bigint, v bigint, fetched_at timestamp_ntz")
     got = sorted(rows_of_spark(latest_per_key(df, ["k"])))
-    assert got == [(1, 2, t2), (3, None, t1), (4, None, t2)]
+    assert got == [(1, 2, t2), (3, None, t1), (4, None, t2), (5, 2, t1)]
 
 
 def test_latest_record_order_ignores_the_session_time_zone(spark):
