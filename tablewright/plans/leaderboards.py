@@ -214,6 +214,14 @@ def daily_goalie_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar_of_rolling(rolled).select("seasonId", "playerId", "day", "value")
 
 
+def skater_rolling_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every regular-season skater game with points and the mean over the skater's last
+    five games of the season (current included)."""
+    games = latest_skater_games(spark, data_dir).where(F.col("gameTypeId") == REGULAR_SEASON)
+    rolled = rolling_mean(games, ["seasonId", "playerId"], ["gameDate", "gameId"], "points", 5, "rolling")
+    return rolled.select("seasonId", "playerId", "gameId", "gameDate", "points", "rolling")
+
+
 def goalie_decision_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Win, loss and shutout record of every goalie per season and game type."""
     return decision_record(latest_goalie_games(spark, data_dir))
@@ -348,3 +356,12 @@ SELECT seasonId, gameTypeId, playerId, count(*) AS games, CAST(coalesce(sum(game
        count(*) FILTER (WHERE decision = 'W') / NULLIF(count(*) FILTER (WHERE decision IN ('W', 'L', 'O')), 0) AS win_share
 FROM latest_goalies GROUP BY seasonId, gameTypeId, playerId
 """
+
+# Five-game rolling points of every regular-season skater game.
+SKATER_ROLLING_POINTS_SQL = f"""
+WITH {LATEST_SKATERS_CTE}
+SELECT seasonId, playerId, gameId, gameDate, points,
+       avg(points) OVER (PARTITION BY seasonId, playerId ORDER BY gameDate, gameId
+                         ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS rolling
+FROM latest_skaters WHERE gameTypeId = 2
+"""

@@ -48,6 +48,7 @@ CASES = [
     ("daily_goalie_calendar", leaderboards.daily_goalie_calendar, leaderboards.DAILY_CALENDAR_SQL),
     ("leader_rolling_trend", leaderboards.leader_rolling_trend, leaderboards.LEADER_TREND_SQL),
     ("goalie_decision_record", leaderboards.goalie_decision_record, leaderboards.DECISION_RECORD_SQL),
+    ("skater_rolling_points", leaderboards.skater_rolling_points, leaderboards.SKATER_ROLLING_POINTS_SQL),
     ("merge_upsert_batch", ingest.merge_upsert_batch, ingest.MERGE_BATCH_SQL),
     ("staging_retention", ingest.staging_retention, ingest.RETENTION_SQL),
     ("declared_tables_load", ingest.declared_tables_load, ingest.DECLARED_TABLES_SQL),
