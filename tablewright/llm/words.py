@@ -116,20 +116,23 @@ def owners(starts: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.repeat(np.arange(len(counts)), counts), counts
 
 
-def windows(hashes: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def windows(hashes: np.ndarray, counts: np.ndarray, width: int, short: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every run of ``width`` consecutive words within a row.
 
-    Returns the position of each window's first word and its hash.
+    Returns the position of each window's first word and its hash. With ``short``, a row of
+    fewer words has one window of all its words.
     """
-    if len(hashes) < width:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     ends = np.cumsum(counts)
-    inside = np.ones(len(hashes), bool)
+    begins = ends - counts
+    n = np.maximum(counts - width + 1, (counts > 0) * int(short))
+    first = np.repeat(begins - (np.cumsum(n) - n), n) + np.arange(int(n.sum()))
+    widths = np.repeat(np.minimum(counts, width), n)
+    out = mix(hashes[first] + widths.astype(np.uint64))
+    cut = bool(len(widths)) and widths.min() < width
     for k in range(1, width):
-        tail = ends[counts >= k] - k
-        inside[tail] = False
-    first = np.flatnonzero(inside)
-    out = hashes[first]
-    for k in range(1, width):
-        out = mix(out * np.uint64(3) + hashes[first + k])
+        if not cut:
+            out = mix(out * np.uint64(3) + hashes[first + k])
+        else:
+            at = np.flatnonzero(widths > k)
+            out[at] = mix(out[at] * np.uint64(3) + hashes[first[at] + k])
     return first, out
