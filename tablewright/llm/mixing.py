@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.storage import landed
@@ -92,29 +92,46 @@ def thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
     return state.drop("open")
 
 
-def word_count(text) -> F.Column:
+def word_count(text: Column) -> Column:
     """Number of runs of anything but the six ASCII blanks; null has none."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def _mark(seed: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - HASH_BITS)
+
+
+def _times() -> Column:
+    return F.col("repeats") + (F.col("mark") < F.col("below")).cast("long")
+
+
 def mix_sources(
     documents: DataFrame, weights: Sequence[int] = WEIGHTS, share: float = SHARE, most: int = MOST_REPEATS, seed: int = 0
-) -> DataFrame:
-    """How much of each document a mix takes: ``doc_id, size, source_size, target, taken``.
+) -> tuple[DataFrame, DataFrame]:
+    """How much of each document a mix takes, and the rule it follows.
 
-    Reads ``doc_id``, ``text`` and ``source``; other columns are ignored. A null source is a
-    source of its own, a null text has no words. Rows equal in id and text are taken alike.
+    The first table is ``doc_id, size, source_size, target, taken`` for every document, the
+    second has one row per source for :func:`take_mix`. Reads ``doc_id``, ``text`` and
+    ``source``; other columns are ignored. A null source is a source of its own, a null text
+    has no words. Rows equal in id and text are taken alike.
     """
-    mark = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - HASH_BITS)
-    sized = landed(documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), mark.alias("mark")), "document-sizes")
+    sized = landed(documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), _mark(seed).alias("mark")), "document-sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    cuts = thresholds(sized, source_targets(sources, weights, share, most)).withColumnRenamed("source", "of")
-    times = F.col("repeats") + (F.col("mark") < F.col("below")).cast("long")
-    return sized.join(cuts, F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * times).alias("taken")
+    rule = thresholds(sized, source_targets(sources, weights, share, most)).withColumnRenamed("source", "of")
+    taken = sized.join(rule, F.col("source").eqNullSafe(F.col("of"))).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * _times()).alias("taken")
     )
+    return taken, rule
+
+
+def take_mix(documents: DataFrame, rule: DataFrame, seed: int = 0) -> DataFrame:
+    """``documents`` with every row as often as the mix takes it."""
+    rows = documents.select(F.struct("*").alias("row"), _mark(seed).alias("mark"))
+    joined = rows.join(rule.select("of", "repeats", "below"), F.col("row.source").eqNullSafe(F.col("of")))
+    taken = joined.where(_times() > 0).select("row", F.explode(F.sequence(F.lit(1).cast("long"), _times())))
+    return taken.select(*[F.col(f"row.`{c}`") for c in documents.columns])
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix all ``documents``: 1.5 times their words, no source more than twice."""
-    return mix_sources(read_table(spark, data_dir, "documents"))
+    return mix_sources(read_table(spark, data_dir, "documents"))[0]

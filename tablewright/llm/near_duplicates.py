@@ -29,8 +29,8 @@ from tablewright.llm.words import hash_spans, mix, owners, text_bytes, text_slic
 from tablewright.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-# With 44 bands of 8 coordinates, two documents at a similarity of 0.85 miss each other once in a million times.
-BANDS, BAND_WIDTH = 44, 8
+# With 46 bands of 6 coordinates, two documents at a similarity of 0.8 miss each other once in a million times.
+BANDS, BAND_WIDTH = 46, 6
 BLOCK_SHINGLES = 1_000_000
 
 
@@ -177,6 +177,12 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     )
 
 
+def without_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
+    """``documents`` with one document left of each group; rows without an id stay."""
+    surplus = near_duplicate_groups(documents, percent).where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
+    return documents.join(surplus, "doc_id", "left_anti").select(*documents.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all ``documents`` that overlap by at least 85%."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), 85)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.words import BLANK, hash_spans, owners, runs, text_bytes, text_slices, windows
+from tablewright.llm.words import BLANK, LETTERS, hash_spans, owners, runs, text_bytes, text_slices, windows
 from tablewright.sources.tables import read_table
 
 TABLE_BITS = 20
@@ -29,9 +29,7 @@ GOOD_SCORE = 0.7
 REPEATED_WORD = np.uint64(0x5DEECE66D2545F49)
 
 # Letters, digits and all non-ASCII bytes form words; the other visible bytes form symbol runs.
-_KIND = np.full(256, 2, np.uint8)
-_KIND[BLANK] = 0
-_KIND[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = 1
+_KIND = np.where(BLANK, 0, 2 - LETTERS).astype(np.uint8)
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -150,6 +148,12 @@ def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
 
 
+def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``documents`` without those that the classifier rejects."""
+    weights = train(documents, labels.where(~held_out(F.col("doc_id"))))
+    return documents.where(quality_score(F.col("text"), documents.sparkSession, weights) >= GOOD_SCORE)
+
+
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all ``documents`` for quality, as ``labels`` marks it."""
     return score_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))

@@ -20,6 +20,10 @@ SEGMENT_BYTES = 1 << 18
 BLANK = np.zeros(256, bool)
 BLANK[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
+# Letters, digits and all non-ASCII bytes.
+LETTERS = np.zeros(256, np.uint8)
+LETTERS[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = 1
+
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
