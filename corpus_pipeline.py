@@ -7,6 +7,7 @@ reads it, so a lost executor never sets the pipeline back by more than a stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.llm.boilerplate_lines import remove_shared_lines
 from tablewright.llm.mixing import mix_sources, take_mix
@@ -25,7 +26,7 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines out of the texts that many sources share."""
-    return remove_shared_lines(docs)
+    return remove_shared_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
