@@ -32,6 +32,7 @@ SHINGLE_WORDS = 5
 # With 46 bands of 6 coordinates, two documents at a similarity of 0.8 miss each other once in a million times.
 BANDS, BAND_WIDTH = 46, 6
 BLOCK_SHINGLES = 1_000_000
+FILTER_SIZE = 1 << 18
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -155,7 +156,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     own = F.pmod(F.xxhash64("vertex"), F.col("blocks")).cast("int")
     others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(k, own).alias("i"), F.greatest(k, own).alias("j")))
     together = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(bundles))).otherwise(-1 - F.col("component"))
-    dealt = members.join(totals, "component").select("vertex", together.alias("bundle"), F.explode(others).alias("block"))
+    dealt = landed(members.join(totals, "component").select("vertex", together.alias("bundle"), F.explode(others).alias("block")), "compared-blocks")
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -163,7 +164,11 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
         links = joining_links(shingles, counts, table.column("doc_id").to_numpy(), percent)
         return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
 
-    compared = texts.join(dealt, texts.doc_id == dealt.vertex).select("doc_id", "text", "bundle", "block.i", "block.j")
+    # at most ``FILTER_SIZE`` small numbers, whatever the corpus: most texts without a candidate stay out of the shuffle
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_SIZE)).cast("int")
+    wanted = F.broadcast(dealt.select(place("vertex").alias("place")).distinct())
+    likely = texts.join(wanted, place("doc_id") == F.col("place"), "left_semi")
+    compared = likely.join(dealt, F.col("doc_id") == F.col("vertex")).select("doc_id", "text", "bundle", "block.i", "block.j")
     links = compared.groupBy("bundle", "i", "j").applyInArrow(compare, "a long, b long")
     found = connected_components(links).select(F.col("vertex").alias("first_id"), "component")
 

@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +72,13 @@ def slot_of(number: Column, n: int, key: int) -> Column:
     return slots(number)
 
 
+@F.arrow_udf("binary")
+def unpacked(ids: pa.Array) -> pa.Array:
+    """Ids as they stand in the shards; between tasks they travel compressed."""
+    unpack = zstandard.ZstdDecompressor()
+    return pa.array([unpack.decompress(x) for x in ids.to_pylist()], pa.binary())
+
+
 def sequences(documents: DataFrame, vocabulary: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Cut the ids of each task's documents into sequences; the task's last one is filled up with id 0."""
 
@@ -78,6 +86,7 @@ def sequences(documents: DataFrame, vocabulary: str, length: int = SEQUENCE_LENG
         encode, task, turn = encoder(vocabulary).encode, TaskContext.get().partitionId(), 0
         if len(encoder(vocabulary)) > 1 << 16:
             raise ValueError("ids of this vocabulary do not fit two bytes")
+        pack = zstandard.ZstdCompressor()
         ids, docs = np.zeros(0, np.uint16), np.zeros((2, 0), np.int64)  # docs: where each begins, and its id
 
         def rows(whole: int) -> pa.RecordBatch:
@@ -96,7 +105,7 @@ def sequences(documents: DataFrame, vocabulary: str, length: int = SEQUENCE_LENG
                     pa.array([[None if d == NO_ID else d for d in docs[1, a:b].tolist()] for a, b in zip(first, last)], pa.list_(pa.int64())),
                     pa.array(np.minimum(len(ids) - np.arange(whole) * length, length).astype(np.int32)),
                     pa.array([zlib.crc32(r) for r in raw], pa.int64()),
-                    pa.array(raw, pa.binary()),
+                    pa.array([pack.compress(r) for r in raw], pa.binary()),
                 ],
                 names=["task", "turn", "doc_ids", "n_ids", "ids_crc32", "ids"],
             )
@@ -152,7 +161,7 @@ def write_training_order(
         slotted.select("slot", "ids")
         .repartitionById(max(1, -(-n // slots_per_shard)), shard)
         .sortWithinPartitions("slot")
-        .select(F.col("ids").cast("string").alias("value"))
+        .select(unpacked("ids").cast("string").alias("value"))
         .write.text(path, lineSep=RECORD_END)
     )
     return slotted.select(
