@@ -72,11 +72,15 @@ def slot_of(number: Column, n: int, key: int) -> Column:
     return slots(number)
 
 
-@F.arrow_udf("binary")
-def unpacked(ids: pa.Array) -> pa.Array:
+def unpacked(ids: Column) -> Column:
     """Ids as they stand in the shards; between tasks they travel compressed."""
-    unpack = zstandard.ZstdDecompressor()
-    return pa.array([unpack.decompress(x) for x in ids.to_pylist()], pa.binary())
+
+    @F.arrow_udf("binary")
+    def unpack(packed: pa.Array) -> pa.Array:
+        one = zstandard.ZstdDecompressor().decompress
+        return pa.array([one(x) for x in packed.to_pylist()], pa.binary())
+
+    return unpack(ids)
 
 
 def sequences(documents: DataFrame, vocabulary: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -161,7 +165,7 @@ def write_training_order(
         slotted.select("slot", "ids")
         .repartitionById(max(1, -(-n // slots_per_shard)), shard)
         .sortWithinPartitions("slot")
-        .select(unpacked("ids").cast("string").alias("value"))
+        .select(unpacked(F.col("ids")).cast("string").alias("value"))
         .write.text(path, lineSep=RECORD_END)
     )
     return slotted.select(
