@@ -19,8 +19,15 @@ def _col(c) -> Column:
 
 
 def parse_json_text(c) -> Column:
-    """Strictly parsed VARIANT of the text, NULL when it is not valid JSON."""
-    return F.try_parse_json(_col(c))
+    """Strictly parsed VARIANT of the text, NULL when it is not valid JSON.
+
+    The parser stops after the first value. Text after it shows when the text is read as the
+    only element of an array and as the only field of an object.
+    """
+    text = _col(c)
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(text))
 
 
 def json_object_status(c, blank_is_missing: bool = True) -> Column:

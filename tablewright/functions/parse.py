@@ -14,6 +14,10 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Decimal digits with an optional sign, point and exponent; no type suffixes, hexadecimals or names.
+NUMBER = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+
+
 def text_to_double(c, strict: bool = True, name: str | None = None) -> Column:
     """Number held as text (``'7.0'``, ``' 12.5 '``) as a double.
 
@@ -21,7 +25,8 @@ def text_to_double(c, strict: bool = True, name: str | None = None) -> Column:
     job; otherwise it gives NULL.
     """
     text = _col(c)
-    parsed = F.trim(text).try_cast("double")
+    plain = F.trim(text)
+    parsed = F.when(plain.rlike(NUMBER), plain.try_cast("double"))
     if not strict:
         return parsed
     label = name or "value"
@@ -32,8 +37,14 @@ def text_to_double(c, strict: bool = True, name: str | None = None) -> Column:
 
 
 def text_to_long(c, strict: bool = True, name: str | None = None) -> Column:
-    """Number held as text as a long, truncated toward zero (``'7.9'`` gives 7, ``'-7.9'`` -7)."""
-    return text_to_double(c, strict, name).cast("long")
+    """Number held as text as a long, truncated toward zero (``'7.9'`` gives 7, ``'-7.9'`` -7).
+
+    The whole part is read as it stands, so large numbers keep every digit.
+    """
+    number = text_to_double(c, strict, name)
+    plain = F.trim(_col(c))
+    whole = F.regexp_extract(plain, r"\A([+-]?[0-9]+)(?:\.[0-9]*)?\z", 1).try_cast("long")
+    return F.when(number.isNotNull(), F.coalesce(whole, number.cast("long")))
 
 
 def iso_date(c) -> Column:
@@ -43,7 +54,7 @@ def iso_date(c) -> Column:
     """
     text = _col(c)
     return F.when(
-        text.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(text, "y-M-d")
+        text.rlike(r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"), F.try_to_date(text, "y-M-d")
     )
 
 
@@ -51,7 +62,7 @@ def duration_seconds(c) -> Column:
     """``MM:SS`` or ``H:MM:SS`` text as whole seconds.
 
     Every part must be ASCII digits; minutes may exceed 59. Any other shape (NULL, empty,
-    one part, four or more parts, non-digits) gives NULL.
+    one part, four or more parts, non-digits, more seconds than a long holds) gives NULL.
     """
     text = _col(c)
     parts = F.split(text, ":")
@@ -59,9 +70,12 @@ def duration_seconds(c) -> Column:
     def part(i: int) -> Column:
         return parts.getItem(i).try_cast("long")
 
+    def times(i: int, seconds: int) -> Column:
+        return F.try_multiply(part(i), F.lit(seconds).cast("long"))
+
     return (
-        F.when(text.rlike(r"^[0-9]+:[0-9]+$"), part(0) * 60 + part(1))
-        .when(text.rlike(r"^[0-9]+:[0-9]+:[0-9]+$"), part(0) * 3600 + part(1) * 60 + part(2))
+        F.when(text.rlike(r"\A[0-9]+:[0-9]+\z"), F.try_add(times(0, 60), part(1)))
+        .when(text.rlike(r"\A[0-9]+:[0-9]+:[0-9]+\z"), F.try_add(F.try_add(times(0, 3600), times(1, 60)), part(2)))
     )
 
 

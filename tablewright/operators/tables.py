@@ -14,11 +14,11 @@ import datetime as dt
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tablewright.session import delete_own_folder, list_subfolders, path_exists
+from tablewright.session import delete_own_folder, list_subfolders, new_run_id, path_exists
 
 
 def any_null(columns: Sequence[str]):
@@ -197,15 +197,17 @@ def upsert_partitions(
     """Upsert ``batch`` into a managed table partitioned by ``partition_col``.
 
     New batch columns are added to the table first. Only partitions the batch touches are
-    read, merged and rewritten, with dynamic partition overwrite: Spark stages the new
-    partition folders and swaps them in at commit, so a failed job leaves the table as it
-    was. The partition column must be part of the key. Returns the columns added.
+    read and merged. The merged partitions are written in full to a pending folder before any
+    of them replaces the table's own; an upsert that stops in between is finished by the next
+    one (:func:`finish_pending`). The partition column must be part of the key. Returns the
+    columns added.
     """
     if partition_col not in keys:
         raise ValueError("the partition column must be part of the merge key")
     check_batch_keys(batch, keys)
     if declared_schema(spark, table) is None:
         create_table_if_absent(spark, table, batch.schema, [partition_col])
+    finish_pending(spark, table, partition_col)
     added = evolve_table(spark, table, batch.schema)
     schema = declared_schema(spark, table)
     # the touched partitions form a partition list, small by construction
@@ -215,10 +217,32 @@ def upsert_partitions(
     current = read_partitions(spark, table, partition_col, touched)
     merged = merge_rows(current, batch, keys, schema.fieldNames())
     others = [k for k in keys if k != partition_col]
-    write_partitioned(merged, table, partition_col, others, len(touched), dynamic=True)
+    pending = f"{_pending_dir(table)}/{new_run_id()}"
+    write_partitioned(merged, pending, partition_col, others, len(touched))
+    swap_in(spark, table, pending, partition_col)
+    delete_own_folder(spark, pending)
     return added
 
 
+def _pending_dir(table: str) -> str:
+    return f"{table.rstrip('/')}/_pending"
+
+
+def swap_in(spark: SparkSession, table: str, pending: str, partition_col: str) -> None:
+    """Replace the table's partitions by the pending ones and mark these as applied."""
+    rows = spark.read.schema(declared_schema(spark, table)).parquet(pending)
+    write_partitioned(rows, table, partition_col, dynamic=True)
+    rows.limit(0).write.mode("overwrite").parquet(f"{pending}/_applied")
+
+
+def finish_pending(spark: SparkSession, table: str, partition_col: str) -> None:
+    """Swap in partitions that an interrupted upsert wrote completely but did not apply."""
+    for name in sorted(list_subfolders(spark, _pending_dir(table))):
+        pending = f"{_pending_dir(table)}/{name}"
+        if path_exists(spark, f"{pending}/_SUCCESS") and not path_exists(spark, f"{pending}/_applied/_SUCCESS"):
+            swap_in(spark, table, pending, partition_col)
+
+
 def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row per key in ``order`` (rows with a NULL key are dropped).
 
@@ -250,12 +274,13 @@ def replace_by_key(target: DataFrame, rows: DataFrame, keys: Sequence[str], orde
 
 
 def current_version(spark: SparkSession, table: str) -> str | None:
-    """Folder of the newest version of a versioned table, or None."""
-    versions = [v for v in list_subfolders(spark, table) if v.startswith("v=")]
+    """Folder of the newest completely written version of a versioned table, or None."""
+    root = table.rstrip("/")
+    versions = [v for v in list_subfolders(spark, table) if v.startswith("v=") and path_exists(spark, f"{root}/{v}/_SUCCESS")]
     if not versions:
         return None
     newest = max(versions, key=lambda v: int(v[2:]))
-    return f"{table.rstrip('/')}/{newest}"
+    return f"{root}/{newest}"
 
 
 def write_version(df: DataFrame, table: str) -> str:
@@ -271,22 +296,14 @@ def write_version(df: DataFrame, table: str) -> str:
 
 
 def land_loads(df: DataFrame, staging: str, ts_col: str, load_col: str = "load_day", loads_hint: int = 0) -> None:
-    """Append rows to a staging table, one partition per calendar day of ``ts_col``."""
-    write_partitioned(df.withColumn(load_col, F.to_date(F.col(ts_col))), staging, load_col, [ts_col], loads_hint, "append")
+    """Write rows to a staging table, one partition per calendar day of ``ts_col``.
 
+    A load landed before is replaced, so landing it again changes nothing.
+    """
+    dated = df.withColumn(load_col, F.to_date(F.col(ts_col)))
+    write_partitioned(dated, staging, load_col, [ts_col], loads_hint, dynamic=True)
 
-def drop_expired_loads(spark: SparkSession, staging: str, ttl_days: int, as_of, load_col: str = "load_day") -> list[str]:
-    """Drop load partitions whose start of day plus ``ttl_days`` is not after ``as_of``.
 
-    Only partitions of a staging table this job landed are removed. Returns the dropped days.
-    """
-    dropped = []
-    for name in list_subfolders(spark, staging):
-        if not name.startswith(f"{load_col}="):
-            continue
-        day = dt.date.fromisoformat(name.split("=", 1)[1])
-        expires = dt.datetime.combine(day, dt.time()) + dt.timedelta(days=ttl_days)
-        if expires <= as_of:
-            delete_own_folder(spark, f"{staging.rstrip('/')}/{name}")
-            dropped.append(name)
-    return dropped
+def load_is_valid(load_day: Column, ttl_days: int, as_of: dt.datetime) -> Column:
+    """Whether a load's start of day plus ``ttl_days`` lies after ``as_of``."""
+    return load_day.cast("timestamp_ntz") + F.expr(f"interval {ttl_days} days") > F.lit(as_of).cast("timestamp_ntz")

@@ -2,10 +2,9 @@
 
 The game's rules are applied to a table of submitted guesses covering many sessions:
 each guess is validated, counted turns are scored letter by letter, and sessions are
-summarised. Sessions are numbered with windows while every session fits in one task (the
-largest session is measured first); beyond that the numbering switches to distributed
-global positions, so no single session ever has to fit in one task. The end of each game
-is a per-session aggregate.
+summarised. Places and turns are numbered in two levels, within blocks of a session and then
+across its blocks, so no session ever has to fit in one task. The end of each game is a
+per-session aggregate.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.clean import drop_exact_duplicates
-from tablewright.operators.ranking import positions_within
 
 # Runs of Unicode whitespace, plus the file, group, record and unit separators U+001C-U+001F.
 TOKEN_SEPARATORS = r"(?U)[\s\x{1c}-\x{1f}]+"
@@ -58,23 +56,30 @@ def pick_by_hash(words: DataFrame, seed: str) -> DataFrame:
     return words.agg(F.min_by("word", digest).alias("word"))
 
 
-# Sessions up to this many rows are numbered with a window (one task per session); a larger
-# session switches the job to the distributed numbering.
-MAX_SESSION_ROWS_PER_TASK = 2_000_000
+# Places of a session that one task numbers together.
+BLOCK_PLACES = 100_000
 
 
-def largest_session(rows: DataFrame) -> int:
-    """Rows in the biggest session (an aggregation with a partial step per task)."""
-    top = rows.groupBy("session_id").agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).collect()[0][0]
-    return int(top or 0)
+def numbered_in_blocks(rows: DataFrame, place: str, order: list, out: str, block: int = BLOCK_PLACES) -> DataFrame:
+    """Add ``out``: each row's 1-based position within its session, in ``order``.
 
-
-def needs_distributed_numbering(rows: DataFrame, limit: int = MAX_SESSION_ROWS_PER_TASK) -> bool:
-    """True when some session is too big to be numbered inside one task."""
-    return largest_session(rows) > limit
+    ``place`` is a whole number that never falls along ``order``. Rows are counted per block
+    of ``block`` places, the counts are summed over the session's earlier blocks, and each
+    block is numbered from there.
+    """
+    blocks = rows.withColumn("_block", F.floor(F.col(place) / block))
+    earlier = Window.partitionBy("session_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        blocks.groupBy("session_id", "_block")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select("session_id", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    )
+    in_block = F.row_number().over(Window.partitionBy("session_id", "_block").orderBy(*order))
+    numbered = blocks.withColumn("_in_block", in_block).join(before, ["session_id", "_block"])
+    return numbered.select(*rows.columns, (F.col("_before") + F.col("_in_block")).alias(out))
 
 
-def validate_guesses(attempts: DataFrame, distributed: bool | None = None) -> DataFrame:
+def validate_guesses(attempts: DataFrame, block: int = BLOCK_PLACES) -> DataFrame:
     """Give each distinct submitted guess its place and the first rule it fails.
 
     Rows of a session are ordered by attempt number, time and guess (NULL first) and
@@ -82,42 +87,24 @@ def validate_guesses(attempts: DataFrame, distributed: bool | None = None) -> Da
     is 'length' (NULL or not 5 characters), 'repeat' (equal to an earlier accepted guess),
     'non_letter' (a character outside A-Z) or 'accepted'. A guess repeated after being
     rejected is judged again.
-
-    Normally each session is numbered by a window, which keeps one session in one task.
-    When a session is too big for that (``distributed``, decided by measuring the largest
-    session when not given), places come from distributed global positions and the first
-    accepted occurrence of each guess from an aggregate joined back.
     """
-    if distributed is None:
-        distributed = needs_distributed_numbering(attempts)
-    rows = drop_exact_duplicates(attempts)
     order = [F.col("attempt_no").asc(), F.col("attempted_at").asc(), F.col("guess").asc_nulls_first()]
-    if distributed:
-        numbered = positions_within(rows, ["session_id"], order, "seq")
-    else:
-        by_session = Window.partitionBy("session_id").orderBy(*order)
-        numbered = rows.withColumn("seq", F.row_number().over(by_session).cast("long"))
+    numbered = numbered_in_blocks(drop_exact_duplicates(attempts), "attempt_no", order, "seq", block)
     numbered = numbered.withColumn("normalized", F.upper(F.col("guess")))
     length_ok = F.col("normalized").isNotNull() & (F.length("normalized") == WORD_LENGTH)
-    letters = F.col("normalized").rlike(r"^[A-Z]+$")
-    if distributed:
-        firsts = (
-            numbered.where(length_ok & letters)
-            .groupBy("session_id", "normalized")
-            .agg(F.min("seq").alias("_first_valid"))
-        )
-        flagged = numbered.join(firsts, ["session_id", "normalized"], "left")
-    else:
-        same_guess = Window.partitionBy("session_id", "normalized")
-        flagged = numbered.withColumn(
-            "_first_valid", F.min(F.when(length_ok & letters, F.col("seq"))).over(same_guess)
-        )
+    letters = F.col("normalized").rlike(r"\A[A-Z]+\z")
+    firsts = (
+        numbered.where(length_ok & letters)
+        .groupBy("session_id", "normalized")
+        .agg(F.min("seq").alias("_first_valid"))
+    )
     status = (
         F.when(~length_ok, F.lit("length"))
         .when(letters & (F.col("seq") > F.col("_first_valid")), F.lit("repeat"))
         .when(~letters, F.lit("non_letter"))
         .otherwise(F.lit("accepted"))
     )
+    flagged = numbered.join(firsts, ["session_id", "normalized"], "left")
     return flagged.withColumn("status", status).select(*attempts.columns, "seq", "normalized", "status")
 
 
@@ -140,27 +127,19 @@ def _game_ends(turns: DataFrame) -> DataFrame:
     )
 
 
-def with_turns(validated: DataFrame, distributed: bool | None = None) -> DataFrame:
+def with_turns(validated: DataFrame, block: int = BLOCK_PLACES) -> DataFrame:
     """Annotate validated guesses with their turn and where the session's game ended.
 
     ``_turn`` numbers accepted guesses 1, 2, ...; the game ends at the first guess equal to
     the upper-cased secret or at the sixth accepted guess. ``_counted`` marks the accepted
     guesses up to that end, ``_end_seq`` is the ``seq`` of the ending guess (NULL while the
     game is still open) and ``_win_turn`` the winning turn. The end of each game is a
-    per-session aggregate joined back; turns come from a window per session, or from
-    distributed positions when a session is too big for one task.
+    per-session aggregate joined back.
     """
-    if distributed is None:
-        distributed = needs_distributed_numbering(validated)
     accepted = F.col("status") == "accepted"
     with_sec = validated.withColumn("_sec", F.upper(F.col("secret")))
     acc_rows = with_sec.where(accepted).select("session_id", "seq", "normalized", "_sec")
-    if distributed:
-        turns = positions_within(acc_rows, ["session_id"], [F.col("seq")], "_turn")
-    else:
-        turns = acc_rows.withColumn(
-            "_turn", F.row_number().over(Window.partitionBy("session_id").orderBy("seq")).cast("long")
-        )
+    turns = numbered_in_blocks(acc_rows, "seq", [F.col("seq")], "_turn", block)
     out = with_sec.join(turns.select("session_id", "seq", "_turn"), ["session_id", "seq"], "left").join(
         _game_ends(turns), "session_id", "left"
     )

@@ -11,14 +11,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewright.operators.tables import (
     create_table_if_absent,
     current_version,
     declared_schema,
-    drop_expired_loads,
     evolve_table,
     land_loads,
+    load_is_valid,
     read_managed,
     replace_by_key,
     schema_rows,
@@ -33,9 +34,10 @@ from tablewright.plans.game_logs import (
     latest_records,
     latest_records_cte,
     skater_facts,
+    type_game_records,
 )
 from tablewright.plans.rosters import ROSTER_CTE, load_player_dimension, roster_entries, team_table
-from tablewright.session import new_run_id, run_folder, work_root
+from tablewright.session import new_run_id, reliable_checkpoint, run_folder, work_root
 from tablewright.sources.files import read_csv, write_csv
 from tablewright.sources.tables import read_table, table_path
 
@@ -85,8 +87,9 @@ def merge_upsert_batch(spark: SparkSession, data_dir: str, out_dir: str | None =
     target_rows = latest_records(facts.where(before)).drop("shifts", "otGoals")
     batch = latest_records(facts.where(~before))
     table = f"{out}/production"
-    upsert_partitions(spark, table, target_rows, GAME_KEY, "gameDate")
-    upsert_partitions(spark, table, batch, GAME_KEY, "gameDate")
+    # each upsert reads its rows several times, so they are computed once before
+    upsert_partitions(spark, table, reliable_checkpoint(target_rows), GAME_KEY, "gameDate")
+    upsert_partitions(spark, table, reliable_checkpoint(batch), GAME_KEY, "gameDate")
     return read_managed(spark, table)
 
 
@@ -107,22 +110,19 @@ def schema_evolution(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def staging_retention(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land each day's load as a staging partition and drop loads older than five days.
+    """Land each day's load as a staging partition and list those that have not expired.
 
     A load is a calendar day of ``fetched_at``; it expires at the start of that day plus five
-    days, judged against the newest landing time. Returns the kept loads with row counts.
+    days, judged against the newest landing time. Expired loads are not copied to staging,
+    and those staged earlier are no longer read. Returns the valid loads with row counts.
     """
     out = out_dir or run_folder(spark, "staging_retention")
     raw = read_table(spark, data_dir, "skater_logs")
-    bounds = raw.agg(
-        F.max("fetched_at").alias("m"), F.count_distinct(F.to_date("fetched_at")).alias("days")
-    ).collect()[0]
-    as_of = bounds["m"]
+    as_of = raw.agg(F.max("fetched_at")).first()[0]
     staging = f"{out}/staging"
-    land_loads(raw, staging, "fetched_at", loads_hint=int(bounds["days"]))
-    if as_of is not None:
-        drop_expired_loads(spark, staging, RETENTION_DAYS, as_of)
-    kept = spark.read.parquet(staging)
+    land_loads(raw.where(load_is_valid(F.to_date("fetched_at"), RETENTION_DAYS, as_of)), staging, "fetched_at")
+    staged = spark.read.schema(StructType(raw.schema.fields).add("load_day", "date")).parquet(staging)
+    kept = staged.where(load_is_valid(F.col("load_day"), RETENTION_DAYS, as_of))
     return kept.groupBy("load_day").agg(F.count(F.lit(1)).alias("rows")).select(
         "load_day",
         "rows",
@@ -138,11 +138,13 @@ def declared_tables_load(spark: SparkSession, data_dir: str, out_dir: str | None
     writes a new version of its table. Returns the rows per table after loading.
     """
     out = out_dir or run_folder(spark, "declared_tables_load")
-    seq = F.monotonically_increasing_id()
-    teams = team_table(read_table(spark, data_dir, "team_feed")).withColumn("_seq", seq)
+    teams = team_table(read_table(spark, data_dir, "team_feed"))
+    teams = teams.withColumn("_seq", F.struct(*teams.columns))
     players = roster_entries(read_table(spark, data_dir, "roster_docs"), keep_order=True)
-    skaters = skater_facts(spark, data_dir).withColumn("_seq", seq)
-    goalies = goalie_facts(spark, data_dir).withColumn("_seq", seq)
+    place = F.struct("_metadata.file_path", "_metadata.row_index").alias("_seq")
+    skaters, goalies = (
+        type_game_records(read_table(spark, data_dir, t).select("*", place))[0] for t in ("skater_logs", "goalie_logs")
+    )
     game_key = ["gameId", "playerId", "seasonId"]
     loads = [
         ("teams_info", teams, ["id"], ["_seq"]),
@@ -236,7 +238,10 @@ def create_namespace(spark: SparkSession, name: str) -> None:
 
 
 def register_sources(spark: SparkSession, data_dir: str) -> None:
-    """Register the raw tables as external tables in the ``stats`` and ``subscriber`` namespaces."""
+    """Register the raw tables as external tables in the ``stats`` and ``subscriber`` namespaces.
+
+    A table that exists under such a name stays as it is.
+    """
     namespaces = {
         "stats": ["team_feed", "roster_docs", "skater_logs", "goalie_logs"],
         "subscriber": ["subscribers", "career_paths", "job_roles"],
@@ -244,8 +249,7 @@ def register_sources(spark: SparkSession, data_dir: str) -> None:
     for ns, tables in namespaces.items():
         create_namespace(spark, ns)
         for t in tables:
-            spark.sql(f"DROP TABLE IF EXISTS {ns}.{t}")
-            spark.sql(f"CREATE TABLE {ns}.{t} USING parquet LOCATION '{table_path(data_dir, t)}'")
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {ns}.{t} USING parquet LOCATION '{table_path(data_dir, t)}'")
 
 
 def describe_catalog(spark: SparkSession, namespaces: list[str]) -> DataFrame:

@@ -29,15 +29,16 @@ def run_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_gate(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Decide per run whether its exported output may be promoted, and record the decisions.
 
-    Each run's status is written to ``<state>/run_status``; ``<state>/promoted`` lists the
-    runs whose output is promoted. A failed run is recorded but never promoted, so the output
-    promoted before it stays current.
+    Each run's status is added to ``<state>/run_status``, and ``<state>/promoted`` lists the
+    runs whose output is promoted. A failed run is recorded but never promoted, so outputs
+    promoted before it, also by an earlier log, stay current.
     """
     state = state_dir or run_folder(spark, "publish_gate")
     decisions = publish_decisions(parse_log_lines(read_table(spark, data_dir, "run_log_lines")))
-    decisions.write.mode("overwrite").parquet(f"{state}/run_status")
-    recorded = spark.read.parquet(f"{state}/run_status")
-    recorded.where(F.col("published")).select("run_id").write.mode("overwrite").parquet(f"{state}/promoted")
+    load = new_run_id()
+    decisions.write.parquet(f"{state}/run_status/load={load}")
+    recorded = spark.read.schema(decisions.schema).parquet(f"{state}/run_status/load={load}")
+    recorded.where(F.col("published")).select("run_id").write.parquet(f"{state}/promoted/load={load}")
     return recorded.select("run_id", "exported", "errors", "published")
 
 

@@ -28,7 +28,7 @@ from tablewright.operators.profile import (
 )
 from tablewright.operators.publish import last_published, record_run
 from tablewright.operators.relational import join_single_rows, left_enrich
-from tablewright.session import new_run_id, run_folder
+from tablewright.session import new_run_id, run_folder, work_root
 from tablewright.sources.files import read_csv, write_csv
 from tablewright.sources.tables import read_table
 
@@ -137,16 +137,16 @@ def _wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def subscriber_wide_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the wide learner table, write it and its CSV export, and publish it.
 
-    The table is written as a snapshot in ``out_dir`` (a fresh run folder by default) with
-    a CSV copy beside it; publishing replaces the current table by moving the pointer.
+    Each run writes its own snapshot under ``out_dir`` with a CSV copy beside it; publishing
+    replaces the current table by moving the pointer, so a failed run leaves it as it was.
     Returns the table as written.
     """
-    out = out_dir or run_folder(spark, "subscriber_wide_table")
-    table_path, csv_path = f"{out}/table", f"{out}/csv"
-    _wide(spark, data_dir).write.mode("overwrite").parquet(table_path)
+    out, run = out_dir or f"{work_root(spark)}/subscriber_wide_table", new_run_id()
+    table_path, csv_path = f"{out}/snapshots/{run}/table", f"{out}/snapshots/{run}/csv"
+    _wide(spark, data_dir).write.parquet(table_path)
     written = spark.read.parquet(table_path)
     write_csv(written, csv_path)
-    record_run(spark, f"{out}/state", new_run_id(), "published", table_path, None)
+    record_run(spark, f"{out}/state", run, "published", table_path, None)
     return written
 
 

@@ -14,7 +14,6 @@ from tablewright.operators.wordgame import (
     corpus_tokens,
     distribution,
     latest_marks,
-    needs_distributed_numbering,
     outcomes,
     pick_by_hash,
     plain_words,
@@ -35,9 +34,7 @@ def _words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _turns(spark: SparkSession, data_dir: str) -> DataFrame:
     attempts = read_table(spark, data_dir, "guess_attempts")
-    # the raw session sizes bound every later step's, so one measurement serves both
-    distributed = needs_distributed_numbering(attempts)
-    return with_turns(validate_guesses(attempts, distributed), distributed)
+    return with_turns(validate_guesses(attempts))
 
 
 def ranked_vocabulary(words: DataFrame) -> DataFrame:

@@ -14,11 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.wordgame import needs_distributed_numbering, outcomes, validate_guesses, with_turns
+from tablewright.operators.wordgame import outcomes, validate_guesses, with_turns
 from tablewright.session import run_folder
 from tablewright.streaming.common import (
-    base_version,
-    latest_version,
+    newest_rows,
     read_stream,
     run_to_completion,
     table_glob,
@@ -44,15 +43,7 @@ def _update_outcomes(landed: str, table: str):
             .drop("batch")
             .join(touched, "session_id", "left_semi")
         )
-        distributed = needs_distributed_numbering(rows)
-        fresh = outcomes(with_turns(validate_guesses(rows, distributed), distributed))
-        base = base_version(spark, table, batch_id)
-        if base is None:
-            merged = fresh
-        else:
-            old = spark.read.schema(OUTCOME_SCHEMA).parquet(base)
-            merged = old.join(touched, "session_id", "left_anti").unionByName(fresh)
-        write_batch_version(merged, table, batch_id)
+        write_batch_version(outcomes(with_turns(validate_guesses(rows))), table, batch_id)
 
     return update
 
@@ -65,10 +56,7 @@ def outcome_stream(
     table = f"{state_dir}/outcomes"
     writer = attempts.writeStream.foreachBatch(_update_outcomes(f"{state_dir}/landed", table))
     run_to_completion(writer, f"{state_dir}/checkpoint")
-    path = latest_version(spark, table)
-    if path is None:
-        return spark.createDataFrame([], OUTCOME_SCHEMA)
-    return spark.read.schema(OUTCOME_SCHEMA).parquet(path)
+    return newest_rows(spark, table, OUTCOME_SCHEMA, ["session_id"])
 
 
 def attempt_stream_outcomes(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ what its first attempt wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.session import list_subfolders
@@ -38,21 +39,15 @@ def run_to_completion(writer, checkpoint: str, name: str | None = None) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def version_folders(spark: SparkSession, table: str) -> list[int]:
-    return sorted(int(v[2:]) for v in list_subfolders(spark, table) if v.startswith("v="))
-
-
-def base_version(spark: SparkSession, table: str, batch_id: int) -> str | None:
-    """The newest version written by an earlier batch than ``batch_id`` (for idempotent replays)."""
-    earlier = [v for v in version_folders(spark, table) if v < batch_id]
-    return f"{table.rstrip('/')}/v={earlier[-1]}" if earlier else None
-
-
-def latest_version(spark: SparkSession, table: str) -> str | None:
-    versions = version_folders(spark, table)
-    return f"{table.rstrip('/')}/v={versions[-1]}" if versions else None
+def newest_rows(spark: SparkSession, table: str, schema: str, keys: list[str]) -> DataFrame:
+    """Each key's row from the newest batch that wrote it (no rows before the first batch)."""
+    if not list_subfolders(spark, table):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(f"{schema}, v bigint").parquet(table)
+    row = F.struct(*[c for c in rows.columns if c != "v"])
+    return rows.groupBy(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]).agg(F.max_by(row, "v").alias("_row")).select("_row.*")
 
 
 def write_batch_version(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write the table's content after ``batch_id``; a replay rewrites the same version."""
+    """Write the rows of the keys that ``batch_id`` changed; a replay rewrites the same folder."""
     df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/v={batch_id}")

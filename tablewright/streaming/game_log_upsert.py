@@ -48,17 +48,15 @@ def _merge_batch(state_dir: str, columns: list[str]):
         # typed rows land once per batch, sorted by game key; a replay overwrites its own folder
         facts.sortWithinPartitions(*GAME_KEY).write.mode("overwrite").parquet(f"{landed}/batch={batch_id}")
         mine = spark.read.parquet(f"{landed}/batch={batch_id}")
-        bounds = mine.agg(F.min("gameDate").alias("lo"), F.max("gameDate").alias("hi")).collect()[0]
-        if bounds["lo"] is None:
-            return
         # touched game days: a partition list, small by construction
         days_in_batch = [r[0] for r in mine.select("gameDate").distinct().collect()]
+        if not days_in_batch:
+            return
         touched = mine.select(*GAME_KEY).distinct()
-        # every landed row of a touched key lies within the batch's game-day range, which
-        # Parquet row-group statistics use to skip other days' rows
+        # Parquet row-group statistics skip the rows of other game days
         rows = (
             spark.read.parquet(landed)
-            .where((F.col("batch") <= batch_id) & F.col("gameDate").between(bounds["lo"], bounds["hi"]))
+            .where((F.col("batch") <= batch_id) & F.col("gameDate").isin(days_in_batch))
             .drop("batch")
             .join(touched, GAME_KEY, "left_semi")
         )

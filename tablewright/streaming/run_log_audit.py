@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.runlog import parse_log_lines
 from tablewright.session import run_folder
 from tablewright.streaming.common import (
-    base_version,
-    latest_version,
+    newest_rows,
     read_stream,
     run_to_completion,
     table_glob,
@@ -31,18 +30,10 @@ STATUS_SCHEMA = (
 
 def _merge_status(status_table: str):
     def merge(updated: DataFrame, batch_id: int) -> None:
-        spark = updated.sparkSession
         rows = updated.withColumn(
             "status", F.when(F.col("errors") > 0, F.lit("failed")).otherwise(F.lit("ok"))
         ).select("run_id", "lines", "errors", "warnings", "first_at", "last_at", "status")
-        base = base_version(spark, status_table, batch_id)
-        if base is None:
-            merged = rows
-        else:
-            old = spark.read.schema(STATUS_SCHEMA).parquet(base)
-            kept = old.join(rows.select(F.col("run_id").alias("_rid")), F.col("run_id").eqNullSafe(F.col("_rid")), "left_anti")
-            merged = kept.unionByName(rows)
-        write_batch_version(merged, status_table, batch_id)
+        write_batch_version(rows, status_table, batch_id)
 
     return merge
 
@@ -66,10 +57,7 @@ def audit_stream(
 
 
 def read_status(spark: SparkSession, status_table: str) -> DataFrame:
-    path = latest_version(spark, status_table)
-    if path is None:
-        return spark.createDataFrame([], STATUS_SCHEMA)
-    return spark.read.schema(STATUS_SCHEMA).parquet(path)
+    return newest_rows(spark, status_table, STATUS_SCHEMA, ["run_id"])
 
 
 def run_log_stream_audit(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -197,8 +197,8 @@ def test_later_worse_mark_overwrites(spark):
     assert state["A"] == "present"
 
 
-@pytest.mark.parametrize("distributed", [False, True])
-def test_validation_order_of_rules_and_outcome(spark, distributed):
+@pytest.mark.parametrize("block", [2, 100_000])
+def test_validation_order_of_rules_and_outcome(spark, block):
     rows = [
         (1, 1, "abc", "CRANE"),  # length
         (1, 2, "sl4te", "CRANE"),  # non_letter
@@ -210,10 +210,10 @@ def test_validation_order_of_rules_and_outcome(spark, distributed):
         (1, 7, "zzzzz", "CRANE"),  # an exact repeat counts once
         (2, 1, None, "ABCDE"),  # length
     ]
-    validated = validate_guesses(_attempts(spark, rows), distributed)
+    validated = validate_guesses(_attempts(spark, rows), block)
     status = [(r["seq"], r["status"]) for r in validated.where("session_id = 1").orderBy("seq").collect()]
     assert status == [(1, "length"), (2, "non_letter"), (3, "accepted"), (4, "repeat"), (5, "non_letter"), (6, "accepted"), (7, "accepted")]
-    out = {r["session_id"]: r.asDict() for r in outcomes(with_turns(validated, distributed)).collect()}
+    out = {r["session_id"]: r.asDict() for r in outcomes(with_turns(validated, block)).collect()}
     assert out[1] == {"session_id": 1, "secret": "CRANE", "turns": 2, "rejected": 4, "won": True, "turns_to_win": 2}
     assert out[2] == {"session_id": 2, "secret": "ABCDE", "turns": 0, "rejected": 1, "won": False, "turns_to_win": None}
 
@@ -322,11 +322,11 @@ def test_head_tail_and_first_present(spark):
     assert got == {1: "b", 2: None}
 
 
-def test_distributed_numbering_matches_windows_on_real_sessions(spark, sf_dir):
+def test_block_size_does_not_change_real_sessions(spark, sf_dir):
     attempts = spark.read.parquet(f"{sf_dir}/guess_attempts.parquet")
-    windowed = outcomes(with_turns(validate_guesses(attempts, False), False))
-    spread = outcomes(with_turns(validate_guesses(attempts, True), True))
-    assert_same_rows(rows_of_spark(spread), rows_of_spark(windowed), "distributed numbering")
+    whole = outcomes(with_turns(validate_guesses(attempts)))
+    in_blocks = outcomes(with_turns(validate_guesses(attempts, 2), 2))
+    assert_same_rows(rows_of_spark(in_blocks), rows_of_spark(whole), "numbering in blocks")
 
 
 def test_roster_documents_flatten_and_pick_the_current_entry(spark):
