@@ -154,7 +154,8 @@ def distances(rows: DataFrame, columns: list[str]) -> DataFrame:
     rank = F.round(F.log(F.col("distance") + 1e-3), 2)
     for _ in range(STEPS):
         measured = rows.join(state, rows.fit == state.of).withColumn("distance", distance(x, F.col("centre"), F.col("inverse")))
-        edge = measured.groupBy(F.col("of").alias("edge_of")).agg(F.percentile(rank, CORE_SHARE).alias("edge"))
+        # one row per group, written so that joins know how small it is and a large group is not gathered
+        edge = landed(measured.groupBy(F.col("of").alias("edge_of")).agg(F.percentile(rank, CORE_SHARE).alias("edge")), "robust-cores")
         core = measured.join(edge, F.col("fit") == F.col("edge_of")).where(rank <= F.col("edge"))
         state = landed(core.groupBy("fit").agg(*sums).mapInPandas(_estimates(len(x)), state.schema), "robust-centres")
     return rows.join(state, rows.fit == state.of).withColumn("distance", distance(x, F.col("centre"), F.col("inverse"))).drop("of", "centre", "inverse")

@@ -90,9 +90,10 @@ def _search_block(vectors: DataFrame, block: QueryBlock, k: int) -> DataFrame:
             found = np.zeros((n, bins), np.int64)
             for batch in batches:
                 for queries, _, scores, real in shared.value.scores(batch):
-                    away = (scores - first[queries].astype(np.int64)[:, None]) >> shift
-                    inside = real & (away >= 0) & (away < bins)
-                    at = (queries[:, None] * bins + away)[inside]
+                    low = first[queries].astype(np.int64)[:, None]
+                    away = (scores.view(np.uint64) - low.view(np.uint64)) >> np.uint64(shift)  # the range may exceed a long
+                    inside = real & (scores >= low) & (away < bins)
+                    at = (queries[:, None] * bins + away.astype(np.int64))[inside]
                     found += np.bincount(at, minlength=n * bins).reshape(n, bins)
             # the k-th best of all is no worse than the k-th best here, so lower bins are not needed
             above = np.cumsum(found[:, ::-1], axis=1)[:, ::-1] - found
