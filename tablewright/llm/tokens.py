@@ -20,7 +20,7 @@ import regex
 from tablewright.llm.words import hash_spans, owners, text_bytes, word_spans
 
 VOCABULARY = "word_bpe_49k.json"
-KEPT_WORDS = 2_000_000
+KEPT_WORDS = 800_000
 
 # Byte-level vocabularies write visible Latin-1 bytes as themselves and the others as U+0100 onwards.
 _HIDDEN = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or 0xAE <= b)]
