@@ -9,7 +9,7 @@ the other teams.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.json import json_object_status, parse_json_text, unwrap_localized
@@ -107,6 +107,33 @@ def current_players(entries: DataFrame) -> DataFrame:
     return latest.select("id", *[F.col(f"_r.{c}").alias(c) for c in PLAYER_COLUMNS if c != "id"])
 
 
+# What a player's history keeps: a new version begins when one of these changes.
+HISTORY_COLUMNS = [c for c in PLAYER_COLUMNS if c not in ("id", "season_id", "fetched_at", "headshot")]
+
+
+def player_versions(entries: DataFrame) -> DataFrame:
+    """Every version of each player's attributes, with the period in which it was current.
+
+    Consecutive fetches with equal attributes are one version; values that return later begin
+    a new one. A version ends where the player's next one begins.
+    """
+    attributes = F.struct(*HISTORY_COLUMNS)
+    fetched = (
+        entries.where(F.col("id").isNotNull())
+        .groupBy("id", "fetched_at", "fetch_id")
+        .agg(F.max_by(attributes, "_pos").alias("_now"))
+    )
+    by_fetch = Window.partitionBy("id").orderBy("fetched_at", "fetch_id")
+    begins = fetched.withColumn("_before", F.lag("_now").over(by_fetch)).where(~F.col("_now").eqNullSafe(F.col("_before")))
+    return begins.select(
+        "id",
+        F.row_number().over(by_fetch).alias("version"),
+        F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(by_fetch).alias("valid_to"),
+        "_now.*",
+    )
+
+
 def player_dimension_of(docs: DataFrame) -> DataFrame:
     """The player dimension built from raw roster documents."""
     return current_players(roster_entries(docs, keep_order=True))
@@ -143,6 +170,11 @@ def player_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_player_dimension(spark, data_dir)
 
 
+def player_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each player's attributes, to join games to the team of their time."""
+    return player_versions(roster_entries(_docs(spark, data_dir), keep_order=True))
+
+
 def tallest_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player whose height equals the league maximum, ties included."""
     dim = load_player_dimension(spark, data_dir)
@@ -290,6 +322,20 @@ SELECT id, season_id, fetched_at, currentTeam, headshot, firstName, lastName, sw
        shootsCatches, heightInCentimeters, weightInKilograms, birthDate, birthCountry FROM dim
 """
 
+# Versions of player attributes: islands of equal rows in fetch order.
+PLAYER_HISTORY_SQL = f"""
+WITH {ROSTER_CTE},
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id, fetch_id ORDER BY _pos DESC) AS _rn
+      FROM entries WHERE id IS NOT NULL) WHERE _rn = 1),
+a AS (SELECT id, fetched_at, fetch_id, {{{", ".join(f"'{c}': {c}" for c in HISTORY_COLUMNS)}}} AS now FROM f),
+b AS (SELECT *, lag(CAST(now AS VARCHAR)) OVER w AS before FROM a WINDOW w AS (PARTITION BY id ORDER BY fetched_at, fetch_id))
+SELECT id, CAST(row_number() OVER w AS INTEGER) AS version, fetched_at AS valid_from, lead(fetched_at) OVER w AS valid_to,
+       {", ".join(f"now.{c}" for c in HISTORY_COLUMNS)}
+FROM b WHERE before IS NULL OR before <> CAST(now AS VARCHAR)
+WINDOW w AS (PARTITION BY id ORDER BY fetched_at, fetch_id)
+"""
+
+
 # Players at the league's maximum height.
 TALLEST_SQL = f"""
 WITH {ROSTER_CTE}

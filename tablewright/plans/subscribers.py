@@ -12,6 +12,7 @@ Job functions take ``(spark, data_dir)``; ``data_dir`` holds ``subscribers``,
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,9 +71,12 @@ def with_contact_fields(learners: DataFrame) -> DataFrame:
     return learners.withColumns({**fields, "contact_status": json_object_status("contact_info")})
 
 
-def build_wide_table(learners: DataFrame, paths: DataFrame, jobs: DataFrame) -> DataFrame:
+def build_wide_table(learners: DataFrame, paths: DataFrame, jobs: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per distinct learner row, enriched with its career path and job role.
 
+    Columns named in ``within`` tell separate sets of the three tables apart; rows meet only
+    rows of their own set.
+
     Numbers in text become longs (truncated) or a double, and fail the job when not
     numeric; missing ids and hours become 0 before the joins, so they match a dimension
     row with key 0 if one exists. Unmatched paths and jobs read 'Unknown' and 0. The
@@ -96,15 +100,15 @@ def build_wide_table(learners: DataFrame, paths: DataFrame, jobs: DataFrame) ->
     enriched = left_enrich(
         typed,
         drop_exact_duplicates(paths),
-        "career_path_id",
+        [*within, "career_path_id"],
         {"career_path_name": "Unknown", "hours_to_complete": 0},
     )
     enriched = left_enrich(
-        enriched, drop_exact_duplicates(jobs), "job_id", {"job_category": "Unknown", "avg_salary": 0}
+        enriched, drop_exact_duplicates(jobs), [*within, "job_id"], {"job_category": "Unknown", "avg_salary": 0}
     )
     return enriched.withColumn(
         "_completed_path", exceeds_flag("time_spent_hrs", "hours_to_complete")
-    ).select(*WIDE_COLUMNS)
+    ).select(*within, *WIDE_COLUMNS)
 
 
 def wide_schema(spark: SparkSession) -> StructType:
