@@ -9,6 +9,8 @@ per-session aggregate.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -172,6 +174,49 @@ def score_guesses(turns: DataFrame) -> DataFrame:
     )
 
 
+ALL_LETTERS = (1 << 26) - 1
+
+
+def with_candidates(scores: DataFrame, words: DataFrame) -> DataFrame:
+    """Per session and turn: the guess and how many ``words`` still fit before and after it.
+
+    What the marks of all turns so far say about the secret is one set of letters it must hold
+    and, for each place, the letters that may stand there; both are kept as bit masks. Every
+    distinct such state is compared with the words once, however many sessions reach it. The
+    words are held by every executor: there are at most 26^5 of them, about 60 MB.
+    """
+    bit = F.expr("shiftleft(1, ascii(letter) - 65)")
+    known = [F.bit_or(F.when(F.col("mark") == "absent", 0).otherwise(bit)).alias("_must")]
+    for i in range(1, WORD_LENGTH + 1):
+        here = F.when(F.col("mark") == "exact", bit).otherwise(F.lit(ALL_LETTERS).bitwiseXOR(bit))
+        known.append(F.bit_and(F.when((F.col("pos") == i) | (F.col("mark") == "absent"), here).otherwise(ALL_LETTERS)).alias(f"_may{i}"))
+    letters = F.transform(F.array_sort(F.collect_list(F.struct("pos", "letter"))), lambda x: x["letter"])
+    turns = scores.groupBy("session_id", "turn").agg(F.array_join(letters, "").alias("guess"), *known)
+    by_turn = Window.partitionBy("session_id").orderBy("turn")
+    state = ["_must"] + [f"_may{i}" for i in range(1, WORD_LENGTH + 1)]
+    so_far = turns.select("session_id", "turn", "guess", F.bit_or("_must").over(by_turn).alias("_must"), *[F.bit_and(c).over(by_turn).alias(c) for c in state[1:]])
+
+    listed = words.select("word").toArrow()["word"].to_numpy()
+    places = np.array([[1 << (ord(c) - 65) for c in w] for w in listed], np.int32).reshape(-1, WORD_LENGTH).T.copy()
+    shared = scores.sparkSession.sparkContext.broadcast((np.bitwise_or.reduce(places, axis=0), places))
+
+    def count(batches):
+        holds, at = shared.value
+        for batch in batches:
+            columns = [c.to_pylist() for c in batch.columns]
+            fits = []
+            for must, *may in zip(*columns):
+                fit = np.flatnonzero((holds & must) == must)
+                for letters, allowed in zip(at, may):
+                    fit = fit[(letters[fit] & allowed) != 0]
+                fits.append(len(fit))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(fits, pa.int64())], names=[*state, "candidates_after"])
+
+    counted = so_far.select(*state).distinct().mapInArrow(count, ", ".join(f"{c} int" for c in state) + ", candidates_after long")
+    before = F.coalesce(F.lag("candidates_after").over(by_turn), F.lit(len(listed)).cast("long"))
+    return so_far.join(counted, state).select("session_id", "turn", "guess", before.alias("candidates_before"), "candidates_after")
+
+
 def latest_marks(scores: DataFrame) -> DataFrame:
     """Per session and letter, the mark of its occurrence with the greatest (turn, pos)."""
     return scores.groupBy("session_id", "letter").agg(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +19,7 @@ from tablewright.operators.tables import (
     declared_schema,
     evolve_table,
     land_loads,
+    latest_by_key,
     load_is_valid,
     read_managed,
     replace_by_key,
@@ -28,6 +29,7 @@ from tablewright.operators.tables import (
 )
 from tablewright.plans.game_logs import (
     GAME_KEY,
+    GOALIE_FACTS_CTE,
     SKATER_FACTS_CTE,
     export_type_of,
     goalie_facts,
@@ -130,6 +132,55 @@ def staging_retention(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+def load_effects(raw: DataFrame) -> DataFrame:
+    """What each load of raw game records brings: rows staged and rejected, keys inserted and updated.
+
+    A load is a calendar day of ``fetched_at``. A key is inserted by the first load that stages
+    it and updated by every later one, so all loads are accounted for in one pass.
+    """
+    dated = raw.withColumn("load_day", F.to_date("fetched_at"))
+    facts, _ = type_game_records(dated)
+    loads = dated.groupBy("load_day").agg(F.count(F.lit(1)).alias("_rows"))
+    keys = facts.groupBy(*GAME_KEY, "load_day").agg(F.count(F.lit(1)).alias("_n"))
+    first = F.min("load_day").over(Window.partitionBy(*GAME_KEY))
+    touched = keys.withColumn("_new", F.col("load_day") == first).groupBy("load_day").agg(
+        F.sum("_n").alias("staged"), F.count_if("_new").alias("inserted"), F.count_if(~F.col("_new")).alias("updated")
+    )
+    effects = loads.join(touched, "load_day", "left").fillna(0, ["staged", "inserted", "updated"])
+    return effects.select("load_day", "staged", (F.col("_rows") - F.col("staged")).alias("rejected"), "inserted", "updated")
+
+
+def ingest_load_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Account for the ingest of both game-log tables load by load.
+
+    Loads that have not expired at the newest landing time are staged by day, and production
+    takes each key's last staged record. The report gives per load what it staged and changed,
+    the rows in production after it and the loads then still live.
+    """
+    out, reports = out_dir or run_folder(spark, "ingest_load_report"), []
+    by_load = Window.partitionBy("source").orderBy("load_day")
+    live = Window.partitionBy("source").orderBy(F.unix_date("load_day")).rangeBetween(1 - RETENTION_DAYS, 0)
+    for source in ("skater", "goalie"):
+        raw = read_table(spark, data_dir, f"{source}_logs")
+        facts, _ = type_game_records(raw)
+        as_of = raw.agg(F.max("fetched_at")).first()[0]
+        if as_of is not None:
+            land_loads(facts.where(load_is_valid(F.to_date("fetched_at"), RETENTION_DAYS, as_of)), f"{out}/staging/{source}", "fetched_at")
+        write_version(latest_by_key(facts, GAME_KEY, ["fetched_at", *[c for c in facts.columns if c != "fetched_at"]]), f"{out}/production/{source}")
+        reports.append(load_effects(raw).withColumn("source", F.lit(source)))
+    return reports[0].unionByName(reports[1]).select(
+        "source",
+        "load_day",
+        "staged",
+        "rejected",
+        "inserted",
+        "updated",
+        F.sum("inserted").over(by_load).alias("production_rows"),
+        (F.col("load_day").cast("timestamp_ntz") + F.expr(f"interval {RETENTION_DAYS} days")).alias("expires_at"),
+        F.count(F.lit(1)).over(live).alias("live_loads"),
+    )
+
+
 def declared_tables_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Create the four typed tables if absent and load them by whole-row replace on their keys.
 
@@ -320,3 +371,22 @@ UNION ALL SELECT 'goalie_game_logs', count(*) FROM (
     AND try_strptime(gameDate, '%Y-%m-%d') IS NOT NULL
     AND (regexp_full_match(toi, '[0-9]+:[0-9]+') OR regexp_full_match(toi, '[0-9]+:[0-9]+:[0-9]+')))
 """
+
+# Every load of both tables with what it changed, by looking at all loads up to it.
+LOAD_REPORT_SQL = f"""
+WITH {SKATER_FACTS_CTE}, {GOALIE_FACTS_CTE},
+facts AS (SELECT 'skater' AS source, CAST(fetched_at AS DATE) AS load_day, gameDate, gameId, playerId FROM skater_facts
+          UNION ALL SELECT 'goalie', CAST(fetched_at AS DATE), gameDate, gameId, playerId FROM goalie_facts),
+loads AS (SELECT source, load_day, count(*) AS n FROM (
+            SELECT 'skater' AS source, CAST(fetched_at AS DATE) AS load_day FROM skater_logs
+            UNION ALL SELECT 'goalie', CAST(fetched_at AS DATE) FROM goalie_logs) GROUP BY ALL),
+staged AS (SELECT source, load_day, count(*) AS n, count(DISTINCT (gameDate, gameId, playerId)) AS keys FROM facts GROUP BY ALL),
+firsts AS (SELECT source, load_day, count(*) AS n FROM (
+             SELECT source, min(load_day) AS load_day FROM facts GROUP BY source, gameDate, gameId, playerId) GROUP BY ALL)
+SELECT l.source, l.load_day, coalesce(s.n, 0) AS staged, l.n - coalesce(s.n, 0) AS rejected, coalesce(f.n, 0) AS inserted,
+       coalesce(s.keys, 0) - coalesce(f.n, 0) AS updated,
+       CAST(sum(coalesce(f.n, 0)) OVER (PARTITION BY l.source ORDER BY l.load_day) AS BIGINT) AS production_rows,
+       CAST(l.load_day AS TIMESTAMP) + INTERVAL 5 DAY AS expires_at,
+       (SELECT count(*) FROM loads e WHERE e.source = l.source AND e.load_day <= l.load_day AND e.load_day + 5 > l.load_day) AS live_loads
+FROM loads l LEFT JOIN staged s USING (source, load_day) LEFT JOIN firsts f USING (source, load_day)
+"""

@@ -20,6 +20,7 @@ from tablewright.operators.wordgame import (
     score_guesses,
     validate_guesses,
     vocabulary,
+    with_candidates,
     with_turns,
     words_of_length,
 )
@@ -97,6 +98,16 @@ def score_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_guesses(_turns(spark, data_dir))
 
 
+def remaining_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each counted guess narrowed down the words that could still be the secret."""
+    turns, five = _turns(spark, data_dir), words_of_length(_words(spark, data_dir), 5)
+    secrets = turns.where("_counted").select("session_id", F.col("_turn").cast("int").alias("turn"), F.col("_sec").alias("word"))
+    listed = secrets.join(five.withColumn("secret_listed", F.lit(True)), "word", "left")
+    return with_candidates(score_guesses(turns), five).join(
+        listed.select("session_id", "turn", F.coalesce("secret_listed", F.lit(False)).alias("secret_listed")), ["session_id", "turn"]
+    )
+
+
 def latest_letter_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per session, the last mark each letter received."""
     return latest_marks(score_guesses(_turns(spark, data_dir)))
@@ -173,6 +184,22 @@ outcomes AS (SELECT session_id, max(sec) AS secret, CAST(count(*) FILTER (WHERE
 VALIDATE_SQL = "WITH " + _VALIDATED_CTE + "SELECT session_id, seq, attempt_no, guess, normalized, status FROM validated"
 # Letter marks of counted guesses.
 SCORE_SQL = "WITH " + _VALIDATED_CTE + "SELECT * FROM scores"
+# Words that fit the marks of every turn so far, by trying each word as the secret.
+REMAINING_SQL = "WITH " + _WORDS_CTE + "," + _VALIDATED_CTE + """,
+five AS (SELECT DISTINCT upper(word) AS word FROM words WHERE length(word) = 5),
+wanted AS (SELECT session_id, turn, string_agg(letter, '' ORDER BY pos) AS guess, string_agg(mark, ',' ORDER BY pos) AS marks
+           FROM scores GROUP BY session_id, turn),
+pairs AS (SELECT DISTINCT guess, marks FROM wanted),
+fits AS (SELECT guess, marks, word FROM pairs, five WHERE marks = array_to_string([
+  CASE WHEN guess[i] = word[i] THEN 'exact' WHEN contains(word, guess[i]) THEN 'present' ELSE 'absent' END FOR i IN range(1, 6)], ',')),
+alive AS (SELECT w.session_id, w.turn, f.word FROM wanted w JOIN wanted e ON e.session_id = w.session_id AND e.turn <= w.turn
+          JOIN fits f ON f.guess = e.guess AND f.marks = e.marks GROUP BY ALL HAVING count(*) = w.turn),
+left_over AS (SELECT w.session_id, w.turn, w.guess, count(a.word) AS n FROM wanted w LEFT JOIN alive a USING (session_id, turn) GROUP BY ALL)
+SELECT l.session_id, l.turn, l.guess,
+       coalesce(lag(n) OVER (PARTITION BY l.session_id ORDER BY l.turn), (SELECT count(*) FROM five)) AS candidates_before,
+       n AS candidates_after, t.sec IN (SELECT word FROM five) AS secret_listed
+FROM left_over l JOIN turns t ON t.session_id = l.session_id AND t.turn = l.turn AND t.counted
+"""
 # Last mark per session and letter.
 LETTER_STATE_SQL = "WITH " + _VALIDATED_CTE + """
 SELECT session_id, letter, arg_max(mark, turn * 100 + pos) AS mark FROM scores GROUP BY session_id, letter

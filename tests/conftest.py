@@ -19,6 +19,8 @@ PROJECT_TABLES = [
     "guess_attempts",
     "run_log_lines",
     "source_checks",
+    "source_exports",
+    "game_log_payloads",
 ]
 
 

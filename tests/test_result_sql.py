@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows, rows_of_duck, rows_of_spark
-from tablewright.plans import game_logs, ingest, leaderboards, rosters, runs, subscribers, words
+from tablewright.plans import game_logs, ingest, leaderboards, requests, rosters, runs, subscribers, words
 from tablewright.streaming import attempt_outcomes, game_log_upsert, run_log_audit
 
 CASES = [
@@ -25,6 +25,8 @@ CASES = [
     ("roster_players", rosters.roster_players, rosters.ROSTER_PLAYERS_SQL),
     ("roster_parse_errors", rosters.roster_parse_errors, rosters.ROSTER_ERRORS_SQL),
     ("player_dimension", rosters.player_dimension, rosters.PLAYER_DIMENSION_SQL),
+    ("player_history", rosters.player_history, rosters.PLAYER_HISTORY_SQL),
+    ("game_log_refetch_list", requests.game_log_refetch_list, requests.REFETCH_LIST_SQL),
     ("tallest_players", rosters.tallest_players, rosters.TALLEST_SQL),
     ("oldest_goalie_by_country", rosters.oldest_goalie_by_country, rosters.OLDEST_GOALIES_SQL),
     ("position_codes", rosters.position_codes, rosters.POSITION_CODES_SQL),
@@ -51,6 +53,7 @@ CASES = [
     ("skater_rolling_points", leaderboards.skater_rolling_points, leaderboards.SKATER_ROLLING_POINTS_SQL),
     ("merge_upsert_batch", ingest.merge_upsert_batch, ingest.MERGE_BATCH_SQL),
     ("staging_retention", ingest.staging_retention, ingest.RETENTION_SQL),
+    ("ingest_load_report", ingest.ingest_load_report, ingest.LOAD_REPORT_SQL),
     ("declared_tables_load", ingest.declared_tables_load, ingest.DECLARED_TABLES_SQL),
     ("vocabulary_build", words.vocabulary_build, words.VOCABULARY_SQL),
     ("five_letter_words", words.five_letter_words, words.FIVE_LETTER_SQL),
@@ -58,6 +61,7 @@ CASES = [
     ("word_frequency", words.word_frequency, words.WORD_FREQUENCY_SQL),
     ("validate_attempts", words.validate_attempts, words.VALIDATE_SQL),
     ("score_attempts", words.score_attempts, words.SCORE_SQL),
+    ("remaining_candidates", words.remaining_candidates, words.REMAINING_SQL),
     ("latest_letter_state", words.latest_letter_state, words.LETTER_STATE_SQL),
     ("session_outcomes", words.session_outcomes, words.OUTCOMES_SQL),
     ("guess_distribution", words.guess_distribution, words.DISTRIBUTION_SQL),
