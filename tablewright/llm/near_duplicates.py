@@ -10,8 +10,12 @@ are grouped in bands, and documents that agree in a whole band are candidates.
 
 Every link is then confirmed on the full shingle sets. Exact copies are one candidate, a
 band's documents are tied to one of them instead of to each other, and the groups this makes
-are compared shingle by shingle, large ones in blocks. Only links that join two components
-leave a task.
+are compared shingle by shingle. Only links that join two components leave a task.
+
+A group too large for one task is dealt into blocks, and a few of its documents go to every
+block. Through them nearly all copies of one document become one component at once. What is
+left outside the group's largest component is then compared with the whole group, so work
+grows with a group's size and not with its square.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ SHINGLE_WORDS = 5
 # With 46 bands of 6 coordinates, two documents at a similarity of 0.8 miss each other once in a million times.
 BANDS, BAND_WIDTH = 46, 6
 BLOCK_SHINGLES = 1_000_000
+# One in so many blocks' worth of a large group's documents goes to every block.
+PILOT_SHARE = 8
 FILTER_SIZE = 1 << 18
 
 
@@ -93,8 +99,11 @@ def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def joining_links(shingles: np.ndarray, counts: np.ndarray, ids: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links among the sets that are enough to connect all that are linked."""
+def joining_links(shingles: np.ndarray, counts: np.ndarray, ids: np.ndarray, percent: int, joined: int = 0) -> list[tuple[int, int]]:
+    """Links among the sets that are enough to connect all that are linked.
+
+    The first ``joined`` sets are known to be connected and are not compared with each other.
+    """
     order = np.argsort(shingles, kind="stable")
     ordered, owner = shingles[order], np.repeat(np.arange(len(counts)), counts)
     edge = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]]))
@@ -102,7 +111,7 @@ def joining_links(shingles: np.ndarray, counts: np.ndarray, ids: np.ndarray, per
     group = np.empty(len(shingles), np.int64)
     group[order] = np.repeat(np.arange(len(many)), many)
     holders = owner[order]
-    parent = list(range(len(counts)))
+    parent = [0] * joined + list(range(joined, len(counts)))
 
     def root(x: int) -> int:
         while parent[x] != x:
@@ -114,7 +123,7 @@ def joining_links(shingles: np.ndarray, counts: np.ndarray, ids: np.ndarray, per
         own = group[end : end + n]
         end += n
         own = own[many[own] > 1]
-        if 100 * len(own) < percent * n:
+        if i < joined or 100 * len(own) < percent * n:
             continue
         sizes = many[own]
         at = np.repeat(edge[own] - (np.cumsum(sizes) - sizes), sizes) + np.arange(int(sizes.sum()))
@@ -153,23 +162,47 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     blocks = F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int")
     totals = members.groupBy("component").agg(blocks.alias("blocks"))
     bundles = max(1, -(-(members.agg(F.sum("n_shingles")).first()[0] or 0) // BLOCK_SHINGLES))
-    own = F.pmod(F.xxhash64("vertex"), F.col("blocks")).cast("int")
-    others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(k, own).alias("i"), F.greatest(k, own).alias("j")))
-    together = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(bundles))).otherwise(-1 - F.col("component"))
-    dealt = landed(members.join(totals, "component").select("vertex", together.alias("bundle"), F.explode(others).alias("block")), "compared-blocks")
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
+        table = table.sort_by([("joined", "descending"), ("doc_id", "ascending")]).combine_chunks()
         shingles, counts = shingle_sets(table.column("text").combine_chunks())
-        links = joining_links(shingles, counts, table.column("doc_id").to_numpy(), percent)
+        links = joining_links(shingles, counts, table.column("doc_id").to_numpy(), percent, int(np.sum(table.column("joined").to_numpy())))
         return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
 
-    # at most ``FILTER_SIZE`` small numbers, whatever the corpus: most texts without a candidate stay out of the shuffle
-    place = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_SIZE)).cast("int")
-    wanted = F.broadcast(dealt.select(place("vertex").alias("place")).distinct())
-    likely = texts.join(wanted, place("doc_id") == F.col("place"), "left_semi")
-    compared = likely.join(dealt, F.col("doc_id") == F.col("vertex")).select("doc_id", "text", "bundle", "block.i", "block.j")
-    links = compared.groupBy("bundle", "i", "j").applyInArrow(compare, "a long, b long")
+    def links_among(dealt: DataFrame) -> DataFrame:
+        """Links within each ``bundle, i, j``; ``joined`` is 1 for documents known to be connected."""
+        dealt = landed(dealt, "compared-blocks")
+        # at most ``FILTER_SIZE`` small numbers, whatever the corpus: most texts without a candidate stay out of the shuffle
+        place = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_SIZE)).cast("int")
+        wanted = F.broadcast(dealt.select(place("vertex").alias("place")).distinct())
+        likely = texts.join(wanted, place("doc_id") == F.col("place"), "left_semi")
+        compared = likely.join(dealt, F.col("doc_id") == F.col("vertex")).select("doc_id", "text", "bundle", "i", "j", "joined")
+        return landed(compared.groupBy("bundle", "i", "j").applyInArrow(compare, "a long, b long"), "confirmed-links")
+
+    hashed, of_group = F.xxhash64("vertex"), -1 - F.col("component")
+    together = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(bundles))).otherwise(of_group)
+    pilot = F.pmod(F.xxhash64("vertex", F.lit("pilot")), F.col("blocks") * PILOT_SHARE) == 0
+    blocks_of = F.when(pilot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(F.pmod(hashed, F.col("blocks")).cast("int")))
+    dealt = members.join(totals, "component").select("vertex", together.alias("bundle"), F.explode(blocks_of).alias("i"))
+    links = links_among(dealt.select("*", F.col("i").alias("j"), F.lit(0).alias("joined")))
+
+    # large groups: all outside the largest component against each other and against that component
+    parts = connected_components(links).select("vertex", F.col("component").alias("part"))
+    large = members.join(totals.where("blocks > 1"), "component").join(parts, "vertex", "left").withColumn("part", F.coalesce("part", "vertex"))
+    sized = large.groupBy("component", "part").agg(F.sum("n_shingles").alias("size"))
+    in_blocks = lambda size: F.ceil(size / BLOCK_SHINGLES).cast("int")
+    cores = sized.groupBy("component").agg(
+        F.max_by("part", F.struct("size", "part")).alias("core"),
+        in_blocks(F.max("size")).alias("inner"),
+        in_blocks(F.sum("size") - F.max("size")).alias("outer"),
+    )
+    inside = F.col("part") == F.col("core")
+    own = F.when(inside, F.col("outer") + F.pmod(hashed, F.col("inner"))).otherwise(F.pmod(hashed, F.col("outer"))).cast("int")
+    partners = F.sequence(F.lit(0), F.when(inside, F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1)
+    pairs = F.transform(partners, lambda k: F.struct(F.least(k, own).alias("i"), F.greatest(k, own).alias("j")))
+    apart = large.join(cores.where("outer > 0"), "component")
+    dealt = apart.select("vertex", of_group.alias("bundle"), F.explode(pairs).alias("pair"), inside.cast("int").alias("joined"))
+    links = links.union(links_among(dealt.select("vertex", "bundle", "pair.i", "pair.j", "joined")))
     found = connected_components(links).select(F.col("vertex").alias("first_id"), "component")
 
     component = firsts.join(found, "first_id", "left").select(*same, F.coalesce("component", "first_id").alias("component"))

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tablewright.llm import near_duplicates
 from tablewright.llm.boilerplate_lines import remove_shared_lines
 from tablewright.llm.mixing import mix_sources, take_mix
 from tablewright.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
@@ -59,6 +60,23 @@ def test_near_duplicates_equal_all_pairs(spark, percent):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_groups_larger_than_a_block_lose_no_link(spark, monkeypatch):
+    """Copies that drift from one text: many lie far from most others and hang on by single links."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 700)
+    rng, texts = random.Random(5), []
+    for _ in range(3):
+        copy = _prose(rng, 120).split()
+        for _ in range(30):
+            copy = list(copy)
+            if rng.random() < 0.7:
+                copy[rng.randrange(len(copy))] = "edited"
+            texts.append(" ".join(copy))
+            texts.append(" ".join([*copy[:-2], "other", "end"]))
+    rng.shuffle(texts)
+    rows = near_duplicate_groups(_documents(spark, texts), 85).collect()
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(_linked(texts, 85)))
+
+
 def test_near_duplicates_of_odd_rows(odd_documents, no_documents):
     rows = without_near_duplicates(odd_documents)
     assert rows.columns == odd_documents.columns
