@@ -122,6 +122,17 @@ def test_only_lines_of_many_sites_go(spark):
         assert found[6 + i] == copies[0]  # a copied document is not boilerplate
 
 
+def test_long_notices_go_from_short_pages_and_copied_articles_stay(spark):
+    rng = random.Random(8)
+    notice, article = _prose(rng, 30), [_prose(rng, 40) for _ in range(3)]
+    pages = [f"{notice}\n{_prose(rng, 8)}" for _ in range(8)]
+    copies = ["\n".join([*article[:2], article[2].replace(" ", f" edit{i} ", 1)]) for i in range(8)]
+    quote = [f"{_prose(rng, 60)}\n{article[0]}"]
+    found = {r.doc_id: r.text for r in remove_shared_lines(_documents(spark, pages + copies + quote, tuple("abcdefgh"))).collect()}
+    assert [found[i] for i in range(8)] == [p.split("\n")[1] for p in pages]
+    assert [found[i] for i in range(8, 17)] == copies + quote
+
+
 def test_lines_of_odd_rows_stay(odd_documents, no_documents):
     cleaned = remove_shared_lines(odd_documents)
     assert sorted(map(str, cleaned.collect())) == sorted(map(str, odd_documents.collect()))
