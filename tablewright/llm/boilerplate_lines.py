@@ -20,7 +20,6 @@ from tablewright.llm.storage import landed
 from tablewright.sources.tables import read_table
 
 MIN_SITES = 5
-MIN_WORDS = 4
 SHINGLE_WORDS = 5
 SKETCH_SHINGLES = 128
 COPY_SHARE = 0.5
@@ -35,10 +34,10 @@ def _site() -> Column:
 
 
 def _lines(documents: DataFrame, *columns: Column) -> DataFrame:
-    """One row per line long enough to judge, with the hash of its trimmed text."""
+    """One row per line that is not blank, with the hash of its trimmed text."""
     lines = documents.select(*columns, F.posexplode(F.split("text", "\n")).alias("at", "line"))
     trimmed = F.trim("line")
-    return lines.where(F.regexp_count(trimmed, F.lit(r"\S+")) >= MIN_WORDS).withColumn("line_hash", F.xxhash64(trimmed))
+    return lines.where(trimmed.rlike(r"\S")).withColumn("line_hash", F.xxhash64(trimmed))
 
 
 def shared_lines(documents: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
@@ -98,9 +97,8 @@ def _in_different_texts(documents: DataFrame, places: DataFrame, min_sites: int)
 def remove_shared_lines(documents: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """``documents`` with the lines removed that at least ``min_sites`` sources share in different texts.
 
-    Keeps all rows and columns; only ``text`` changes. Null and empty texts stay as they are,
-    and lines of fewer than four words are never judged. Rows are told apart by id and text,
-    so null and repeated ids do no harm.
+    Keeps all rows and columns; only ``text`` changes. Null and empty texts and blank lines stay
+    as they are. Rows are told apart by id and text, so null and repeated ids do no harm.
     """
     spread = landed(shared_lines(documents, min_sites), "shared-lines")
     key = [F.xxhash64("doc_id", "text").alias("key_a"), F.xxhash64("text", "doc_id").alias("key_b")]

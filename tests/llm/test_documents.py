@@ -133,6 +133,14 @@ def test_long_notices_go_from_short_pages_and_copied_articles_stay(spark):
     assert [found[i] for i in range(8, 17)] == copies + quote
 
 
+def test_short_lines_and_lines_without_blanks_go_too(spark):
+    rng = random.Random(9)
+    own = [_prose(rng, 20) for _ in range(6)]
+    texts = [f"Home\n{t}\n\n版权所有，未经许可不得转载。\n***\nAll rights reserved." for t in own]
+    found = {r.doc_id: r.text for r in remove_shared_lines(_documents(spark, texts, tuple("abcdef"))).collect()}
+    assert found == {i: f"{t}\n" for i, t in enumerate(own)}
+
+
 def test_lines_of_odd_rows_stay(odd_documents, no_documents):
     cleaned = remove_shared_lines(odd_documents)
     assert sorted(map(str, cleaned.collect())) == sorted(map(str, odd_documents.collect()))
