@@ -31,12 +31,14 @@ MOST_REPEATED_PERCENT = 30
 CORE_SHARE = 0.75
 MIN_GROUP = 100
 STEPS = 10
-# Squared distance beyond which a document is an outlier. Statistics of texts have longer tails
-# than a normal distribution, so this lies far above its 99.9% point for five values (20.5).
-LIMIT = 140.0
+# Squared distance beyond which a document is an outlier: the 99.9% point of chi-square for five
+# values, times the factor by which the three quarters closest to the centre understate the spread.
+LIMIT = 20.5 * 1.41
 # Smallest standard deviation of each statistic: where nearly all documents agree exactly, a
-# difference below this is still no reason to reject.
-SMALLEST_SPREAD = (0.05, 0.05, 0.03, 0.05, 0.05)
+# difference below this is still no reason to reject. Most documents repeat nothing, so the core
+# says little about repeats; theirs is set so that repeated words within the fixed rule never
+# reject a document alone.
+SMALLEST_SPREAD = (0.05, 0.05, 0.03, 0.15, 0.15)
 
 _SYMBOL = np.zeros(256, np.int64)
 _SYMBOL[list(b"#*$%&|<>")] = 1

@@ -185,6 +185,16 @@ def test_outliers_go_and_usual_documents_stay(spark, odd_documents, no_documents
     assert judge_documents(no_documents).count() == 0
 
 
+def test_cut_up_texts_go_and_a_repeated_line_does_no_harm(spark):
+    rng = random.Random(7)
+    usual = [_prose(rng, rng.randint(60, 200)) for _ in range(300)]
+    repeated = [f"{line}\n{_prose(rng, 80)}\n{line}" for line in (_prose(rng, 6) for _ in range(10))]
+    # texts with stray bars, made up for the test
+    cut_up = [" ".join(w + " |" * (i % 2) for i, w in enumerate(_prose(rng, 100).split())) for _ in range(20)]
+    rows = {r.doc_id: r.kept for r in judge_documents(_documents(spark, usual + repeated + cut_up)).collect()}
+    assert all(rows[i] for i in range(310)) and not any(rows[i] for i in range(310, 330))
+
+
 def test_personal_data_patterns():
     # made-up addresses and numbers
     text = "mail a.b@c-d.example, ip 10.0.0.255 not 10.0.0.256, card 4111 1111 1111 1111, call +1 (555) 010-9999 é"
