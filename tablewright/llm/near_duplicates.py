@@ -216,9 +216,23 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
-    """``documents`` with one document left of each group; rows without an id stay."""
-    surplus = near_duplicate_groups(documents, percent).where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return documents.join(surplus, "doc_id", "left_anti").select(*documents.columns)
+    """``documents`` with one row left of each group, the one of the smallest id.
+
+    Each row is judged by its own text, also if its id is null or stands for several texts.
+    Of rows equal in id and text one is left. Texts without words, or null, all stay.
+    """
+    key = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1).alias("row_key")
+    groups = near_duplicate_groups(documents.select(key.alias("doc_id"), "text"), percent).where("n_shingles > 0")
+    groups = landed(groups.groupBy(F.col("doc_id").alias("row_key")).agg(F.min("component_id").alias("component"), F.count("*").alias("times")), "row-groups")
+    named = documents.select("doc_id", key).join(groups, "row_key")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    firsts = landed(named.groupBy("component").agg(F.min(order).alias("first")).select(F.col("first.row_key").alias("row_key")), "first-rows")
+    surplus = groups.join(firsts, "row_key", "left_anti").select("row_key")
+    repeated = groups.where("times > 1").join(firsts, "row_key", "left_semi").select("row_key")
+    rows = documents.select(F.struct("*").alias("row"), key)
+    single = rows.join(surplus.union(repeated), "row_key", "left_anti")
+    one_each = rows.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
+    return single.select("row.*").union(one_each.select("row.*"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,10 +80,18 @@ def test_groups_larger_than_a_block_lose_no_link(spark, monkeypatch):
 def test_near_duplicates_of_odd_rows(odd_documents, no_documents):
     rows = without_near_duplicates(odd_documents)
     assert rows.columns == odd_documents.columns
-    assert Counter(r.doc_id for r in rows.collect()) == Counter([0, 0, 1, 2, 3, None, 5, 6])  # 7 repeats the text of 0
+    assert Counter(r.doc_id for r in rows.collect()) == Counter([0, 1, 2, 3, None, 5, 6])  # 7 and a second row 0 repeat the text of 0
     assert without_near_duplicates(no_documents).count() == 0
 
 
+def test_one_row_is_left_of_each_group_whatever_the_ids(spark):
+    rng = random.Random(10)
+    a, b, c, d = (_prose(rng, 40) for _ in range(4))
+    rows = [(1, a), (2, a), (2, b), (None, c), (None, c), (None, a), (3, d), (3, d), (4, None), (4, None)]
+    left = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, left)) == Counter([(1, a), (2, b), (None, c), (3, d), (4, None), (4, None)])
+
+
 def test_mix_reaches_targets_and_repeats_itself(spark):
     rng = random.Random(2)
     texts = [_prose(rng, rng.randint(1, 40)) for _ in range(1500)]
