@@ -5,7 +5,12 @@ entity when it is gone: a name beside a phone number. How strongly a word reveal
 read off the whole corpus, as the share of the word's occurrences that stand near it (in bits,
 the word's pointwise mutual information with the entity comes that close to the entity's own
 information). Words above the threshold are marked throughout the documents that mention the
-entity. Two occurrences elsewhere are assumed for every word, so one sighting proves nothing.
+entity. Two occurrences elsewhere are assumed for every word, so a word's own count proves nothing
+when it is seen once.
+
+Words seen only once, as most private names are, are judged together: by their first character
+and distance from the entity, it is counted how many stand there and how many would by chance,
+going by the rest of the corpus. Where at most half are there by chance, they are marked.
 
 Sanitising a text removes the entities and generalises the words to what they are.
 """
@@ -27,7 +32,7 @@ from tablewright.sources.tables import read_table
 
 KINDS = ["email", "ip", "card", "phone", "term"]
 NEAR_WORDS = 10
-SHORTEST_TERM = 3
+SHORTEST_TERM = 2
 REVEALING_SHARE = 0.5
 UNSEEN = 2
 
@@ -39,6 +44,10 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NO_DIGIT = re.compile(r"[^0-9]+")
 
+# Kind of a word by its first byte: small letter, capital, digit, or beyond ASCII.
+_FORM = np.zeros(256, np.int32)
+_FORM[65:91], _FORM[48:58], _FORM[128:] = 1, 2, 3
+
 SPAN = "struct<start: int, kind: int, stop: int>"
 
 
@@ -81,39 +90,41 @@ def _entity(text: str, kind: int) -> int:
     return int.from_bytes(blake2b(f"{KINDS[kind]}:{value}".encode(), digest_size=8).digest(), "little", signed=True)
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, start and end (in code points) of the words of one text that are long enough."""
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end (in code points) and form of the words of one text that are long enough."""
     data, offsets = text_bytes(texts)
     starts, ends = runs(data, offsets, LETTERS)
     long = ends - starts >= SHORTEST_TERM
     starts, ends = starts[long], ends[long]
     points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-    return hash_spans(data, starts, ends, fold_case=True).view(np.int64), points[starts], points[ends]
+    return hash_spans(data, starts, ends, fold_case=True).view(np.int64), points[starts], points[ends], _FORM[data[starts]]
 
 
 def _surroundings(text: str, found: list[tuple[int, int, int]]) -> tuple[list[dict], list[dict]]:
     """Words near each entity, and all places of those words in the text outside the entities."""
-    terms, starts, stops = _terms(pa.array([text]))
+    terms, starts, stops, forms = _terms(pa.array([text]))
     covered = np.zeros(len(terms), bool)
     for a, _, b in found:
         covered[np.searchsorted(stops, a, side="right") : np.searchsorted(starts, b)] = True
-    terms, starts, stops = terms[~covered], starts[~covered], stops[~covered]
-    near: dict[tuple[int, int], set[int]] = {}
+    terms, starts, stops, forms = terms[~covered], starts[~covered], stops[~covered], forms[~covered]
+    near: dict[tuple[int, int], dict[int, int]] = {}
     for a, kind, b in found:
         first, last = np.searchsorted(starts, a), np.searchsorted(starts, b)
         for i in range(max(0, first - NEAR_WORDS), min(len(terms), last + NEAR_WORDS)):
-            near.setdefault((int(terms[i]), _entity(text[a:b], kind)), set()).add(i)
+            away = int(first - i if i < first else i - last + 1)
+            places = near.setdefault((int(terms[i]), _entity(text[a:b], kind)), {})
+            places[i] = min(away, places.get(i, away))
     at = np.flatnonzero(np.isin(terms, list({t for t, _ in near})))
     places = [{"term": t, "start": a, "stop": b} for t, a, b in zip(terms[at].tolist(), starts[at].tolist(), stops[at].tolist())]
-    return [{"term": t, "entity": e, "n": len(n)} for (t, e), n in near.items()], places
+    return [{"term": t, "entity": e, "n": len(n), "away": min(n.values()), "form": int(forms[min(n)])} for (t, e), n in near.items()], places
 
 
-_FOUND = f"doc_id long, key long, base array<{SPAN}>, near array<struct<term: long, entity: long, n: int>>, places array<struct<term: long, start: int, stop: int>>"
+_FOUND = f"doc_id long, key long, base array<{SPAN}>, near array<struct<term: long, entity: long, n: int, away: int, form: int>>, places array<struct<term: long, start: int, stop: int>>"
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("stop", pa.int32())])
-    near = pa.struct([("term", pa.int64()), ("entity", pa.int64()), ("n", pa.int32())])
+    near = pa.struct([("term", pa.int64()), ("entity", pa.int64()), ("n", pa.int32()), ("away", pa.int32()), ("form", pa.int32())])
     place = pa.struct([("term", pa.int64()), ("start", pa.int32()), ("stop", pa.int32())])
     for batch in batches:
         for part in text_slices(batch, "text"):
@@ -131,8 +142,24 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data, offsets = text_bytes(part.column("text"))
             starts, ends = runs(data, offsets, LETTERS)
             long = ends - starts >= SHORTEST_TERM
-            terms, n = np.unique(hash_spans(data, starts[long], ends[long], fold_case=True), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"term": terms.view(np.int64), "n": n})
+            terms, at, n = np.unique(hash_spans(data, starts[long], ends[long], fold_case=True), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_pydict({"term": terms.view(np.int64), "n": n, "form": _FORM[data[starts[long][at]]]})
+
+
+def _revealing_once(near: DataFrame, totals: DataFrame) -> DataFrame:
+    """``term, entity`` of the words seen once in the corpus that stand near an entity more often than by chance."""
+    once = near.join(totals.where("total = 1").select("term"), "term", "left_semi")
+    places = near.groupBy("away").agg(F.count("*").alias("places"))
+    seen = once.groupBy("away", "form").agg(F.count("*").alias("seen"))
+    beside = near.groupBy("key", "term").agg(F.max("n").alias("n"), F.min("form").alias("form")).join(totals.select("term", "total"), "term")
+    beside = beside.groupBy("form").agg(F.sum("n").alias("near_words"), F.sum((F.col("total") == 1).cast("int")).alias("near_once"))
+    forms = totals.groupBy("form").agg(F.sum("total").alias("words"), F.sum((F.col("total") == 1).cast("int")).alias("once"))
+    elsewhere = forms.agg(F.sum("words").alias("words")).crossJoin(beside.agg(F.sum("near_words").alias("near_words")))
+    rates = forms.select("form", "once").join(beside.select("form", "near_once"), "form").crossJoin(elsewhere)
+    chance = (F.col("once") - F.col("near_once") + 1) / (F.greatest(F.col("words") - F.col("near_words"), F.lit(0)) + 1)
+    pooled = seen.join(places, "away").join(rates.select("form", chance.alias("chance")), "form")
+    pooled = pooled.where(F.col("places") * F.col("chance") <= (1 - REVEALING_SHARE) * F.col("seen")).select("away", "form")
+    return once.join(F.broadcast(pooled), ["away", "form"], "left_semi").select("term", "entity")
 
 
 def _key() -> Column:
@@ -150,9 +177,10 @@ def personal_data_spans(documents: DataFrame) -> DataFrame:
     near = found.select("key", F.explode("near").alias("x")).select("key", "x.*")
     beside = near.groupBy("term", "entity").agg(F.sum("n").alias("beside"))
     known = landed(beside.where(F.col("beside") >= REVEALING_SHARE * (F.col("beside") + UNSEEN)), "terms-near-entities")
-    total = texts.select("text").mapInArrow(_count_terms, "term long, n long").join(known.select("term").distinct(), "term", "left_semi")
-    total = total.groupBy("term").agg(F.sum("n").alias("total"))
-    revealing = known.join(total, "term").where(F.col("beside") >= REVEALING_SHARE * (F.col("total") + UNSEEN)).select("term", "entity")
+    counts = texts.select("text").mapInArrow(_count_terms, "term long, n long, form int")
+    totals = landed(counts.groupBy("term").agg(F.sum("n").alias("total"), F.max("form").alias("form")), "term-totals")
+    revealing = known.join(totals, "term").where(F.col("beside") >= REVEALING_SHARE * (F.col("total") + UNSEEN)).select("term", "entity")
+    revealing = revealing.union(landed(_revealing_once(near, totals), "terms-seen-once"))
     marked = near.join(revealing, ["term", "entity"], "left_semi").select("key", "term").distinct()
     places = found.select("key", F.explode("places").alias("x")).select("key", "x.*").distinct().join(marked, ["key", "term"], "left_semi")
     span = F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "stop")

@@ -210,6 +210,18 @@ def test_personal_data_patterns():
     assert kinds == [(0, "a.b@c-d.example"), (1, "10.0.0.255"), (2, "4111 1111 1111 1111"), (3, "+1 (555) 010-9999")]
 
 
+def test_names_seen_once_are_generalised(spark):
+    rng = random.Random(11)
+    common = [_prose(rng, 1) for _ in range(40)]
+    plain = lambda n: " ".join(rng.choices(common, k=n))
+    # made-up people, each named once beside an address of their own
+    names = ["Li", "Ng", "Zyxwv", "Quorvin", "Temsk", "Wolpur"]
+    texts = [f"{plain(20)} {n} {i}x@mail.example {plain(20)}" for i, n in enumerate(names)]
+    texts += [f"{plain(30)} Seldom{'abcdefghij'[i]} {plain(30)}" for i in range(10)]
+    clean = {r.doc_id: r.text for r in sanitise(_documents(spark, texts)).collect()}
+    assert clean == {i: t.replace(f"{names[i]} {i}x@mail.example", "[word] [email]") if i < 6 else t for i, t in enumerate(texts)}
+
+
 def test_words_that_reveal_an_entity_are_generalised(spark, odd_documents, no_documents):
     rng = random.Random(6)
     # a made-up person whose name stands by the same address three times
