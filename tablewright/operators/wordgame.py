@@ -1,25 +1,26 @@
 """Word-game operators: corpus tokens, vocabulary, and the rules applied to guess logs.
 
-The game's rules are applied to a table of submitted guesses covering many sessions:
-each guess is validated, counted turns are scored letter by letter, and sessions are
-summarised. Places and turns are numbered in two levels, within blocks of a session and then
-across its blocks, so no session ever has to fit in one task. The end of each game is a
-per-session aggregate.
+The game's rules are applied to a table of submitted guesses covering many sessions. A guess
+is accepted where its word first occurs in a session, so accepted guesses are one aggregation,
+and only the first six of a session can count. Places are numbered in two levels, within
+blocks of a session and then across its blocks, so no session ever has to fit in one task.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.clean import drop_exact_duplicates
+from tablewright.session import reliable_checkpoint
 
 # Runs of Unicode whitespace, plus the file, group, record and unit separators U+001C-U+001F.
 TOKEN_SEPARATORS = r"(?U)[\s\x{1c}-\x{1f}]+"
 # A kept token is made of ASCII letters only; the test is made before lower-casing.
 PLAIN_WORD = r"^[A-Za-z]+$"
+PLAIN_GUESS = r"\A[A-Z]+\z"
 MAX_TURNS = 6
 WORD_LENGTH = 5
 
@@ -94,127 +95,118 @@ def validate_guesses(attempts: DataFrame, block: int = BLOCK_PLACES) -> DataFram
     numbered = numbered_in_blocks(drop_exact_duplicates(attempts), "attempt_no", order, "seq", block)
     numbered = numbered.withColumn("normalized", F.upper(F.col("guess")))
     length_ok = F.col("normalized").isNotNull() & (F.length("normalized") == WORD_LENGTH)
-    letters = F.col("normalized").rlike(r"\A[A-Z]+\z")
-    firsts = (
-        numbered.where(length_ok & letters)
-        .groupBy("session_id", "normalized")
-        .agg(F.min("seq").alias("_first_valid"))
-    )
-    status = (
-        F.when(~length_ok, F.lit("length"))
-        .when(letters & (F.col("seq") > F.col("_first_valid")), F.lit("repeat"))
-        .when(~letters, F.lit("non_letter"))
-        .otherwise(F.lit("accepted"))
-    )
-    flagged = numbered.join(firsts, ["session_id", "normalized"], "left")
-    return flagged.withColumn("status", status).select(*attempts.columns, "seq", "normalized", "status")
-
-
-def _game_ends(turns: DataFrame) -> DataFrame:
-    """Per session: the winning turn, and the turn and ``seq`` at which the game ended."""
-    won = F.col("normalized") == F.col("_sec")
-    per_session = turns.groupBy("session_id").agg(
-        F.min(F.when(won, F.col("_turn"))).alias("_win"),
-        F.min(F.when(won, F.col("seq"))).alias("_win_seq"),
-        F.count(F.lit(1)).alias("_n_acc"),
-        F.min(F.when(F.col("_turn") == MAX_TURNS, F.col("seq"))).alias("_last_seq"),
-    )
-    ended_by_win = F.col("_win") <= MAX_TURNS
-    ended_by_turns = F.col("_n_acc") >= MAX_TURNS
-    return per_session.select(
-        "session_id",
-        F.when(ended_by_win, F.col("_win")).alias("_win_turn"),
-        F.when(ended_by_win, F.col("_win")).when(ended_by_turns, F.lit(MAX_TURNS)).alias("_end_turn"),
-        F.when(ended_by_win, F.col("_win_seq")).when(ended_by_turns, F.col("_last_seq")).alias("_end_seq"),
-    )
+    letters = F.col("normalized").rlike(PLAIN_GUESS)
+    earlier = F.row_number().over(Window.partitionBy("session_id", "normalized").orderBy("seq"))
+    status = F.when(~length_ok, "length").when(~letters, "non_letter").when(earlier > 1, "repeat").otherwise("accepted")
+    return numbered.withColumn("status", status).select(*attempts.columns, "seq", "normalized", "status")
 
 
-def with_turns(validated: DataFrame, block: int = BLOCK_PLACES) -> DataFrame:
-    """Annotate validated guesses with their turn and where the session's game ended.
+def _submitted() -> Column:
+    """The place of a guess in the order of submission within its session; a NULL guess comes first."""
+    return F.struct("attempt_no", "attempted_at", "guess")
 
-    ``_turn`` numbers accepted guesses 1, 2, ...; the game ends at the first guess equal to
-    the upper-cased secret or at the sixth accepted guess. ``_counted`` marks the accepted
-    guesses up to that end, ``_end_seq`` is the ``seq`` of the ending guess (NULL while the
-    game is still open) and ``_win_turn`` the winning turn. The end of each game is a
-    per-session aggregate joined back.
-    """
-    accepted = F.col("status") == "accepted"
-    with_sec = validated.withColumn("_sec", F.upper(F.col("secret")))
-    acc_rows = with_sec.where(accepted).select("session_id", "seq", "normalized", "_sec")
-    turns = numbered_in_blocks(acc_rows, "seq", [F.col("seq")], "_turn", block)
-    out = with_sec.join(turns.select("session_id", "seq", "_turn"), ["session_id", "seq"], "left").join(
-        _game_ends(turns), "session_id", "left"
-    )
-    return out.withColumn(
-        "_counted", accepted & (F.col("_turn") <= F.coalesce(F.col("_end_turn"), F.lit(MAX_TURNS)))
-    )
 
+def counted_guesses(attempts: DataFrame) -> DataFrame:
+    """The guesses that count: ``session_id, turn, normalized, secret, at, won``.
 
-def score_guesses(turns: DataFrame) -> DataFrame:
+    Accepted guesses are the first occurrence of each five-letter word in its session. The game
+    ends with the guess equal to the upper-cased secret or with the sixth accepted guess; later
+    ones do not count. ``at`` is the guess's place in the order of submission.
+    """
+    normalized = F.upper(F.col("guess"))
+    valid = attempts.withColumn("normalized", normalized).where((F.length("normalized") == WORD_LENGTH) & F.col("normalized").rlike(PLAIN_GUESS))
+    first = F.min(F.struct(_submitted().alias("at"), F.upper(F.col("secret")).alias("secret"))).alias("first")
+    accepted = valid.groupBy("session_id", "normalized").agg(first).select("session_id", "normalized", "first.*")
+    in_order = Window.partitionBy("session_id").orderBy("at")
+    turns = accepted.withColumn("turn", F.row_number().over(in_order)).where(F.col("turn") <= MAX_TURNS)
+    won = F.coalesce(F.col("normalized") == F.col("secret"), F.lit(False))
+    before = F.coalesce(F.max("won").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(False))
+    counted = turns.withColumn("won", won).withColumn("over", before).where("NOT over")
+    return counted.select("session_id", "turn", "normalized", "secret", "at", "won")
+
+
+def score_guesses(counted: DataFrame) -> DataFrame:
     """One row per counted guess and position 1-5 with its mark.
 
     'exact' when the letter equals the secret's letter there, else 'present' when it occurs
     anywhere in the secret (how often is ignored), else 'absent'.
     """
-    counted = turns.where(F.col("_counted")).select(
-        "session_id", F.col("_turn").cast("int").alias("turn"), "normalized", "_sec"
-    )
-    positions = counted.select(
-        "session_id", "turn", "normalized", "_sec", F.explode(F.sequence(F.lit(1), F.lit(WORD_LENGTH))).alias("pos")
-    )
-    letter = F.expr("substring(normalized, pos, 1)")
-    secret_letter = F.expr("substring(_sec, pos, 1)")
+    positions = counted.select("session_id", "turn", "normalized", "secret", F.explode(F.sequence(F.lit(1), F.lit(WORD_LENGTH))).alias("pos"))
+    letter, mark = _letter_and_mark("pos")
+    return positions.select("session_id", "turn", "pos", letter.alias("letter"), mark.alias("mark"))
+
+
+def _letter_and_mark(pos: str | int) -> tuple[Column, Column]:
+    letter = F.expr(f"substring(normalized, {pos}, 1)")
     mark = (
-        F.when(letter == secret_letter, F.lit("exact"))
-        .when(F.expr("instr(_sec, substring(normalized, pos, 1))") > 0, F.lit("present"))
+        F.when(letter == F.expr(f"substring(secret, {pos}, 1)"), F.lit("exact"))
+        .when(F.expr(f"instr(secret, substring(normalized, {pos}, 1))") > 0, F.lit("present"))
         .otherwise(F.lit("absent"))
     )
-    return positions.select(
-        "session_id", "turn", F.col("pos").cast("int").alias("pos"), letter.alias("letter"), mark.alias("mark")
-    )
+    return letter, mark
 
 
 ALL_LETTERS = (1 << 26) - 1
+BLOCK_WORDS = 1 << 16
+BLOCK_STATES = 1 << 14
 
 
-def with_candidates(scores: DataFrame, words: DataFrame) -> DataFrame:
-    """Per session and turn: the guess and how many ``words`` still fit before and after it.
+def _fits(states: pa.Table, words: pa.Table) -> pa.Table:
+    """How many words of one block fit each of a block of states."""
+    places = [words[f"at{i}"].to_numpy() for i in range(1, WORD_LENGTH + 1)]
+    holds = np.bitwise_or.reduce(places, axis=0)
+    names = [c for c in states.column_names if not c.startswith("_block")]
+    found = []
+    for must, *may in zip(*(states[c].to_pylist() for c in names)):
+        fit = np.flatnonzero((holds & must) == must)
+        for letters, allowed in zip(places, may):
+            fit = fit[(letters[fit] & allowed) != 0]
+        found.append(len(fit))
+    return states.select(names).append_column("n", pa.array(found, pa.int64()))
+
+
+def with_candidates(counted: DataFrame, words: DataFrame) -> DataFrame:
+    """Per counted guess: how many ``words`` still fit before and after it, and whether the secret is one.
 
     What the marks of all turns so far say about the secret is one set of letters it must hold
     and, for each place, the letters that may stand there; both are kept as bit masks. Every
-    distinct such state is compared with the words once, however many sessions reach it. The
-    words are held by every executor: there are at most 26^5 of them, about 60 MB.
+    distinct such state is compared with the words once, however many sessions reach it. States
+    and words are dealt into blocks of bounded size, each pair of blocks is counted in one
+    task, and the counts are added up.
     """
-    bit = F.expr("shiftleft(1, ascii(letter) - 65)")
-    known = [F.bit_or(F.when(F.col("mark") == "absent", 0).otherwise(bit)).alias("_must")]
-    for i in range(1, WORD_LENGTH + 1):
-        here = F.when(F.col("mark") == "exact", bit).otherwise(F.lit(ALL_LETTERS).bitwiseXOR(bit))
-        known.append(F.bit_and(F.when((F.col("pos") == i) | (F.col("mark") == "absent"), here).otherwise(ALL_LETTERS)).alias(f"_may{i}"))
-    letters = F.transform(F.array_sort(F.collect_list(F.struct("pos", "letter"))), lambda x: x["letter"])
-    turns = scores.groupBy("session_id", "turn").agg(F.array_join(letters, "").alias("guess"), *known)
+    marks = [_letter_and_mark(i) for i in range(1, WORD_LENGTH + 1)]
+    bits = [F.expr(f"shiftleft(1, ascii(substring(normalized, {i}, 1)) - 65)") for i in range(1, WORD_LENGTH + 1)]
+    must = F.lit(0)
+    for bit, (_, mark) in zip(bits, marks):
+        must = must.bitwiseOR(F.when(mark == "absent", 0).otherwise(bit))
+    may = []
+    for i in range(WORD_LENGTH):
+        allowed = F.when(marks[i][1] == "exact", bits[i]).otherwise(F.lit(ALL_LETTERS).bitwiseXOR(bits[i]))
+        for bit, (_, mark) in zip(bits, marks):
+            allowed = allowed.bitwiseAND(F.when(mark == "absent", F.lit(ALL_LETTERS).bitwiseXOR(bit)).otherwise(ALL_LETTERS))
+        may.append(allowed)
+    state = ["must"] + [f"may{i}" for i in range(1, WORD_LENGTH + 1)]
     by_turn = Window.partitionBy("session_id").orderBy("turn")
-    state = ["_must"] + [f"_may{i}" for i in range(1, WORD_LENGTH + 1)]
-    so_far = turns.select("session_id", "turn", "guess", F.bit_or("_must").over(by_turn).alias("_must"), *[F.bit_and(c).over(by_turn).alias(c) for c in state[1:]])
-
-    listed = words.select("word").toArrow()["word"].to_numpy()
-    places = np.array([[1 << (ord(c) - 65) for c in w] for w in listed], np.int32).reshape(-1, WORD_LENGTH).T.copy()
-    shared = scores.sparkSession.sparkContext.broadcast((np.bitwise_or.reduce(places, axis=0), places))
-
-    def count(batches):
-        holds, at = shared.value
-        for batch in batches:
-            columns = [c.to_pylist() for c in batch.columns]
-            fits = []
-            for must, *may in zip(*columns):
-                fit = np.flatnonzero((holds & must) == must)
-                for letters, allowed in zip(at, may):
-                    fit = fit[(letters[fit] & allowed) != 0]
-                fits.append(len(fit))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(fits, pa.int64())], names=[*state, "candidates_after"])
-
-    counted = so_far.select(*state).distinct().mapInArrow(count, ", ".join(f"{c} int" for c in state) + ", candidates_after long")
-    before = F.coalesce(F.lag("candidates_after").over(by_turn), F.lit(len(listed)).cast("long"))
-    return so_far.join(counted, state).select("session_id", "turn", "guess", before.alias("candidates_before"), "candidates_after")
+    so_far = [F.bit_or(must).over(by_turn).alias("must"), *[F.bit_and(c).over(by_turn).alias(name) for c, name in zip(may, state[1:])]]
+    known = reliable_checkpoint(counted.select("session_id", "turn", F.col("normalized").alias("guess"), "secret", *so_far))
+
+    words = reliable_checkpoint(words.select("word"))
+    n_words, states = words.count(), known.select(*state).distinct()
+    word_blocks, state_blocks = max(1, -(-n_words // BLOCK_WORDS)), max(1, -(-known.count() // BLOCK_STATES))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    dealt = lambda n, *columns: F.pmod(F.xxhash64(*columns), F.lit(n)).cast("int")
+    letters = [F.expr(f"shiftleft(1, ascii(substring(word, {i}, 1)) - 65)").alias(f"at{i}") for i in range(1, WORD_LENGTH + 1)]
+    some_words = words.select(*letters, dealt(word_blocks, "word").alias("_block_w"), every(state_blocks).alias("_block_s"))
+    some_states = states.select(*state, dealt(state_blocks, *state).alias("_block_s"), every(word_blocks).alias("_block_w"))
+    pairs = some_states.groupBy("_block_w", "_block_s").cogroup(some_words.groupBy("_block_w", "_block_s"))
+    counts = pairs.applyInArrow(_fits, ", ".join(f"{c} int" for c in state) + ", n long")
+    after = counts.groupBy(*state).agg(F.sum("n").alias("candidates_after"))
+
+    before = F.coalesce(F.lag("candidates_after").over(by_turn), F.lit(n_words).cast("long"))
+    listed = words.select(F.col("word").alias("secret"), F.lit(True).alias("listed"))
+    return known.join(after, state).join(listed, "secret", "left").select(
+        "session_id", "turn", "guess", before.alias("candidates_before"), "candidates_after", F.coalesce("listed", F.lit(False)).alias("secret_listed")
+    )
 
 
 def latest_marks(scores: DataFrame) -> DataFrame:
@@ -224,16 +216,24 @@ def latest_marks(scores: DataFrame) -> DataFrame:
     )
 
 
-def outcomes(turns: DataFrame) -> DataFrame:
+def outcomes(attempts: DataFrame) -> DataFrame:
     """Per session: secret, counted turns, rejected guesses before the end, won, winning turn."""
-    accepted = F.col("status") == "accepted"
-    before_end = F.col("_end_seq").isNull() | (F.col("seq") < F.col("_end_seq"))
-    return turns.groupBy("session_id").agg(
-        F.max("_sec").alias("secret"),
-        F.count_if(F.col("_counted")).cast("int").alias("turns"),
-        F.count_if(~accepted & before_end).cast("long").alias("rejected"),
-        F.coalesce(F.min("_win_turn").isNotNull(), F.lit(False)).alias("won"),
-        F.min("_win_turn").cast("int").alias("turns_to_win"),
+    counted = counted_guesses(attempts)
+    games = counted.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("turns"),
+        F.min(F.when(F.col("won"), F.col("turn"))).alias("turns_to_win"),
+        F.max(F.when(F.col("won") | (F.col("turn") == MAX_TURNS), F.col("at"))).alias("end"),
+    )
+    # every distinct guess up to the end was either counted or rejected
+    upto_end = F.col("end").isNull() | (_submitted() <= F.col("end"))
+    sessions = drop_exact_duplicates(attempts).join(games, "session_id", "left").groupBy("session_id")
+    turns = F.coalesce(F.max("turns"), F.lit(0))
+    return sessions.agg(
+        F.max(F.upper("secret")).alias("secret"),
+        turns.cast("int").alias("turns"),
+        (F.count_if(upto_end) - turns).cast("long").alias("rejected"),
+        F.max("turns_to_win").isNotNull().alias("won"),
+        F.max("turns_to_win").alias("turns_to_win"),
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.ranking import with_global_positions
 from tablewright.operators.wordgame import (
     corpus_tokens,
+    counted_guesses,
     distribution,
     latest_marks,
     outcomes,
@@ -21,7 +22,6 @@ from tablewright.operators.wordgame import (
     validate_guesses,
     vocabulary,
     with_candidates,
-    with_turns,
     words_of_length,
 )
 from tablewright.session import run_folder
@@ -33,9 +33,8 @@ def _words(spark: SparkSession, data_dir: str) -> DataFrame:
     return plain_words(corpus_tokens(read_table(spark, data_dir, "word_corpus")))
 
 
-def _turns(spark: SparkSession, data_dir: str) -> DataFrame:
-    attempts = read_table(spark, data_dir, "guess_attempts")
-    return with_turns(validate_guesses(attempts))
+def _counted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return counted_guesses(read_table(spark, data_dir, "guess_attempts"))
 
 
 def ranked_vocabulary(words: DataFrame) -> DataFrame:
@@ -95,32 +94,27 @@ def validate_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every letter of every counted guess marked exact, present or absent."""
-    return score_guesses(_turns(spark, data_dir))
+    return score_guesses(_counted(spark, data_dir))
 
 
 def remaining_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each counted guess narrowed down the words that could still be the secret."""
-    turns, five = _turns(spark, data_dir), words_of_length(_words(spark, data_dir), 5)
-    secrets = turns.where("_counted").select("session_id", F.col("_turn").cast("int").alias("turn"), F.col("_sec").alias("word"))
-    listed = secrets.join(five.withColumn("secret_listed", F.lit(True)), "word", "left")
-    return with_candidates(score_guesses(turns), five).join(
-        listed.select("session_id", "turn", F.coalesce("secret_listed", F.lit(False)).alias("secret_listed")), ["session_id", "turn"]
-    )
+    return with_candidates(_counted(spark, data_dir), words_of_length(_words(spark, data_dir), 5))
 
 
 def latest_letter_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per session, the last mark each letter received."""
-    return latest_marks(score_guesses(_turns(spark, data_dir)))
+    return latest_marks(score_guesses(_counted(spark, data_dir)))
 
 
 def session_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per session: counted and rejected guesses, whether it was won and in how many turns."""
-    return outcomes(_turns(spark, data_dir))
+    return outcomes(read_table(spark, data_dir, "guess_attempts"))
 
 
 def guess_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions won in each number of turns, and lost, with their share."""
-    return distribution(outcomes(_turns(spark, data_dir)))
+    return distribution(outcomes(read_table(spark, data_dir, "guess_attempts")))
 
 
 # ---------------------------------------------------------------- result SQL (DuckDB dialect), used by the tests

@@ -2,11 +2,10 @@
 
 An outcome depends on the order of a session's guesses, which may arrive over several
 batches and out of order. Each micro-batch lands its rows under its batch id (a replay
-overwrites the same folder), sorted by session, then recomputes the outcome of only the
-sessions it touched from all landed rows of those sessions, with the same code as the batch
-job, and writes the outcome table as one version per batch. The read of landed rows is
-limited to the touched session-id range, which row-group statistics turn into skipped
-files when sessions arrive roughly in id order.
+overwrites the same folder), in one folder per share of the sessions by hash, then recomputes
+the outcome of only the sessions it touched from all landed rows of those sessions, with the
+same code as the batch job, and writes the outcome table as one version per batch. Only the
+shares that hold a touched session are read, however old the session is.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.wordgame import outcomes, validate_guesses, with_turns
+from tablewright.operators.wordgame import outcomes
 from tablewright.session import run_folder
 from tablewright.streaming.common import (
     newest_rows,
@@ -25,25 +24,28 @@ from tablewright.streaming.common import (
 )
 
 ATTEMPT_SCHEMA = "session_id bigint, attempt_no bigint, guess string, secret string, attempted_at timestamp_ntz"
+SHARES = 64
 OUTCOME_SCHEMA = "session_id bigint, secret string, turns int, rejected bigint, won boolean, turns_to_win int"
 
 
 def _update_outcomes(landed: str, table: str):
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # sorted by session so Parquet row-group statistics can skip other sessions' rows
-        batch.sortWithinPartitions("session_id").write.mode("overwrite").parquet(f"{landed}/batch={batch_id}")
-        touched = batch.select("session_id").distinct()
-        bounds = touched.agg(F.min("session_id").alias("lo"), F.max("session_id").alias("hi")).collect()[0]
-        if bounds["lo"] is None:
+        dealt = batch.withColumn("share", F.pmod(F.xxhash64("session_id"), F.lit(SHARES)).cast("int"))
+        dealt.repartition("share").write.mode("overwrite").partitionBy("share").parquet(f"{landed}/batch={batch_id}")
+        mine = spark.read.schema(f"{ATTEMPT_SCHEMA}, share int").parquet(f"{landed}/batch={batch_id}")
+        touched = mine.select("session_id").distinct()
+        shares = [r.share for r in mine.select("share").distinct().collect()]  # at most SHARES numbers
+        if not shares:
             return
         rows = (
-            spark.read.parquet(landed)
-            .where((F.col("batch") <= batch_id) & F.col("session_id").between(bounds["lo"], bounds["hi"]))
-            .drop("batch")
+            spark.read.schema(f"{ATTEMPT_SCHEMA}, batch long, share int")
+            .parquet(landed)
+            .where((F.col("batch") <= batch_id) & F.col("share").isin(shares))
+            .drop("batch", "share")
             .join(touched, "session_id", "left_semi")
         )
-        write_batch_version(outcomes(with_turns(validate_guesses(rows))), table, batch_id)
+        write_batch_version(outcomes(rows), table, batch_id)
 
     return update
 

@@ -18,12 +18,12 @@ from tablewright.operators.runlog import audit_runs, parse_log_lines, refresh_de
 from tablewright.operators.timeseries import interpolate_inside, rolling_mean, running_max_before
 from tablewright.operators.wordgame import (
     corpus_tokens,
+    counted_guesses,
     latest_marks,
     outcomes,
     plain_words,
     score_guesses,
     validate_guesses,
-    with_turns,
 )
 from tablewright.plans.game_logs import export_type_of
 from tablewright.plans.leaderboards import games_thresholds
@@ -186,13 +186,13 @@ def _attempts(spark, rows):
 
 
 def test_scoring_ignores_letter_counts(spark):
-    turns = with_turns(validate_guesses(_attempts(spark, [(1, 1, "ALLEE", "APPLE")])))
+    turns = counted_guesses(_attempts(spark, [(1, 1, "ALLEE", "APPLE")]))
     marks = [r["mark"] for r in score_guesses(turns).orderBy("pos").collect()]
     assert marks == ["exact", "present", "present", "present", "exact"]
 
 
 def test_later_worse_mark_overwrites(spark):
-    turns = with_turns(validate_guesses(_attempts(spark, [(1, 1, "ANGRY", "APPLE"), (1, 2, "CRANK", "APPLE")])))
+    turns = counted_guesses(_attempts(spark, [(1, 1, "ANGRY", "APPLE"), (1, 2, "CRANK", "APPLE")]))
     state = {r["letter"]: r["mark"] for r in latest_marks(score_guesses(turns)).collect()}
     assert state["A"] == "present"
 
@@ -213,7 +213,7 @@ def test_validation_order_of_rules_and_outcome(spark, block):
     validated = validate_guesses(_attempts(spark, rows), block)
     status = [(r["seq"], r["status"]) for r in validated.where("session_id = 1").orderBy("seq").collect()]
     assert status == [(1, "length"), (2, "non_letter"), (3, "accepted"), (4, "repeat"), (5, "non_letter"), (6, "accepted"), (7, "accepted")]
-    out = {r["session_id"]: r.asDict() for r in outcomes(with_turns(validated, block)).collect()}
+    out = {r["session_id"]: r.asDict() for r in outcomes(_attempts(spark, rows)).collect()}
     assert out[1] == {"session_id": 1, "secret": "CRANE", "turns": 2, "rejected": 4, "won": True, "turns_to_win": 2}
     assert out[2] == {"session_id": 2, "secret": "ABCDE", "turns": 0, "rejected": 1, "won": False, "turns_to_win": None}
 
@@ -324,8 +324,8 @@ def test_head_tail_and_first_present(spark):
 
 def test_block_size_does_not_change_real_sessions(spark, sf_dir):
     attempts = spark.read.parquet(f"{sf_dir}/guess_attempts.parquet")
-    whole = outcomes(with_turns(validate_guesses(attempts)))
-    in_blocks = outcomes(with_turns(validate_guesses(attempts, 2), 2))
+    whole = validate_guesses(attempts)
+    in_blocks = validate_guesses(attempts, 2)
     assert_same_rows(rows_of_spark(in_blocks), rows_of_spark(whole), "numbering in blocks")
 
 
@@ -356,3 +356,30 @@ def test_roster_documents_flatten_and_pick_the_current_entry(spark):
     assert set(current) == {7, 8}
     errors = {r["fetch_id"]: r["error"] for r in roster_errors(df).collect()}
     assert errors == {4: "malformed", 5: "not_object", 6: "missing"}
+
+
+def test_word_game_jobs_scan_the_guesses_few_times(spark, sf_dir):
+    from tablewright.plans import words
+
+    for job in (words.validate_attempts, words.score_attempts, words.latest_letter_state, words.session_outcomes, words.guess_distribution):
+        plan = job(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Relation [session_id") <= 2, job.__name__
+
+
+def test_candidates_do_not_depend_on_the_blocks(spark, monkeypatch):
+    from tablewright.operators import wordgame
+
+    listed = ["APPLE", "ANGLE", "CRANE", "AMPLE", "MAPLE", "SLATE", "PLATE"]
+    words = spark.createDataFrame([(w,) for w in listed], "word string")
+    guesses = [(1, 1, "ANGLE", "APPLE"), (1, 2, "APPLE", "APPLE"), (2, 1, "zzzzz", "QUEUE"), (3, 1, "SLATE", "plate"), (3, 2, "crane", "PLATE")]
+    marks = lambda guess, secret: ["=" if a == b else "+" if a in secret else "-" for a, b in zip(guess, secret)]
+    expected = []
+    for s, turn, _, secret in guesses:
+        so_far = [g.upper() for t, n, g, _ in guesses if t == s and n <= turn]
+        fits = [[w for w in listed if all(marks(g, w) == marks(g, secret.upper()) for g in so_far[:n])] for n in (turn - 1, turn)]
+        expected.append((s, turn, so_far[-1], len(fits[0]), len(fits[1]), secret.upper() in listed))
+    for size in (2, 1000):
+        monkeypatch.setattr(wordgame, "BLOCK_WORDS", size)
+        monkeypatch.setattr(wordgame, "BLOCK_STATES", size)
+        found = wordgame.with_candidates(counted_guesses(_attempts(spark, guesses)), words)
+        assert sorted(tuple(r) for r in found.collect()) == expected
