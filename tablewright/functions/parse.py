@@ -92,8 +92,3 @@ def save_ratio(goals_against, shots_against) -> Column:
 def display_label(first, last, team) -> Column:
     """``First Last (TEAM)``; NULL when any part is NULL."""
     return F.concat(_col(first), F.lit(" "), _col(last), F.lit(" ("), _col(team), F.lit(")"))
-
-
-def format_stamp(c, pattern: str = "yyyy-MM-dd-HH-mm-ss") -> Column:
-    """Format a date or timestamp, for load stamps and file names."""
-    return F.date_format(_col(c), pattern)

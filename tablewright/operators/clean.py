@@ -49,9 +49,3 @@ def exceeds_flag(spent, required, inclusive: bool = False) -> Column:
     s = F.col(spent) if isinstance(spent, str) else spent
     r = F.col(required) if isinstance(required, str) else required
     return F.coalesce(s >= r if inclusive else s > r, F.lit(False))
-
-
-def split_by_value(df: DataFrame, column: str, value) -> tuple[DataFrame, DataFrame]:
-    """Rows whose column equals ``value`` and all others; NULL goes to the others."""
-    match = F.col(column).eqNullSafe(F.lit(value))
-    return df.where(match), df.where(~match)

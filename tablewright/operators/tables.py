@@ -1,8 +1,9 @@
 """Table maintenance on Parquet folders: declared schemas, additive schema growth,
 keyed upserts that rewrite only touched partitions, replace-by-key loads, retention.
 
-A managed table is a folder of Parquet data plus a declared schema kept beside it in
-``_schema`` (hidden from Parquet readers). Reading through the declared schema makes old
+A managed table is a folder of Parquet data plus its declared schema, kept beside it in
+``_schema`` (hidden from Parquet readers) as numbered versions that are never overwritten; the
+newest complete one counts, and it is written before any data that needs it. Reading through the declared schema makes old
 files show newly added columns as NULL. Upserts are computed as a join, written to a
 staging folder first, and then swapped in partition by partition with dynamic partition
 overwrite, so a failed run leaves the staged result to retry from.
@@ -33,6 +34,10 @@ class SchemaConflict(ValueError):
     """A column shared by two schemas has different types."""
 
 
+class SchemaMissing(ValueError):
+    """A table has data but no declared schema."""
+
+
 class KeyViolation(ValueError):
     """A batch carries NULL or repeated keys."""
 
@@ -70,28 +75,34 @@ def _schema_dir(table: str) -> str:
 
 
 def declared_schema(spark: SparkSession, table: str) -> StructType | None:
-    """The schema declared for a managed table, or None when the table does not exist."""
-    path = _schema_dir(table)
-    if not path_exists(spark, path):
-        return None
-    text = spark.read.text(path).collect()[0]["value"]
-    return StructType.fromJson(json.loads(text))
+    """The newest completely written schema of a managed table, or None when it has none."""
+    for version in sorted(list_subfolders(spark, _schema_dir(table)), reverse=True):
+        path = f"{_schema_dir(table)}/{version}"
+        if path_exists(spark, f"{path}/_SUCCESS"):
+            return StructType.fromJson(json.loads(spark.read.text(path).first()["value"]))
+    return None
 
 
 def declare_schema(spark: SparkSession, table: str, schema: StructType) -> None:
-    """Record the declared schema of a managed table."""
-    spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.mode("overwrite").text(
-        _schema_dir(table)
-    )
+    """Record the next version of a managed table's schema."""
+    newest = max(list_subfolders(spark, _schema_dir(table)), default="0")
+    text = spark.createDataFrame([(schema.json(),)], "value string").coalesce(1)
+    text.write.text(f"{_schema_dir(table)}/{int(newest) + 1:08d}")
 
 
 def create_table_if_absent(
     spark: SparkSession, table: str, schema: StructType, partition_by: Sequence[str] = ()
 ) -> bool:
-    """Create an empty managed table with ``schema`` unless one exists; True when created."""
+    """Create an empty managed table with ``schema`` unless one exists; True when created.
+
+    A folder that holds partitions but no schema is no absent table: it is left as it is, and
+    :class:`SchemaMissing` is raised.
+    """
     if declared_schema(spark, table) is not None:
         return False
-    spark.createDataFrame([], schema).write.mode("overwrite").partitionBy(*partition_by).parquet(table)
+    if any(not name.startswith(("_", ".")) for name in list_subfolders(spark, table)):
+        raise SchemaMissing(f"{table} holds data but no declared schema; declare one first")
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(*partition_by).parquet(table)
     declare_schema(spark, table, schema)
     return True
 

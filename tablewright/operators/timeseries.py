@@ -32,24 +32,20 @@ def rolling_mean(
 
 
 def daily_calendar(
-    members: DataFrame,
-    bounds: DataFrame,
-    group: Sequence[str],
-    first_col: str = "first_day",
-    last_col: str = "last_day",
-    day_col: str = "day",
+    values: DataFrame, group: Sequence[str], member: Sequence[str], day_col: str = "day", value_col: str = "value"
 ) -> DataFrame:
-    """One row per member and day, from its group's first to last day.
+    """One row per member and day, from its group's first to last day, with the member's value of that day.
 
-    ``members`` holds the group keys and member keys; ``bounds`` one row per group. The
-    result has members x days rows, so filter members before calling this.
+    ``values`` has at most one row per member and day; days without one get NULL. A member's
+    values of one group travel as one row, so a group should span a bounded number of days (a season).
     """
-    member_cols = [c for c in members.columns if c not in group]
-    return members.join(bounds, list(group), "inner").select(
-        *group,
-        *member_cols,
-        F.explode(F.sequence(F.col(first_col), F.col(last_col), F.expr("interval 1 day"))).alias(day_col),
-    )
+    known = F.map_from_entries(F.collect_list(F.struct(day_col, value_col)))
+    members = values.groupBy(*group, *member).agg(known.alias("_known"), F.min(day_col).alias("_lo"), F.max(day_col).alias("_hi"))
+    whole = Window.partitionBy(*group)
+    bounded = members.withColumns({"_first": F.min("_lo").over(whole), "_last": F.max("_hi").over(whole)})
+    days = F.sequence("_first", "_last", F.expr("interval 1 day"))
+    valued = F.transform(days, lambda d: F.struct(d.alias(day_col), F.try_element_at("_known", d).alias(value_col)))
+    return bounded.select(*group, *member, F.inline(valued))
 
 
 def interpolate_inside(

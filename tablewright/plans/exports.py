@@ -79,7 +79,7 @@ def relational_source_copy(spark: SparkSession, data_dir: str, out_dir: str | No
     files = read_table(spark, data_dir, "source_exports")
     newest = files.groupBy("source_id").agg(F.max("exported_at").alias("exported_at"))
     table = f"{out_dir or run_folder(spark, 'relational_source_copy')}/wide"
-    return spark.read.parquet(write_version(wide_tables(files.join(newest, EXPORT_KEY)), table))
+    return spark.read.parquet(write_version(wide_tables(files.join(newest, EXPORT_KEY)), table)).select("source_id", *WIDE_COLUMNS)
 
 
 def changed_source_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -115,49 +115,29 @@ def rolling_saves(goalie_games: DataFrame, partition=("seasonId", "gameTypeId",
     return rolling_mean(with_ratio, list(partition), ["gameDate", "gameId"], "ratio", 5, "rolling")
 
 
-def calendar_of_rolling(rolled: DataFrame, value_col: str = "rolling") -> DataFrame:
+def calendar_of_rolling(rolled: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """Align rolling values to a daily calendar per season and interpolate inside gaps.
 
     The calendar runs from the season's first to last game day of the given rows, for every
     player with a game that season. A day with games takes the value of its last game by
-    game id.
+    game id. Columns ``carried`` along have one value per player and season.
     """
-    known = rolled.groupBy("seasonId", "playerId", F.col("gameDate").alias("day")).agg(
-        F.max_by(value_col, "gameId").alias("value")
-    )
-    bounds = rolled.groupBy("seasonId").agg(
-        F.min("gameDate").alias("first_day"), F.max("gameDate").alias("last_day")
-    )
-    members = rolled.select("seasonId", "playerId").distinct()
-    days = daily_calendar(members, bounds, ["seasonId"])
-    aligned = days.join(known, ["seasonId", "playerId", "day"], "left")
-    return interpolate_inside(aligned, ["seasonId", "playerId"], "day", "value")
+    member = ["playerId", *carried]
+    known = rolled.groupBy("seasonId", *member, F.col("gameDate").alias("day")).agg(F.max_by("rolling", "gameId").alias("value"))
+    return interpolate_inside(daily_calendar(known, ["seasonId"], member), ["seasonId", "playerId"], "day", "value")
 
 
 def leader_trend(goalie_games: DataFrame, players: DataFrame) -> DataFrame:
     """Daily, gap-filled rolling save rate of each season's five leaders, with label and overall rate.
 
-    The five leaders are chosen first and their games selected by a semi-join, so the
-    windows and the calendar only ever see those goalies.
+    The five leaders are chosen first and their label and overall rate travel with their
+    games, so the windows and the calendar only ever see those goalies.
     """
-    leaders = save_leaders(goalie_games, players).select("seasonId", "playerId")
-    games = goalie_games.where(F.col("gameTypeId") == REGULAR_SEASON).join(
-        leaders, ["seasonId", "playerId"], "left_semi"
-    )
-    rolled = rolling_saves(games, ("seasonId", "playerId"))
-    daily = calendar_of_rolling(rolled).withColumnRenamed("value", "rolling")
-    overall = games.groupBy("seasonId", "playerId").agg(
-        (F.lit(1.0) - safe_ratio(F.sum("goalsAgainst"), F.sum("shotsAgainst"))).alias("overall")
-    )
-    labels = players.select(
-        F.col("id").alias("playerId"),
-        display_label("firstName", "lastName", "currentTeam").alias("label"),
-    )
-    return (
-        daily.join(overall, ["seasonId", "playerId"], "left")
-        .join(labels, "playerId", "left")
-        .select("seasonId", "playerId", "day", "rolling", "label", "overall")
-    )
+    labels = players.select(F.col("id").alias("playerId"), display_label("firstName", "lastName", "currentTeam").alias("label"))
+    leaders = save_leaders(goalie_games, players).select("seasonId", "playerId", F.col("savePct").alias("overall")).join(labels, "playerId", "left")
+    games = goalie_games.where(F.col("gameTypeId") == REGULAR_SEASON).join(leaders, ["seasonId", "playerId"])
+    daily = calendar_of_rolling(rolling_saves(games, ("seasonId", "playerId")), ("label", "overall"))
+    return daily.select("seasonId", "playerId", "day", F.col("value").alias("rolling"), "label", "overall")
 
 
 def decision_record(goalie_games: DataFrame) -> DataFrame:

@@ -10,10 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.json import parse_json_text, unwrap_localized
+from tablewright.plans.game_logs import tag_quarantine, type_game_records
 from tablewright.plans.rosters import ROSTER_CTE, roster_entries
+from tablewright.session import run_folder
+from tablewright.sources.fetch import fetch_by_key
 from tablewright.sources.tables import read_table
 
 SEASON, GAME_TYPE = 20242025, 2
+FETCH_TASKS = 4
 REQUEST_TAGS = ["playerId", "seasonId", "gameTypeId", "fetched_at"]
 LOCALIZED = {"commonName", "opponentCommonName"}
 
@@ -46,12 +50,15 @@ def missing_game_logs(players: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
+def newest_answers(answers: DataFrame) -> DataFrame:
+    """Each player's newest readable answer, with the request's tags."""
+    newest = F.max_by(F.struct("fetched_at", "payload"), F.struct("fetched_at", "response_id")).alias("_a")
+    return answers.where(is_readable()).groupBy(*REQUEST_TAGS[:3]).agg(newest).select(*REQUEST_TAGS[:3], "_a.*")
+
+
 def games_in_answers(answers: DataFrame, fields: dict[str, str]) -> DataFrame:
-    """One row per game of each player's newest readable answer, with the raw ``fields`` by name and type."""
-    newest = answers.where(is_readable()).groupBy(*REQUEST_TAGS[:3]).agg(F.max_by(F.struct("fetched_at", "payload"), F.struct("fetched_at", "response_id")).alias("_a"))
-    games = newest.select(
-        *REQUEST_TAGS[:3], "_a.fetched_at", F.explode(F.try_variant_get(F.try_parse_json("_a.payload"), "$", "array<variant>")).alias("_game")
-    )
+    """One row per game of every answer, with the raw ``fields`` by name and type."""
+    games = answers.select(*REQUEST_TAGS, F.explode(F.try_variant_get(F.try_parse_json("payload"), "$", "array<variant>")).alias("_game"))
     values = [
         (unwrap_localized(F.col("_game"), f"$.{name}") if name in LOCALIZED else F.try_variant_get(F.col("_game"), f"$.{name}", kind)).alias(name)
         for name, kind in fields.items()
@@ -59,6 +66,13 @@ def games_in_answers(answers: DataFrame, fields: dict[str, str]) -> DataFrame:
     return games.select(*REQUEST_TAGS, *values)
 
 
+def _landed_answer(request: dict) -> str:
+    """What the service answered to a request."""
+    if request["landed"] is None:
+        raise LookupError("no readable answer")
+    return request["landed"]
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -72,16 +86,35 @@ def game_log_refetch_list(spark: SparkSession, data_dir: str, season: int = SEAS
     return missing_game_logs(players, _answers(spark, data_dir, season, game_type))
 
 
-def fetch_game_logs_by_player(spark: SparkSession, data_dir: str, season: int = SEASON, game_type: int = GAME_TYPE) -> DataFrame:
-    """Raw game records of the rostered players whose request was answered, as the game-log tables hold them.
-
-    Reads the landed answers; :func:`tablewright.sources.fetch.fetch_by_key` makes the requests.
+def fetch_game_logs_by_player(
+    spark: SparkSession,
+    data_dir: str,
+    season: int = SEASON,
+    game_type: int = GAME_TYPE,
+    requests_per_second: float = 500.0,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Typed game records of the rostered players whose request was answered.
+
+    Requests every player once at the given overall pace and lands the answers. The service is
+    not called: ``game_log_payloads`` holds what it answered. Players without a readable answer
+    are written to ``failed`` and game records that cannot be typed to ``quarantine``; neither
+    costs another game.
     """
-    fields: dict[str, str] = {}
-    for table in ("skater_logs", "goalie_logs"):
-        fields |= {c: kind for c, kind in read_table(spark, data_dir, table).dtypes if c not in REQUEST_TAGS}
+    out = out_dir or run_folder(spark, "fetch_game_logs_by_player")
     players = requested_players(read_table(spark, data_dir, "roster_docs"), season)
-    return games_in_answers(_answers(spark, data_dir, season, game_type).join(players, "playerId", "left_semi"), fields)
+    landed = newest_answers(_answers(spark, data_dir, season, game_type)).withColumnRenamed("payload", "landed")
+    requests = players.join(landed, "playerId", "left")
+    fetch_by_key(requests, requests.columns, _landed_answer, requests_per_second, FETCH_TASKS).drop("landed").write.parquet(f"{out}/answers")
+    answers = spark.read.parquet(f"{out}/answers")
+    answers.where("error IS NOT NULL").select("playerId", "error").write.parquet(f"{out}/failed")
+
+    kinds = {table: dict(read_table(spark, data_dir, table).dtypes) for table in ("skater_logs", "goalie_logs")}
+    fields = {c: kind for of in kinds.values() for c, kind in of.items() if c not in REQUEST_TAGS}
+    facts, bad = type_game_records(games_in_answers(answers.where("error IS NULL"), fields))
+    tag_quarantine(bad, "fetched").write.parquet(f"{out}/quarantine")
+    order = type_game_records(read_table(spark, data_dir, "skater_logs"))[0].columns
+    return facts.select(*order, *[c for c in facts.columns if c not in order])
 
 
 # ---------------------------------------------------------------- result SQL (DuckDB dialect), used by the tests

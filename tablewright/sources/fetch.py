@@ -58,9 +58,3 @@ def fetch_by_key(
     )
     interval = partitions / float(requests_per_second)
     return distinct.repartition(partitions, *key_columns).mapInPandas(_paced_fetch_fn(fetcher, interval), schema)
-
-
-def land_fetches(fetched: DataFrame, path: str) -> DataFrame:
-    """Write fetched payloads once and read them back, so later steps never re-request."""
-    fetched.write.mode("overwrite").parquet(path)
-    return fetched.sparkSession.read.parquet(path)

@@ -5,15 +5,15 @@ Per micro-batch:
 1. rows that cannot be typed go to the quarantine under the batch id;
 2. typed rows are landed under the batch id, sorted by game key (a replay overwrites the
    same folder);
-3. for the keys the batch touches, the current record is recomputed from every landed row
-   of those keys (read within the batch's game-day range, which row-group statistics
-   prune) with the batch rules (greatest ``fetched_at`` wins, exact copies collapse,
-   disagreeing winners are a conflict), so the result never depends on batch order;
-4. the touched game-day partitions of production are rewritten with those records.
-
-A key in conflict is kept as a flagged row so its partition is rewritten, and readers of
-production skip flagged rows. Replaying a batch recomputes the same records, so it changes
-nothing.
+3. the game days the batch touches are rebuilt whole from every landed row of those days
+   (which row-group statistics let the scan find) with the batch rules (greatest
+   ``fetched_at`` wins, exact copies collapse, disagreeing winners are a conflict), so the
+   result never depends on batch order;
+4. these days replace their partitions of production.
+
+Production is only written, never read, so a batch replayed after a crash restores a day that
+the crash left missing or half written. A key in conflict is kept as a flagged row so that its
+partition is rewritten, and readers of production skip flagged rows.
 """
 
 from __future__ import annotations
@@ -23,9 +23,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.tables import (
     create_table_if_absent,
-    declared_schema,
     read_managed,
-    read_partitions,
     write_partitioned,
 )
 from tablewright.plans.game_logs import GAME_KEY, latest_records, tag_quarantine, type_game_records
@@ -52,24 +50,18 @@ def _merge_batch(state_dir: str, columns: list[str]):
         days_in_batch = [r[0] for r in mine.select("gameDate").distinct().collect()]
         if not days_in_batch:
             return
-        touched = mine.select(*GAME_KEY).distinct()
         # Parquet row-group statistics skip the rows of other game days
         rows = (
             spark.read.parquet(landed)
             .where((F.col("batch") <= batch_id) & F.col("gameDate").isin(days_in_batch))
-            .drop("batch")
-            .join(touched, GAME_KEY, "left_semi")
+            .select(*columns)
         )
-        current = latest_records(rows.select(*columns)).withColumn(CONFLICT, F.lit(False))
-        records = touched.join(current, GAME_KEY, "left").withColumn(
+        current = latest_records(rows).withColumn(CONFLICT, F.lit(False))
+        records = rows.select(*GAME_KEY).distinct().join(current, GAME_KEY, "left").withColumn(
             CONFLICT, F.coalesce(F.col(CONFLICT), F.lit(True))
         ).select(*columns, CONFLICT)
-        if declared_schema(spark, production) is None:
-            create_table_if_absent(spark, production, records.schema, ["gameDate"])
-        existing = read_partitions(spark, production, "gameDate", days_in_batch)
-        kept = existing.join(touched, GAME_KEY, "left_anti")
-        updated = kept.unionByName(records)
-        write_partitioned(updated, production, "gameDate", ["gameId", "playerId"], len(days_in_batch), dynamic=True)
+        create_table_if_absent(spark, production, records.schema, ["gameDate"])
+        write_partitioned(records, production, "gameDate", ["gameId", "playerId"], len(days_in_batch), dynamic=True)
 
     return merge
 

@@ -60,4 +60,11 @@ def test_failed_runs_are_tried_again_and_unchanged_sources_are_skipped(spark, tm
     ]
     published = spark.read.parquet(f"{tmp_path}/out/published/v=1").collect()
     assert sorted(r.exported_at for r in published) == [day(2), day(6)]
-    assert [r.exported_at for r in relational_source_copy(spark, str(tmp_path), f"{tmp_path}/copy").collect()] == [day(6)]
+
+
+def test_copy_holds_the_newest_export_whole(spark, tmp_path):
+    files = exports(spark, (1, 1, [learner(1), learner(2)]), (3, 3, [learner(2), learner(3, name="Bo")]), (2, 2, [learner(4)]))
+    files.write.parquet(f"{tmp_path}/source_exports.parquet")
+    copy = relational_source_copy(spark, str(tmp_path), f"{tmp_path}/copy")
+    assert copy.columns[:3] == ["source_id", "uuid", "name"] and "exported_at" not in copy.columns
+    assert sorted((r.source_id, r.uuid, r.name) for r in copy.collect()) == [(7, 2, "Ann"), (7, 3, "Bo")]

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import assert_same_rows, rows_of_spark
 from tablewright.operators import tables
 from tablewright.operators.publish import read_published
 from tablewright.plans import ingest, runs, subscribers
@@ -99,3 +100,27 @@ def test_performance_tables_hold_each_game_once_after_two_loads(spark, sf_dir, t
     current = ingest.latest_records(ingest.skater_facts(spark, sf_dir)).count()
     assert first == second
     assert first["skater_performance"].staged_rows == first["skater_performance"].production_rows == current
+
+
+def test_a_table_that_lost_its_schema_keeps_its_rows(spark, tmp_path):
+    table = str(tmp_path / "t")
+    rows = lambda schema, *r: spark.createDataFrame(list(r), schema)
+    tables.upsert_partitions(spark, table, rows("day int, id int", (1, 1), (2, 2)), ["day", "id"], "day")
+    tables.upsert_partitions(spark, table, rows("day int, id int, v string", (2, 3, "c")), ["day", "id"], "day")
+    newest = max(tables.list_subfolders(spark, f"{table}/_schema"))
+    tables.delete_own_folder(spark, f"{table}/_schema/{newest}")
+    tables.upsert_partitions(spark, table, rows("day int, id int, v string", (1, 4, "d")), ["day", "id"], "day")
+    found = sorted((r.day, r.id, r.v) for r in tables.read_managed(spark, table).collect())
+    assert found == [(1, 1, None), (1, 4, "d"), (2, 2, None), (2, 3, "c")]
+    tables.delete_own_folder(spark, f"{table}/_schema")
+    with pytest.raises(tables.SchemaMissing):
+        tables.upsert_partitions(spark, table, rows("day int, id int", (1, 5)), ["day", "id"], "day")
+    assert spark.read.parquet(table).count() == 4
+
+
+def test_staged_csv_holds_the_exported_rows(spark, sf_dir, tmp_path):
+    staged = ingest.performance_csv_stage(spark, sf_dir, str(tmp_path / "s")).first()
+    exported, _ = ingest.performance_rows(spark, sf_dir)
+    loaded = spark.table(staged.table_name)
+    assert loaded.dtypes == exported.dtypes and staged.rows == exported.count()
+    assert_same_rows(rows_of_spark(loaded), rows_of_spark(exported), "staged rows")

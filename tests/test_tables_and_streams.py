@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -156,6 +157,9 @@ def test_game_log_stream_keeps_the_latest_fetch_whatever_the_batch_order(spark,
     upsert_stream(spark, f"{scratch}/in", raw.schema, f"{scratch}/state", max_files_per_trigger=1)
     _land(spark, raw.where(F.col("fetched_at") < cutoff), f"{scratch}/in", 2)
     _drop_last_commit(f"{scratch}/state/checkpoint")
+    # as if the run had stopped between deleting a day and replacing it
+    day = spark.read.parquet(f"{scratch}/state/landed/batch=1").agg(F.min("gameDate")).first()[0]
+    shutil.rmtree(f"{scratch}/state/production/gameDate={day}")
     final = upsert_stream(spark, f"{scratch}/in", raw.schema, f"{scratch}/state", max_files_per_trigger=1)
     assert_same_rows(rows_of_spark(final), rows_of_spark(latest_game_records(spark, sf_dir)), "stream upsert")
     skater_bad = game_log_quarantine(spark, sf_dir).where("source = 'skater'")
