@@ -27,6 +27,8 @@ SLACK = 50
 WORD = r"[^\s\p{P}]+"
 SKETCH_BITS = 10
 MARGIN = 0.15
+# About 40 MB on every executor.
+BROADCAST_KEYS = 1_000_000
 
 
 def _site() -> Column:
@@ -76,7 +78,9 @@ def _in_different_texts(documents: DataFrame, places: DataFrame, min_sites: int)
 
     unsettled = landed(sized.join(settled, "line_hash", "left_anti"), "lines-unsettled")
     near = unsettled.where("NOT apart")
-    wanted = near.select("text_key").distinct()
+    wanted = landed(near.select("text_key").distinct(), "texts-to-compare")
+    if wanted.count() <= BROADCAST_KEYS:  # then the texts need no shuffle to be found
+        wanted = F.broadcast(wanted)
     texts = documents.select(F.xxhash64("text").alias("text_key"), "text").join(wanted, "text_key", "left_semi")
     shingles = texts.select("text_key", _shingles(F.col("text")).alias("all"))
     sketch = F.slice(F.array_sort("all"), 1, SKETCH_SHINGLES)

@@ -41,30 +41,31 @@ def encoded_pieces(documents: DataFrame, vocabulary: str, capacity: int = CAPACI
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_texts, task = encoder(vocabulary).encode, TaskContext.get().partitionId()
+        task = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                ids, counts = with_end_marks(*encode_texts(part.column("text")))
-                pieces = -(-counts // capacity)
-                row = np.repeat(np.arange(len(counts)), pieces)
-                piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-                start = piece * capacity
-                length = np.minimum(counts[row] - start, capacity)
-                at = (np.cumsum(counts) - counts)[row] + start
-                packed = memoryview(ids.astype("<u4").tobytes())
-                sums = [zlib.crc32(packed[4 * a : 4 * b]) for a, b in zip(at.tolist(), (at + length).tolist())]
-                order = np.argsort(length, kind="stable")
-                of_length = np.bincount(length, minlength=capacity + 1)
-                turn = np.empty(len(row), np.int64)
-                turn[order] = np.arange(len(row)) - np.repeat(np.cumsum(of_length) - of_length, of_length)
-                turn += seen[length]
-                seen += of_length
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length),
-                     pa.array(sums, pa.int64()), pa.array(np.full(len(row), task, np.int32)), pa.array(turn)],
-                    names=["doc_id", "piece", "start", "length", "ids_crc32", "task", "turn"],
-                )
+        with encoder(vocabulary) as words:
+            for batch in batches:
+                for part in text_slices(batch, "text"):
+                    ids, counts = with_end_marks(*words.encode(part.column("text")))
+                    pieces = -(-counts // capacity)
+                    row = np.repeat(np.arange(len(counts)), pieces)
+                    piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                    start = piece * capacity
+                    length = np.minimum(counts[row] - start, capacity)
+                    at = (np.cumsum(counts) - counts)[row] + start
+                    packed = memoryview(ids.astype("<u4").tobytes())
+                    sums = [zlib.crc32(packed[4 * a : 4 * b]) for a, b in zip(at.tolist(), (at + length).tolist())]
+                    order = np.argsort(length, kind="stable")
+                    of_length = np.bincount(length, minlength=capacity + 1)
+                    turn = np.empty(len(row), np.int64)
+                    turn[order] = np.arange(len(row)) - np.repeat(np.cumsum(of_length) - of_length, of_length)
+                    turn += seen[length]
+                    seen += of_length
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("doc_id").take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length),
+                         pa.array(sums, pa.int64()), pa.array(np.full(len(row), task, np.int32)), pa.array(turn)],
+                        names=["doc_id", "piece", "start", "length", "ids_crc32", "task", "turn"],
+                    )
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return texts.mapInArrow(encode, PIECES)

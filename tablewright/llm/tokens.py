@@ -1,8 +1,8 @@
 """Token ids of whole texts, computed once per distinct word.
 
 The vocabulary files this module serves split texts at blanks before anything else, so the
-ids of a text are the ids of its words in order. Each Python worker therefore keeps the ids
-of the words it has met; encoding a text is then a lookup over arrays.
+ids of a text are the ids of its words in order. Each task therefore keeps the ids of the
+words it has met; encoding a text is then a lookup over arrays.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ import json
 import os
 import unicodedata
 from array import array
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -20,7 +22,9 @@ import regex
 from tablewright.llm.words import hash_spans, owners, text_bytes, word_spans
 
 VOCABULARY = "word_bpe_49k.json"
-KEPT_WORDS = 800_000
+KEPT_WORDS = 1_000_000
+KEPT_PARTS = 100_000
+NO_WORD = np.uint64(0)
 
 # Byte-level vocabularies write visible Latin-1 bytes as themselves and the others as U+0100 onwards.
 _HIDDEN = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or 0xAE <= b)]
@@ -49,10 +53,9 @@ class WordEncoder:
         return self._tokenizer.get_vocab_size()
 
     def _forget(self) -> None:
-        self._places: dict[int, int] = {}
+        self._hashes, self._places = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # ordered by hash
         self._parts: dict[str, bytes] = {}
-        self._starts, self._counts = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
-        self._ids, self._used = np.zeros(1 << 18, np.uint32), 0
+        self._starts, self._counts, self._ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint16)
 
     def _ids_of(self, word: str, plain: str) -> bytes:
         """The word's ids as packed integers; ``plain`` is it in the form the vocabulary is written in."""
@@ -65,21 +68,19 @@ class WordEncoder:
         ids = self._parts[part] = array("I", [t.id for t in self._merge(text)]).tobytes()
         return ids
 
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        if len(self._parts) > KEPT_PARTS:
+            self._parts = {}
         plain = unicodedata.normalize("NFC", "\n".join(words)).lower().split("\n")
         found = list(map(self._ids_of, words, plain))
         counts = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        places = np.arange(len(self._starts), len(self._starts) + len(found))
+        self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(counts) - counts])
+        self._counts = np.concatenate([self._counts, counts])
         ids = np.frombuffer(b"".join(found), np.uint32)
-        known, a = len(self._places), self._used
-        while known + len(words) > len(self._starts):
-            self._starts, self._counts = np.resize(self._starts, 2 * len(self._starts)), np.resize(self._counts, 2 * len(self._counts))
-        while a + len(ids) > len(self._ids):
-            self._ids = np.resize(self._ids, 2 * len(self._ids))
-        self._counts[known : known + len(words)] = counts
-        self._starts[known : known + len(words)] = a + np.cumsum(counts) - counts
-        self._ids[a : a + len(ids)] = ids
-        self._used = a + len(ids)
-        self._places.update(zip(hashes, range(known, known + len(words))))
+        self._ids = np.concatenate([self._ids, ids.astype(np.uint16) if len(self) <= 1 << 16 else ids])
+        at = np.searchsorted(self._hashes, hashes)
+        self._hashes, self._places = np.insert(self._hashes, at, hashes), np.insert(self._places, at, places)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and the number of ids of each text (null reads as empty)."""
@@ -87,29 +88,37 @@ class WordEncoder:
         starts, ends = word_spans(data, offsets)
         _, words_of = owners(starts, offsets)
         distinct, first, place = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
-        if len(self._places) > KEPT_WORDS:
+        if len(self._hashes) > KEPT_WORDS:
             self._forget()
-        hashes = distinct.tolist()
-        new = [i for i, h in enumerate(hashes) if h not in self._places]
-        if new:
-            raw = data.tobytes()
-            at = first[new]
-            self._learn([hashes[i] for i in new], [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[at].tolist(), ends[at].tolist())])
-        known = np.fromiter(map(self._places.__getitem__, hashes), np.int64, len(hashes))[place]
+        at = np.searchsorted(self._hashes, distinct)
+        new = np.flatnonzero(np.append(self._hashes, NO_WORD)[at] != distinct)
+        if len(new):
+            begins, stops = starts[first[new]].tolist(), ends[first[new]].tolist()
+            self._learn(distinct[new], [data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(begins, stops)])
+        known = self._places[np.searchsorted(self._hashes, distinct)][place]
         counts = self._counts[known]
         before = np.cumsum(counts) - counts
-        ids = self._ids[np.repeat(self._starts[known] - before, counts) + np.arange(int(counts.sum()))]
+        ids = self._ids[np.repeat(self._starts[known] - before, counts) + np.arange(int(counts.sum()))].astype(np.uint32)
         edges = np.concatenate([[0], np.cumsum(words_of)])
         totals = np.concatenate([[0], np.cumsum(counts)])[edges]
         return ids, np.diff(totals)
 
 
-@lru_cache(maxsize=2)
-def encoder(path: str) -> WordEncoder:
-    """The worker's encoder for a vocabulary file, kept between tasks."""
+@lru_cache(maxsize=1)
+def _loaded(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+@contextmanager
+def encoder(path: str) -> Iterator[WordEncoder]:
+    """The encoder for a vocabulary file. Its words are forgotten afterwards, as a Python worker lives on after its task."""
+    found = _loaded(path)
+    try:
+        yield found
+    finally:
+        found._forget()
+
+
 def with_end_marks(ids: np.ndarray, counts: np.ndarray, mark: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Add ``mark`` after the ids of each text."""
     return np.insert(ids, np.cumsum(counts), mark), counts + 1

@@ -3,8 +3,9 @@
 The ids of all documents, each ended by id 0, are cut into sequences of equal length. A keyed
 permutation gives every sequence a slot in ``0 .. n-1``: a Feistel network shuffles the
 smallest even-bit range that holds ``n`` numbers, and a result outside ``0 .. n-1`` is
-permuted again until it falls inside. Slot numbers need no sort and no table, and the same
-key gives the same order again.
+permuted again until it falls inside. Slot numbers need no sort and no table. The same key
+gives the same order again for the same files read in the same splits: sequences are cut, and
+numbered, within each task's documents.
 
 Each range of slots becomes one shard file of fixed-stride records, so a trainer reads a file
 from front to back and resumes at slot ``s`` by seeking to ``(s - first slot) * stride``.
@@ -87,9 +88,7 @@ def sequences(documents: DataFrame, vocabulary: str, length: int = SEQUENCE_LENG
     """Cut the ids of each task's documents into sequences; the task's last one is filled up with id 0."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, task, turn = encoder(vocabulary).encode, TaskContext.get().partitionId(), 0
-        if len(encoder(vocabulary)) > 1 << 16:
-            raise ValueError("ids of this vocabulary do not fit two bytes")
+        task, turn = TaskContext.get().partitionId(), 0
         pack = zstandard.ZstdCompressor()
         ids, docs = np.zeros(0, np.uint16), np.zeros((2, 0), np.int64)  # docs: where each begins, and its id
 
@@ -114,19 +113,22 @@ def sequences(documents: DataFrame, vocabulary: str, length: int = SEQUENCE_LENG
                 names=["task", "turn", "doc_ids", "n_ids", "ids_crc32", "ids"],
             )
 
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                new, counts = with_end_marks(*encode(part.column("text")))
-                begins = len(ids) + np.cumsum(counts) - counts
-                docs = np.concatenate([docs, [begins, part.column("doc_id").fill_null(NO_ID).to_numpy()]], axis=1)
-                ids = np.concatenate([ids, new.astype(np.uint16)])
-                if whole := len(ids) // length:
-                    yield rows(whole)
-                    ids = ids[whole * length :]
-                    docs = docs[:, max(0, np.searchsorted(docs[0], whole * length, side="right") - 1) :]
-                    docs[0] -= whole * length
-                    if not len(ids):
-                        docs = docs[:, :0]
+        with encoder(vocabulary) as words:
+            if len(words) > 1 << 16:
+                raise ValueError("ids of this vocabulary do not fit two bytes")
+            for batch in batches:
+                for part in text_slices(batch, "text"):
+                    new, counts = with_end_marks(*words.encode(part.column("text")))
+                    begins = len(ids) + np.cumsum(counts) - counts
+                    docs = np.concatenate([docs, [begins, part.column("doc_id").fill_null(NO_ID).to_numpy()]], axis=1)
+                    ids = np.concatenate([ids, new.astype(np.uint16)])
+                    if whole := len(ids) // length:
+                        yield rows(whole)
+                        ids = ids[whole * length :]
+                        docs = docs[:, max(0, np.searchsorted(docs[0], whole * length, side="right") - 1) :]
+                        docs[0] -= whole * length
+                        if not len(ids):
+                            docs = docs[:, :0]
         if len(ids):
             yield rows(1)
 

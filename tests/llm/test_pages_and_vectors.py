@@ -1,10 +1,12 @@
 """Page text and vector search on small inputs made for the test."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.llm.page_text import extract_text, shared_places
+from tablewright.llm.page_text import extract_text, page_lines, shared_places
 from tablewright.llm.vector_search import top_matches
 
 PAGES = "page_id long, url string, html string, text string"
@@ -33,6 +35,44 @@ def test_template_lines_go_where_no_article_is_marked(spark):
     assert found[9] == "Our shop\nown text 9\nand more 9\nCall us"
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ('<article class="post has-comments"><p>body</p></article>', "body"),
+        ('<h2 id="social-policy">A</h2><p id="share-prices">b</p>', "A\nb"),
+        ('<p class="share">Share this<p>Real paragraph', "Real paragraph"),
+        ("<ul><li class='ad'>Buy<li>one<ul><li>two</ul><li>three</ul>", "one\ntwo\nthree"),
+        ("<table><tr><td class='ad'>Buy<td>cell<tr><td>next</table>", "cell\nnext"),
+        ('abc<p class="x', "abc"),
+        ("a < b and c > d", "a < b and c > d"),
+    ],
+)
+def test_usual_markup_loses_no_text(html, text):
+    assert "\n".join(page_lines(html)[1]) == text
+
+
+def test_time_grows_with_the_length_of_a_page():
+    for tags in ("<p>x", "<b>x", "<div>x</i>", "<li>x"):
+        began = time.process_time()
+        assert len("".join(page_lines(tags * (1_000_000 // len(tags)))[1]).replace(" ", "")) == 1_000_000 // len(tags)
+        assert time.process_time() - began < 5
+
+
+def test_template_boxes_go_from_marked_articles(spark):
+    page = "<article><div>Our shop</div><p>own text {0}</p><p>more {0}</p><div>own box {0}</div></article>"
+    rows = [(i, f"http://h.example/p/{i}", page.format(i)) for i in range(40)]
+    rows += [(100 + i, f"http://copy.example/{i}", page.format("same")) for i in range(2)]
+    rows += [(200 + i, f"http://h.example/q/{i}", f"<div>Menu</div><p>text {i}</p>") for i in range(20)]
+    expected = {i: f"own text {i}\nmore {i}\nown box {i}" for i in range(40)} | {200 + i: f"text {i}" for i in range(20)}
+    expected |= {100 + i: "Our shop\nown text same\nmore same\nown box same" for i in range(2)}
+    for partitions in ("1", "7"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        try:
+            assert _texts(spark, rows) == expected
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
 @pytest.mark.parametrize(("a", "b", "n"), [("abcbdab", "bdcaba", 4), ("", "ab", 0), ("aaaa", "aa", 2), ("abc", "xyz", 0)])
 def test_shared_places_form_a_longest_common_subsequence(a, b, n):
     common = [a[i] for i in sorted(shared_places(list(a), list(b)))]

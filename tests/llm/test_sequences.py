@@ -28,7 +28,8 @@ def test_word_encoder_equals_the_tokenizer(plain_ids, spark, sf_dir):
 
     texts = [r.text for r in spark.read.parquet(f"{sf_dir}/documents.parquet").select("text").limit(200).collect()]
     texts += [*ODD_TEXTS, "a<|endoftext|>b <|x", "ΑΣ Σ", "é İ \x01 12ab's!?", "don't"]
-    ids, counts = encoder(default_vocabulary()).encode(pa.array(texts))
+    with encoder(default_vocabulary()) as words:
+        ids, counts = words.encode(pa.array(texts))
     parts = np.split(ids, np.cumsum(counts)[:-1])
     assert all(p.tolist() == plain_ids(t)[:-1] for p, t in zip(parts, texts, strict=True))
 
