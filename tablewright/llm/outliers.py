@@ -7,6 +7,10 @@ estimate is repeated over the three quarters of documents closest to the last on
 settles, so bad documents do not shape the norm they are judged by. Documents far from the
 centre of their group are rejected.
 
+A source with few documents says little about what is usual there. So every estimate counts
+some documents as typical of the whole language, and a language some as typical of all: the
+fewer documents a source has, the more it is judged by its language.
+
 Every step is an aggregate of sums per group over the table of statistics; texts are read once.
 """
 
@@ -29,8 +33,10 @@ WINDOW_WORDS = 8
 MIN_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 CORE_SHARE = 0.75
-MIN_GROUP = 100
-STEPS = 10
+# So many documents typical of the next wider group are added to every group.
+PRIOR = 30
+# An estimate has settled when no centre moves farther; a few documents at the core's edge may keep alternating, so steps are limited.
+SETTLED, MOST_STEPS = 1e-3, 40
 # Squared distance beyond which a document is an outlier: the 99.9% point of chi-square for five
 # values, times the factor by which the three quarters closest to the centre understate the spread.
 LIMIT = 20.5 * 1.41
@@ -126,50 +132,60 @@ def distance(x: list[Column], centre: Column, inverse: Column) -> Column:
 
 
 def _estimates(size: int):
-    """Centre and inverse spread of each group from its sums of values and products."""
+    """Centre and inverse spread of each group from its mean values and products."""
     pairs = list(combinations_with_replacement(range(size), 2))
 
     def solve(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
-            centres, inverses = [], []
-            for n, sums, products in zip(f["n"], f["sums"], f["products"]):
-                centre, spread = np.asarray(sums) / n, np.zeros((size, size))
-                for (i, j), p in zip(pairs, products):
-                    spread[i, j] = spread[j, i] = p / n - centre[i] * centre[j]
-                centres.append(centre)
+            inverses = []
+            for means in f["means"]:
+                spread = np.zeros((size, size))
+                for (i, j), p in zip(pairs, means[size:]):
+                    spread[i, j] = spread[j, i] = p - means[i] * means[j]
                 inverses.append(np.linalg.inv(spread + np.diag(np.square(SMALLEST_SPREAD))).ravel())
-            yield pd.DataFrame({"of": f["fit"], "centre": centres, "inverse": inverses})
+            yield pd.DataFrame({"of": f["own"], "centre": [m[:size] for m in f["means"]], "inverse": inverses})
 
     return solve
 
 
+def _blended(groups: DataFrame, size: int) -> DataFrame:
+    """``own, means`` of each group from the sums of all: its own, then its language's, then everyone's."""
+    total = [F.sum("n").alias("n"), F.array(*[F.sum(F.get("sums", F.lit(i))) for i in range(size)]).alias("sums")]
+    every = groups.agg(*total).select(F.transform("sums", lambda x: x / F.col("n")).alias("prior"))  # one row
+    mean = F.zip_with("sums", "prior", lambda x, p: (x + PRIOR * p) / (F.col("n") + PRIOR))
+    wide = groups.groupBy("wide").agg(*total).crossJoin(F.broadcast(every)).select("wide", mean.alias("prior"))
+    return groups.join(wide, "wide").select("own", mean.alias("means"))
+
+
 def distances(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Add ``distance`` from the robust centre of the row's ``fit`` group."""
+    """Add ``distance`` from the robust centre of the row's group ``own``, which is part of the group ``wide``."""
     x = [F.col(c) for c in columns]
     quartiles = [F.percentile(F.round(c, 3), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))) for c in x]  # few distinct values
-    start = rows.groupBy(F.col("fit").alias("of")).agg(*[q.alias(c) for q, c in zip(quartiles, columns)])
+    start = rows.groupBy(F.col("own").alias("of")).agg(*[q.alias(c) for q, c in zip(quartiles, columns)])
     widths = [F.pow((F.get(c, F.lit(2)) - F.get(c, F.lit(0))) / 1.35, 2) + s * s for c, s in zip(columns, SMALLEST_SPREAD)]
     diagonal = [1 / widths[i] if i == j else F.lit(0.0) for i in range(len(x)) for j in range(len(x))]
     state = landed(start.select("of", F.array(*[F.get(c, F.lit(1)) for c in columns]).alias("centre"), F.array(*diagonal).alias("inverse")), "robust-centres")
-    products = [F.sum(x[i] * x[j]) for i, j in combinations_with_replacement(range(len(x)), 2)]
-    sums = [F.count("*").alias("n"), F.array(*map(F.sum, x)).alias("sums"), F.array(*products).alias("products")]
+    products = [x[i] * x[j] for i, j in combinations_with_replacement(range(len(x)), 2)]
+    sums = [F.count("*").alias("n"), F.array(*map(F.sum, [*x, *products])).alias("sums")]
     rank = F.round(F.log(F.col("distance") + 1e-3), 2)
-    for _ in range(STEPS):
-        measured = rows.join(state, rows.fit == state.of).withColumn("distance", distance(x, F.col("centre"), F.col("inverse")))
+    for _ in range(MOST_STEPS):
+        measured = rows.join(state, rows.own == state.of).withColumn("distance", distance(x, F.col("centre"), F.col("inverse")))
         # one row per group, written so that joins know how small it is and a large group is not gathered
         edge = landed(measured.groupBy(F.col("of").alias("edge_of")).agg(F.percentile(rank, CORE_SHARE).alias("edge")), "robust-cores")
-        core = measured.join(edge, F.col("fit") == F.col("edge_of")).where(rank <= F.col("edge"))
-        state = landed(core.groupBy("fit").agg(*sums).mapInPandas(_estimates(len(x)), state.schema), "robust-centres")
-    return rows.join(state, rows.fit == state.of).withColumn("distance", distance(x, F.col("centre"), F.col("inverse"))).drop("of", "centre", "inverse")
+        core = measured.join(edge, F.col("own") == F.col("edge_of")).where(rank <= F.col("edge"))
+        groups = landed(core.groupBy("own", "wide").agg(*sums), "robust-sums")
+        before, state = state, landed(_blended(groups, len(x) + len(products)).mapInPandas(_estimates(len(x)), state.schema), "robust-centres")
+        moved = F.exists(F.zip_with("centre", "old", lambda a, b: F.abs(a - b)), lambda d: d > SETTLED)
+        if state.join(before.select("of", F.col("centre").alias("old")), "of").where(moved).isEmpty():
+            break
+    return rows.join(state, rows.own == state.of).withColumn("distance", distance(x, F.col("centre"), F.col("inverse"))).drop("of", "centre", "inverse")
 
 
 def judge_documents(documents: DataFrame) -> DataFrame:
     """Counts of each document, whether it fails the fixed rules, and whether it is kept.
 
-    Documents that fail the fixed rules take no part in the estimates. Sources with fewer than
-    100 others in a language are judged together by language, and small languages together. Reads
-    ``doc_id``, ``text``, ``lang`` and ``source``; nulls in the last two form groups of their own.
-    A null text has no words and fails. Each row is judged by itself, also if it repeats an id.
+    Documents that fail the fixed rules take no part in the estimates. Reads ``doc_id``,
+    ``text``, ``lang`` and ``source``; nulls in the last two form groups of their own. A null text has no words and fails. Each row is judged by itself, also if it repeats an id.
     """
     texts = documents.select("doc_id", F.col("lang").cast("string").alias("lang"), F.col("source").cast("string").alias("source"), F.col("text").cast("string").alias("text"))
     schema = f"doc_id {dict(texts.dtypes)['doc_id']}, lang string, source string, " + ", ".join(f"{c} long" for c in COUNTS)
@@ -178,11 +194,7 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     keys = {"own": F.xxhash64("lang", F.col("lang").isNull(), "source", F.col("source").isNull()), "wide": F.xxhash64("lang", F.col("lang").isNull())}
     counted = landed(texts.mapInArrow(_count_rows, schema).withColumns({"base_failed": failed, **keys, **dict(zip(names, statistics()))}), "text-counts")
     passing = counted.where(~F.col("base_failed"))
-    groups = passing.groupBy("own", "wide").count()
-    small = groups.where(F.col("count") < MIN_GROUP).groupBy("wide").agg(F.sum("count").alias("together"))
-    fit = F.when(F.col("count") >= MIN_GROUP, F.col("own")).when(F.col("together") >= MIN_GROUP, F.col("wide")).otherwise(F.lit(0))
-    fits = landed(groups.join(small, "wide", "left").select("own", fit.alias("fit")), "outlier-groups")
-    judged = distances(passing.join(fits, "own"), names)
+    judged = distances(passing, names)
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     rejected = counted.where("base_failed").select(*columns, F.lit(False).alias("kept"), F.lit(None).cast("double").alias("distance"))
     return judged.select(*columns, (F.col("distance") <= LIMIT).alias("kept"), "distance").union(rejected)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tablewright.llm import near_duplicates
+from tablewright.llm import near_duplicates, outliers
 from tablewright.llm.boilerplate_lines import remove_shared_lines
 from tablewright.llm.mixing import mix_sources, take_mix
 from tablewright.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
@@ -193,6 +193,36 @@ def test_outliers_go_and_usual_documents_stay(spark, odd_documents, no_documents
     assert judge_documents(no_documents).count() == 0
 
 
+def test_distances_equal_a_plain_estimate(spark):
+    rng = np.random.default_rng(2)
+    groups = [(0, 0, 200), (1, 0, 40), (2, 0, 1), (3, 1, 90), (4, 2, 3)]
+    own, wide = (np.concatenate([[g[i]] * g[2] for g in groups]) for i in (0, 1))
+    x = rng.normal(size=(len(own), 5)) * [0.2, 0.1, 0.1, 0.3, 0.2] + own[:, None] * 0.1
+    x[::17] += 3
+    table = spark.createDataFrame([(int(o), int(w), *map(float, v)) for o, w, v in zip(own, wide, x)], "own long, wide long, a double, b double, c double, d double, e double")
+    found = sorted((r.own, r.a, r.distance) for r in outliers.distances(table, list("abcde")).collect())
+
+    smallest = np.diag(np.square(outliers.SMALLEST_SPREAD))
+    quartiles = {g: np.quantile(np.round(x[own == g], 3), [0.25, 0.5, 0.75], axis=0) for g in set(own.tolist())}
+    state = {g: (q[1], np.linalg.inv(np.diag(((q[2] - q[0]) / 1.35) ** 2) + smallest)) for g, q in quartiles.items()}
+    measure = lambda g: np.einsum("ni,ij,nj->n", x[own == g] - state[g][0], state[g][1], x[own == g] - state[g][0])
+    while True:
+        core = np.zeros(len(x), bool)
+        for g in state:
+            rank = np.round(np.log(measure(g) + 1e-3), 2)
+            core[np.flatnonzero(own == g)[rank <= np.quantile(rank, 0.75)]] = True
+        values = np.concatenate([x, np.einsum("ni,nj->nij", x, x).reshape(len(x), -1)], axis=1)
+        lean = lambda rows, prior: (values[rows].sum(axis=0) + 30 * prior) / (rows.sum() + 30)
+        before, state = state, {}
+        for g, w, _ in groups:
+            m = lean(core & (own == g), lean(core & (wide == w), values[core].mean(axis=0)))
+            state[g] = (m[:5], np.linalg.inv(m[5:].reshape(5, 5) - np.outer(m[:5], m[:5]) + smallest))
+        if all(np.abs(state[g][0] - before[g][0]).max() <= 1e-3 for g in state):
+            break
+    expected = sorted((g, a, d) for g in state for a, d in zip(x[own == g][:, 0], measure(g)))
+    assert np.allclose(found, expected, rtol=1e-6)
+
+
 def test_cut_up_texts_go_and_a_repeated_line_does_no_harm(spark):
     rng = random.Random(7)
     usual = [_prose(rng, rng.randint(60, 200)) for _ in range(300)]
