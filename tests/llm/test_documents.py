@@ -112,6 +112,25 @@ def test_mix_reaches_targets_and_repeats_itself(spark):
     assert all(repeats[i] * r.size == r.taken for i, r in rows.items())
 
 
+def test_targets_equal_sharing_out_by_hand(spark):
+    # words per source; weights 3, 1, 2, 3, 1 by code point, the null source last
+    words = {"B": 100, "a": 4000, "b": 900, "é": 2000, None: 500}
+    rows = [(i, "w " * n, "en", s) for s, total in words.items() for i, n in enumerate([total // 2, total - total // 2])]
+    left, targets, weights = 1.5 * sum(words.values()), {}, dict(zip(words, (3, 1, 2, 3, 1)))
+    while True:
+        share = {s: left * w / sum(weights.values()) for s, w in weights.items()}
+        full = [s for s in share if share[s] > 2 * words[s]]
+        if not full:
+            break
+        for s in full:
+            targets[s] = 2.0 * words[s]
+            left -= targets[s]
+            del weights[s]
+    targets |= share
+    found = {r.source_size: r.target for r in mix_sources(spark.createDataFrame(rows, SCHEMA))[0].collect()}
+    assert found == pytest.approx({words[s]: t for s, t in targets.items()})
+
+
 def test_mix_of_odd_rows(odd_documents, no_documents):
     taken, rule = mix_sources(odd_documents)
     assert taken.count() == odd_documents.count()
@@ -240,6 +259,26 @@ def test_personal_data_patterns():
     assert kinds == [(0, "a.b@c-d.example"), (1, "10.0.0.255"), (2, "4111 1111 1111 1111"), (3, "+1 (555) 010-9999")]
 
 
+def _luhn(digits):
+    doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+    return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+
+def test_patterns_equal_a_plain_search():
+    digits = lambda m: re.sub("[^0-9]", "", m)
+    kinds = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", lambda m: True),
+        (r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
+        (r"[0-9](?:[\x20-]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and _luhn(digits(m))),
+        (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    ]
+    rng = random.Random(3)
+    for _ in range(3000):
+        text = "".join(rng.choices(["4", "1", "0", "255", " ", "-", ".", "@", "+", "(", ")", "a", "é", "4111 1111 1111 1111"], k=rng.randint(0, 40)))
+        expected = sorted((m.start(), k, m.end()) for k, (pattern, ok) in enumerate(kinds) for m in re.finditer(pattern, text) if ok(m[0]))
+        assert sorted((a, k, b) for a, k, b in find_personal_data(text)) == expected, text
+
+
 def test_names_seen_once_are_generalised(spark):
     rng = random.Random(11)
     common = [_prose(rng, 1) for _ in range(40)]
