@@ -35,18 +35,13 @@ def _epoch_micros(name: str) -> Column:
     )
 
 
-def latest_per_key(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_col: str = "fetched_at",
-) -> DataFrame:
-    """One current row per key: rows with the greatest ``order_col`` win.
+def newest_row_per_key(df: DataFrame, keys: Sequence[str], order_col: str = "fetched_at") -> DataFrame:
+    """Per key, the other columns of its newest row as the struct ``row``; NULL where newest rows differ.
 
-    Exact copies among the winners count once. When the winners still differ, the key is
-    a conflict and is left out. This is one aggregation on ``keys``: per key it keeps the
-    largest and the smallest row among those with the greatest ``order_col``, and the key
-    survives when the two are equal. The aggregation is partial per task, so a record
-    landed many times collapses before the shuffle.
+    Exact copies count once. This is one aggregation on ``keys``: per key it keeps the largest
+    and the smallest row among those with the greatest ``order_col``, and they agree when the
+    two are equal. The aggregation is partial per task, so a record landed many times
+    collapses before the shuffle.
     """
     others = [c for c in df.columns if c not in keys]
     row = F.struct(*[F.col(c) for c in others])
@@ -62,9 +57,34 @@ def latest_per_key(
         F.max(F.struct(rank.alias("o"), row.alias("r"))).alias("_hi"),
         F.min(F.struct((-rank).alias("o"), row.alias("r"))).alias("_lo"),
     )
-    return agg.where(F.col("_hi.r").eqNullSafe(F.col("_lo.r"))).select(
-        *[F.col(c) if c in keys else F.col(f"_hi.r.`{c}`").alias(c) for c in df.columns]
-    )
+    return agg.select(*keys, F.when(F.col("_hi.r").eqNullSafe(F.col("_lo.r")), F.col("_hi.r")).alias("row"))
+
+
+def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str = "fetched_at") -> DataFrame:
+    """One current row per key: rows with the greatest ``order_col`` win.
+
+    When the winners still differ, the key is a conflict and is left out.
+    """
+    newest = newest_row_per_key(df, keys, order_col).where(F.col("row").isNotNull())
+    return newest.select(*[F.col(c) if c in keys else F.col(f"row.`{c}`").alias(c) for c in df.columns])
+
+
+def join_as_of(left: DataFrame, right: DataFrame, on: Sequence[str], at: str, order: Sequence[str]) -> DataFrame:
+    """Every left row with ``known``: the right row of its key that was the newest at its time.
+
+    Right rows count from their own ``at`` on; of those not after the left row's ``at`` the
+    greatest in ``(at, *order)`` wins. ``known`` is a struct of the right columns, NULL where
+    there is none, also for keys with a NULL. Left rows are neither lost nor repeated.
+
+    Right rows are first reduced to one per key and ``at``. Both sides then meet in one shuffle
+    by key and are read in order of time, so no pair of rows is formed that is not in the result.
+    """
+    known = right.dropna(subset=[*on, at]).groupBy(*on, at).agg(F.max_by(F.struct(*right.columns), F.struct(*order)).alias("known"))
+    asked = left.select(*on, at, F.struct(*left.columns).alias("_row"))
+    so_far = Window.partitionBy(*on).orderBy(F.col(at), F.col("_row").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    both = asked.unionByName(known, allowMissingColumns=True)
+    found = both.withColumn("known", F.last("known", ignorenulls=True).over(so_far)).where(F.col("_row").isNotNull())
+    return found.select("_row.*", "known")
 
 
 def top_k_per_group(
