@@ -66,6 +66,28 @@ def wide_tables(files: DataFrame) -> DataFrame:
     return build_wide_table(*(exported_rows(files, t) for t in ("learners", "career_paths", "job_roles")), within=EXPORT_KEY)
 
 
+def lifecycles(files: DataFrame, wide: DataFrame) -> DataFrame:
+    """Each learner of each source over all its exports: first and last seen, completed, left.
+
+    A learner left with the source's first export after the last one that held it; one who was
+    absent for a while and came back has not left. ``wide`` holds the exports' wide tables.
+    """
+    by_time = Window.partitionBy("source_id").orderBy("exported_at")
+    following = exports_of(files).select("source_id", F.col("exported_at").alias("last_seen"), F.lead("exported_at").over(by_time).alias("left_at"))
+    # a learner's rows in one export become one first, so that exports are counted without collecting them
+    seen = wide.where(F.col("uuid").isNotNull()).groupBy(*EXPORT_KEY, "uuid").agg(F.max("_completed_path").alias("_completed"))
+    learners = seen.groupBy("source_id", "uuid").agg(
+        F.min("exported_at").alias("first_seen"),
+        F.max("exported_at").alias("last_seen"),
+        F.count(F.lit(1)).alias("exports"),
+        F.min(F.when(F.col("_completed"), F.col("exported_at"))).alias("completed_at"),
+    )
+    outcome = F.when(F.col("completed_at").isNotNull(), "completed").when(F.col("left_at").isNotNull(), "left").otherwise("active")
+    return learners.join(following, ["source_id", "last_seen"], "left").select(
+        "source_id", "uuid", "first_seen", "last_seen", "exports", "completed_at", "left_at", outcome.alias("outcome")
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -74,6 +96,12 @@ def learner_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes_between_exports(read_table(spark, data_dir, "source_exports"))
 
 
+def learner_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each learner joined, first completed a path and left, to measure completion and churn."""
+    files = read_table(spark, data_dir, "source_exports")
+    return lifecycles(files, wide_tables(files))
+
+
 def relational_source_copy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the newest export of every learner database and replace the published wide table."""
     files = read_table(spark, data_dir, "source_exports")

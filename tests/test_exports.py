@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from tablewright.plans.exports import changed_source_refresh, changes_between_exports, relational_source_copy
+from tablewright.plans.exports import changed_source_refresh, changes_between_exports, learner_lifecycle, relational_source_copy
 from tablewright.sources.exports import exported_rows
 
 HEADER = "uuid,name,dob,sex,contact_info,job_id,num_course_taken,current_career_path_id,time_spent_hrs\n"
@@ -68,3 +68,25 @@ def test_copy_holds_the_newest_export_whole(spark, tmp_path):
     copy = relational_source_copy(spark, str(tmp_path), f"{tmp_path}/copy")
     assert copy.columns[:3] == ["source_id", "uuid", "name"] and "exported_at" not in copy.columns
     assert sorted((r.source_id, r.uuid, r.name) for r in copy.collect()) == [(7, 2, "Ann"), (7, 3, "Bo")]
+
+
+def test_lifecycles_follow_learners_through_absence_and_completion(spark, tmp_path):
+    files = exports(
+        spark,
+        (1, 1, [learner(1), learner(2), learner(2, name="Bo"), learner(3, hours="20.0"), learner(4, hours="20.5")]),
+        (2, 2, [learner(2), learner(3, hours="21"), learner("")]),
+        (3, 3, [learner(1), learner(3)]),
+        (4, 4, []),
+    )
+    other = files.where("exported_at = '2024-01-01'").selectExpr("file_id + 100 AS file_id", "8L AS source_id", *files.columns[2:])
+    # the last export has no learners file, which is an empty table
+    files.where("NOT (exported_at = '2024-01-04' AND table_name = 'learners')").unionAll(other).write.parquet(f"{tmp_path}/source_exports.parquet")
+    rows = learner_lifecycle(spark, str(tmp_path)).collect()
+    found = {r.uuid: tuple(r)[2:] for r in rows if r.source_id == 7}
+    assert found == {
+        1: (day(1), day(3), 2, None, day(4), "left"),
+        2: (day(1), day(2), 2, None, day(3), "left"),
+        3: (day(1), day(3), 3, day(2), day(4), "completed"),
+        4: (day(1), day(1), 1, day(1), day(2), "completed"),
+    }
+    assert {r.uuid: (r.left_at, r.outcome) for r in rows if r.source_id == 8} == {1: (None, "active"), 2: (None, "active"), 3: (None, "active"), 4: (None, "completed")}
