@@ -209,6 +209,51 @@ def with_candidates(counted: DataFrame, words: DataFrame) -> DataFrame:
     )
 
 
+# How a letter of a guess may be tied to the secret: at its place, anywhere, or not at all.
+TIES = 3
+PATTERNS = TIES**WORD_LENGTH
+
+
+def _demands(word: str) -> Column:
+    """What each of the ``PATTERNS`` ways to tie the letters of ``word`` demands of a secret, as numbers.
+
+    The number holds the letters that must stand at their places, and below them one bit for
+    each other letter that the secret must hold somewhere. A word meets exactly its own demands.
+    """
+    ties = [f"(x div {TIES**i}) % {TIES}" for i in range(WORD_LENGTH)]
+    letters = [f"(ascii(substring({word}, {i}, 1)) - 64)" for i in range(1, WORD_LENGTH + 1)]
+    placed = " + ".join(f"if({t} = 0, {c}, 0) * {27**i}L" for i, (t, c) in enumerate(zip(ties, letters)))
+    bits = lambda tie: " | ".join(f"if({t} = {tie}, shiftleft(1L, {c} - 1), 0L)" for t, c in zip(ties, letters))
+    return F.expr(f"transform(sequence(0, {PATTERNS - 1}), x -> shiftleft({placed}, 26) + (({bits(1)}) & ~({bits(0)})))")
+
+
+def first_guess_values(words: DataFrame) -> DataFrame:
+    """For each of the distinct ``words`` as the first guess: how the possible secrets fall apart.
+
+    ``patterns`` counts the different marks it can get, ``worst_left`` is the most words that
+    share one, and ``squares`` the sum of the squared numbers of words over all patterns.
+
+    No guess is tried against every secret. A secret's words are counted once by what they
+    fulfil (letters at places, letters anywhere), and a guess looks up its own 243 demands, so the work grows
+    with the number of words and not with its square. The words with a letter present but not at its place are
+    those that hold it less those that have it there, and the words without it are all less those that hold it; taking
+    these differences letter by letter turns the counts of demands into counts of patterns.
+    """
+    demands = words.select("word", F.posexplode(_demands("word")).alias("x", "demand"))
+    met = words.select(F.explode(F.array_distinct(_demands("word"))).alias("demand")).groupBy("demand").agg(F.count(F.lit(1)).alias("n"))
+    counted = demands.join(met, "demand").groupBy("word").agg(F.sort_array(F.collect_list(F.struct("x", "n"))).alias("_n"))
+    counts = counted.select("word", F.col("_n.n").alias("n"))
+    for i in range(WORD_LENGTH):
+        step = TIES**i
+        counts = counts.select("word", F.expr(f"transform(n, (v, x) -> if((x div {step}) % {TIES} = 0, v, v - n[x - {step}]))").alias("n"))
+    return counts.select(
+        "word",
+        F.size(F.filter("n", lambda v: v > 0)).cast("long").alias("patterns"),
+        F.array_max("n").alias("worst_left"),
+        F.aggregate("n", F.lit(0).cast("long"), lambda total, v: total + v * v).alias("squares"),
+    )
+
+
 def latest_marks(scores: DataFrame) -> DataFrame:
     """Per session and letter, the mark of its occurrence with the greatest (turn, pos)."""
     return scores.groupBy("session_id", "letter").agg(

@@ -14,6 +14,7 @@ from tablewright.operators.wordgame import (
     corpus_tokens,
     counted_guesses,
     distribution,
+    first_guess_values,
     latest_marks,
     outcomes,
     pick_by_hash,
@@ -24,7 +25,7 @@ from tablewright.operators.wordgame import (
     with_candidates,
     words_of_length,
 )
-from tablewright.session import run_folder
+from tablewright.session import reliable_checkpoint, run_folder
 from tablewright.sources.files import write_lines
 from tablewright.sources.tables import read_table
 
@@ -102,6 +103,13 @@ def remaining_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_candidates(_counted(spark, data_dir), words_of_length(_words(spark, data_dir), 5))
 
 
+def opening_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate word ranked as a first guess by how many words would still fit after it."""
+    words = reliable_checkpoint(words_of_length(_words(spark, data_dir), 5))
+    ranked = with_global_positions(first_guess_values(words), [F.col("squares"), F.col("word")])
+    return ranked.select("word", "patterns", "worst_left", (F.col("squares") / words.count()).alias("mean_left"), F.col("_end").alias("rank"))
+
+
 def latest_letter_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per session, the last mark each letter received."""
     return latest_marks(score_guesses(_counted(spark, data_dir)))
@@ -194,6 +202,15 @@ SELECT l.session_id, l.turn, l.guess,
        n AS candidates_after, t.sec IN (SELECT word FROM five) AS secret_listed
 FROM left_over l JOIN turns t ON t.session_id = l.session_id AND t.turn = l.turn AND t.counted
 """
+# Every word tried as the first guess against every word.
+OPENING_SQL = "WITH " + _WORDS_CTE + """,
+five AS (SELECT DISTINCT upper(word) AS word FROM words WHERE length(word) = 5),
+marked AS (SELECT g.word, [CASE WHEN g.word[i] = s.word[i] THEN 2 WHEN contains(s.word, g.word[i]) THEN 1 ELSE 0 END FOR i IN range(1, 6)] AS marks
+           FROM five g, five s),
+alike AS (SELECT word, marks, count(*) AS n FROM marked GROUP BY word, marks),
+guesses AS (SELECT word, count(*) AS patterns, max(n) AS worst_left, sum(n * n) AS squares, sum(n) AS total FROM alike GROUP BY word)
+SELECT word, patterns, worst_left, squares / total AS mean_left, row_number() OVER (ORDER BY squares, word) AS rank FROM guesses
+"""
 # Last mark per session and letter.
 LETTER_STATE_SQL = "WITH " + _VALIDATED_CTE + """
 SELECT session_id, letter, arg_max(mark, turn * 100 + pos) AS mark FROM scores GROUP BY session_id, letter
