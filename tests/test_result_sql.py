@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows, rows_of_duck, rows_of_spark
-from tablewright.plans import game_logs, ingest, leaderboards, requests, rosters, runs, subscribers, words
+from tablewright.plans import game_logs, ingest, leaderboards, requests, rosters, runs, subscribers, totals_history, words
 from tablewright.streaming import attempt_outcomes, game_log_upsert, run_log_audit
 
 CASES = [
@@ -38,6 +38,7 @@ CASES = [
     ("toi_seconds", game_logs.toi_seconds, game_logs.TOI_SECONDS_SQL),
     ("latest_game_records", game_logs.latest_game_records, game_logs.LATEST_RECORDS_SQL),
     ("combined_game_logs", game_logs.combined_game_logs, game_logs.COMBINED_SQL),
+    ("season_totals_history", totals_history.season_totals_history, totals_history.TOTALS_HISTORY_SQL),
     ("season_date_bounds", game_logs.season_date_bounds, game_logs.SEASON_BOUNDS_SQL),
     ("team_season_totals", game_logs.team_season_totals, game_logs.TEAM_TOTALS_SQL),
     ("recent_form", game_logs.recent_form, game_logs.RECENT_FORM_SQL),
@@ -61,6 +62,7 @@ CASES = [
     ("word_frequency", words.word_frequency, words.WORD_FREQUENCY_SQL),
     ("validate_attempts", words.validate_attempts, words.VALIDATE_SQL),
     ("score_attempts", words.score_attempts, words.SCORE_SQL),
+    ("opening_words", words.opening_words, words.OPENING_SQL),
     ("remaining_candidates", words.remaining_candidates, words.REMAINING_SQL),
     ("latest_letter_state", words.latest_letter_state, words.LETTER_STATE_SQL),
     ("session_outcomes", words.session_outcomes, words.OUTCOMES_SQL),
