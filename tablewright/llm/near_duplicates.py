@@ -38,7 +38,9 @@ BANDS, BAND_WIDTH = 46, 6
 BLOCK_SHINGLES = 1_000_000
 # One in so many blocks' worth of a large group's documents goes to every block.
 PILOT_SHARE = 8
-FILTER_SIZE = 1 << 18
+# Places in the filter of compared documents: so many for each of them, and 64 MB of bits at most.
+PLACES_EACH, MOST_PLACES = 16, 1 << 29
+BITMAP_BITS = 1 << 15
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -96,7 +98,7 @@ def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [part.column("doc_id"), pa.array(counts), pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(bands.ravel().view(np.int64)))],
                 names=["doc_id", "n_shingles", "set_a", "set_b", "bands"],
-            )
+            )
 
 
 def joining_links(shingles: np.ndarray, counts: np.ndarray, ids: np.ndarray, percent: int, joined: int = 0) -> list[tuple[int, int]]:
@@ -135,6 +137,22 @@ def joining_links(shingles: np.ndarray, counts: np.ndarray, ids: np.ndarray, per
     return links
 
 
+def likely_among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``doc_id`` is a ``vertex`` of ``wanted``, and a few others.
+
+    A place in a broadcast bitmap is marked for each wanted id, so that most other texts stay out
+    of the shuffle that follows. The bitmap grows with the number of wanted ids up to 64 MB, enough for 33
+    million; with many more it lets most texts through, which costs time and changes no result.
+    """
+    places = min(MOST_PLACES, max(BITMAP_BITS, 1 << (wanted.count() * PLACES_EACH - 1).bit_length()))
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(places))
+    marked = wanted.select(place("vertex").alias("place")).groupBy(F.expr(f"place div {BITMAP_BITS}").alias("map"))
+    maps = marked.agg(F.bitmap_construct_agg(F.expr(f"place % {BITMAP_BITS}")).alias("bits"))
+    found = texts.withColumn("place", place("doc_id")).join(F.broadcast(maps), F.expr(f"place div {BITMAP_BITS} = map"))
+    byte = f"cast(conv(hex(substring(bits, cast(place % {BITMAP_BITS} div 8 AS int) + 1, 1)), 16, 10) AS int)"
+    return found.where(f"({byte} & shiftleft(1, cast(place % 8 AS int))) <> 0").select(texts.columns)
+
+
 def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     """The group of each document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -172,11 +190,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     def links_among(dealt: DataFrame) -> DataFrame:
         """Links within each ``bundle, i, j``; ``joined`` is 1 for documents known to be connected."""
         dealt = landed(dealt, "compared-blocks")
-        # at most ``FILTER_SIZE`` small numbers, whatever the corpus: most texts without a candidate stay out of the shuffle
-        place = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_SIZE)).cast("int")
-        wanted = F.broadcast(dealt.select(place("vertex").alias("place")).distinct())
-        likely = texts.join(wanted, place("doc_id") == F.col("place"), "left_semi")
-        compared = likely.join(dealt, F.col("doc_id") == F.col("vertex")).select("doc_id", "text", "bundle", "i", "j", "joined")
+        compared = likely_among(texts, dealt).join(dealt, F.col("doc_id") == F.col("vertex")).select("doc_id", "text", "bundle", "i", "j", "joined")
         return landed(compared.groupBy("bundle", "i", "j").applyInArrow(compare, "a long, b long"), "confirmed-links")
 
     hashed, of_group = F.xxhash64("vertex"), -1 - F.col("component")

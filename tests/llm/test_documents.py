@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.llm import near_duplicates, outliers
 from tablewright.llm.boilerplate_lines import remove_shared_lines
@@ -77,6 +78,16 @@ def test_groups_larger_than_a_block_lose_no_link(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(_linked(texts, 85)))
 
 
+@pytest.mark.parametrize("places", [1 << 15, 1 << 29])
+def test_filter_lets_all_wanted_texts_through_and_few_others(spark, monkeypatch, places):
+    monkeypatch.setattr(near_duplicates, "MOST_PLACES", places)
+    texts = spark.range(-50_000, 50_000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
+    wanted = texts.where("doc_id % 25 = 0").select(F.col("doc_id").alias("vertex"))
+    found = near_duplicates.likely_among(texts, wanted).agg(F.count_if("doc_id % 25 = 0"), F.count("*")).first()
+    assert found[0] == 4000 and found[1] < (20_000 if places == 1 << 15 else 12_000)
+    assert near_duplicates.likely_among(texts, wanted.limit(0)).count() == 0
+
+
 def test_near_duplicates_of_odd_rows(odd_documents, no_documents):
     rows = without_near_duplicates(odd_documents)
     assert rows.columns == odd_documents.columns
