@@ -14,6 +14,7 @@ from tablewright.functions.parse import save_ratio
 from tablewright.operators.effects import crossed_effects
 from tablewright.plans.game_logs import latest_goalie_games
 from tablewright.plans.leaderboards import REGULAR_SEASON
+from tablewright.session import reliable_checkpoint
 
 # Shots' worth of average play added to every goalie and opponent; keeps effects of few shots near 0.
 PRIOR_SHOTS = 100.0
@@ -30,6 +31,7 @@ def adjusted_save_rates(goalie_games: DataFrame, prior_shots: float = PRIOR_SHOT
     met = games.groupBy("seasonId", "playerId", opponent).agg(
         F.count(F.lit(1)).alias("gamesPlayed"), F.sum("shotsAgainst").alias("shotsAgainst"), F.sum("goalsAgainst").alias("goalsAgainst")
     )
+    met = reliable_checkpoint(met)  # small, and used in every step below
     rate = save_ratio("goalsAgainst", "shotsAgainst")
     sums = [F.sum(c).alias(c) for c in ("gamesPlayed", "shotsAgainst", "goalsAgainst")]
     league = met.groupBy("seasonId").agg(*sums).select("seasonId", rate.alias("league_pct"))
