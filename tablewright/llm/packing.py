@@ -65,7 +65,7 @@ def encoded_pieces(documents: DataFrame, vocabulary: str, capacity: int = CAPACI
                         [part.column("doc_id").take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length),
                          pa.array(sums, pa.int64()), pa.array(np.full(len(row), task, np.int32)), pa.array(turn)],
                         names=["doc_id", "piece", "start", "length", "ids_crc32", "task", "turn"],
-                    )
+                    )
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return texts.mapInArrow(encode, PIECES)

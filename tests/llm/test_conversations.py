@@ -64,7 +64,7 @@ def test_report_and_repaired_turns(spark):
     rows = [
         (1, 0, "user", "Hi."), (1, 1, "assistant", "Hello!"), (1, 1, "assistant", "Hello!"), (1, 4, "user", "And"), (1, 5, "user", " \t"),
         (2, None, None, None), (2, None, None, None), (None, 3, "user", "é" * 200_000 + "."), (3, 1, "system", "Be kind."),
-    ]
+    ]
     table = spark.createDataFrame([(*r, "x") for r in rows], SCHEMA).repartition(3)
     found = {r.conv_id: tuple(r)[1:] for r in repair_report(repair_conversations(table)).collect()}
     digest = lambda text: hashlib.sha256(text.encode()).hexdigest()

@@ -83,7 +83,7 @@ def test_filter_lets_all_wanted_texts_through_and_few_others(spark, monkeypatch,
     monkeypatch.setattr(near_duplicates, "MOST_PLACES", places)
     texts = spark.range(-50_000, 50_000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
     wanted = texts.where("doc_id % 25 = 0").select(F.col("doc_id").alias("vertex"))
-    found = near_duplicates.likely_among(texts, wanted).agg(F.count_if("doc_id % 25 = 0"), F.count("*")).first()
+    found = near_duplicates.likely_among(texts, wanted).agg(F.count_if(F.col("doc_id") % 25 == 0), F.count("*")).first()
     assert found[0] == 4000 and found[1] < (20_000 if places == 1 << 15 else 12_000)
     assert near_duplicates.likely_among(texts, wanted.limit(0)).count() == 0
 
