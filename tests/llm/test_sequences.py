@@ -93,20 +93,24 @@ def test_shards_hold_all_ids_at_their_slots(odd_documents, plain_ids, tmp_path):
     assert {d for r in index for d in r.doc_ids} == {r.doc_id for r in odd_documents.select(F.col("doc_id")).collect()}
 
 
-def test_records_are_the_plain_ids_in_permuted_order(spark, plain_ids, tmp_path):
-    texts = [f"text {i} " * (i % 23) for i in range(90)]
+@pytest.mark.parametrize("partitions", [1, 2, 3])
+def test_records_are_the_plain_ids_in_permuted_order(spark, plain_ids, tmp_path, partitions):
+    texts = [f"text {i} " * (i % 23) for i in range(90)] + ["long text " * 300, None]
+    documents = spark.createDataFrame([*enumerate(texts), (None, "no id"), (7, "text 7 " * 7)], "doc_id long, text string")
     out = str(tmp_path / "shards")
-    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
-    index = {r.slot: r for r in write_training_order(documents, out, default_vocabulary(), key=5, length=16, slots_per_shard=1000).collect()}
-    ids = [x for t in texts for x in plain_ids(t)]
-    owner = [i for i, t in enumerate(texts) for _ in plain_ids(t)]
+    split = documents.repartition(partitions)
+    index = {r.slot: r for r in write_training_order(split, out, default_vocabulary(), key=5, length=16, slots_per_shard=1000).collect()}
+    line = sorted(documents.select(F.xxhash64("doc_id", "text"), "doc_id", "text").collect(), key=lambda r: r[0])
+    ids = [x for r in line for x in plain_ids(r.text)]
+    owner = [i for i, r in enumerate(line) for _ in plain_ids(r.text)]
     n = -(-len(ids) // 16)
     ids += [0] * (16 * n - len(ids))
     (file,) = glob.glob(os.path.join(out, "part-*"))
     records = read_shard(file, 16)
+    assert len(records) == len(index) == n
     for i, slot in enumerate(permuted(np.arange(n), n, 5).tolist()):
         assert records[slot].tolist() == ids[16 * i : 16 * i + 16]
-        assert index[slot].doc_ids == sorted(set(owner[16 * i : 16 * i + 16]))
+        assert index[slot].doc_ids == [line[x].doc_id for x in sorted(set(owner[16 * i : 16 * i + 16]))]
 
 
 def test_no_documents_write_no_records(no_documents, tmp_path):
