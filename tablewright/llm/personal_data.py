@@ -222,5 +222,5 @@ def sanitise(documents: DataFrame) -> DataFrame:
 def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data and revealing words in all ``documents``."""
     found = personal_data_spans(read_table(spark, data_dir, "documents"))
-    counts = [F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(KINDS[:4])]
+    counts = [F.expr(f"size(filter(base, s -> s.kind = {i}))").cast("long").alias(f"n_{k}") for i, k in enumerate(KINDS[:4])]
     return found.select("doc_id", *counts, F.sha2(span_list(F.col("base")), 256).alias("base_sha256"), span_list(F.concat("base", "terms")).alias("spans"))

@@ -14,7 +14,7 @@ from tablewright.llm.boilerplate_lines import remove_shared_lines
 from tablewright.llm.mixing import mix_sources, take_mix
 from tablewright.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from tablewright.llm.outliers import judge_documents, text_counts
-from tablewright.llm.personal_data import find_personal_data, personal_data_spans, sanitise
+from tablewright.llm.personal_data import find_personal_data, personal_data_in_documents, personal_data_spans, sanitise
 from tablewright.llm.quality_classifier import good_documents, score_documents
 
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -290,6 +290,15 @@ def test_patterns_equal_a_plain_search():
         assert sorted((a, k, b) for a, k, b in find_personal_data(text)) == expected, text
 
 
+def test_each_kind_is_counted_wherever_it_stands(spark, tmp_path):
+    # made-up addresses and numbers
+    email, ip, card, phone = "a@mail.example", "10.0.0.1", "4111 1111 1111 1111", "+1 (555) 010-9999"
+    texts = [ip, f"{phone} or {phone}, {email}", f"{card}; {ip}; {card}; {ip}; {card}", "none", None]
+    _documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in personal_data_in_documents(spark, str(tmp_path)).collect()}
+    assert found == {0: (0, 1, 0, 0), 1: (1, 0, 0, 2), 2: (0, 2, 3, 0), 3: (0, 0, 0, 0), 4: (0, 0, 0, 0)}
+
+
 def test_names_seen_once_are_generalised(spark):
     rng = random.Random(11)
     common = [_prose(rng, 1) for _ in range(40)]
