@@ -1,13 +1,14 @@
 """Main text of web pages.
 
-Markup tells most of what is not content: menus, footers, forms, adverts and comments are left
-out with everything in them, and where a page marks its article, that is its main text.
-
-What markup leaves open is decided by comparing each page with the nearest page of the same
-host by URL path: both pages' lines are aligned by their longest common subsequence, and lines
-that both share belong to the site's template and go. On pages that mark no article this
-judges every line; in a marked article it judges text that stands in no paragraph, heading or
-list, where templates put their boxes.
+Every page is compared with the nearest page of the same host by URL path: all lines of both,
+menus and footers included, are aligned by their longest common subsequence, and lines that
+both share belong to the site's template.
+
+Markup corrects this where it is surer. Menus, footers, forms, adverts and comments are left out
+though they differ from page to page, and where a page marks its article, only that is main text
+and its paragraphs, headings and lists stay even if the nearest page repeats them. So the
+comparison decides on every line of pages that mark no article, and in marked ones on text in no
+paragraph, heading or list, where templates put their boxes.
 """
 
 from __future__ import annotations
@@ -17,11 +18,14 @@ from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
+import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.storage import landed
+from tablewright.llm.words import hash_spans, text_bytes, text_slices
 from tablewright.operators.ranking import with_global_positions
 from tablewright.sources.tables import read_table
 
@@ -56,20 +60,27 @@ _OUTSIDE_LABEL = re.compile(
 )
 
 
-def page_lines(html: str) -> tuple[bool, list[str], list[bool]]:
-    """Whether the page marks an article, its content blocks as lines, and which lines the page's markup leaves open."""
-    inside: list[tuple[str, bool]] = []  # lines of the article
-    others: list[tuple[str, bool]] = []
+# What markup says of a line.
+LEFT_OUT, OPEN, CONTENT = range(3)
+# Bits that one alignment may hold; longer pages are aligned in halves.
+ALIGNED_BITS = 1 << 28
+
+
+def all_lines(html: str) -> tuple[bool, list[str], list[int]]:
+    """Whether the page marks an article, all its blocks as lines, and what markup says of each."""
+    found: list[tuple[str, bool, int]] = []  # line, in an article, what markup says
     parts: list[str] = []
+    hidden: list[str] = []  # text of the same block that markup leaves out
     stack: list[tuple[str, bool, bool, bool]] = []  # open elements: name, left out, in an article, in prose
     n_open: Counter[str] = Counter()
     out = article = marked = prose = False
 
     def close_block() -> None:
-        if parts:
-            if line := " ".join(unescape("".join(parts)).split()):
-                (inside if article else others).append((line, article and not prose))
-            parts.clear()
+        for texts, says in ((parts, CONTENT if prose else OPEN), (hidden, LEFT_OUT)):
+            if texts:
+                if line := " ".join(unescape("".join(texts)).split()):
+                    found.append((line, article, says))
+                texts.clear()
 
     def close(names: set[str]) -> None:
         while True:
@@ -89,14 +100,14 @@ def page_lines(html: str) -> tuple[bool, list[str], list[bool]]:
 
     end = 0
     for m in _MARKUP.finditer(html):
-        if not out and m.start() > end:
-            parts.append(html[end : m.start()])
+        if m.start() > end:
+            (hidden if out else parts).append(html[end : m.start()])
         end = m.end()
         name = (m[3] or "").lower()
         if not name:
             continue
         if name == "br":
-            parts.append(" ")
+            (hidden if out else parts).append(" ")
         if name in _BLOCKS:
             close_block()
         if name in _VOID:
@@ -119,22 +130,54 @@ def page_lines(html: str) -> tuple[bool, list[str], list[bool]]:
             stack.append((name, nested or left_out, article or begins, name in _PROSE or (prose and name not in _BLOCKS)))
             n_open[name] += 1
         out, article, prose = stack[-1][1:] if stack else (False, False, False)
-    if not out:
-        parts.append(html[end:])
+    (hidden if out else parts).append(html[end:])
     close_block()
-    lines = inside if marked else [(line, True) for line, _ in others]
-    return marked, [line for line, _ in lines], [is_open for _, is_open in lines]
+    said = [says if marked and inside else LEFT_OUT if marked or inside else min(says, OPEN) for _, inside, says in found]
+    return marked, [line for line, _, _ in found], said
+
+
+def page_lines(html: str) -> tuple[bool, list[str], list[bool]]:
+    """Whether the page marks an article, its content blocks as lines, and which lines the page's markup leaves open."""
+    marked, lines, said = all_lines(html)
+    return marked, [x for x, says in zip(lines, said) if says], [says == OPEN for says in said if says]
+
+
+def _common_lengths(a: list, b: list) -> np.ndarray:
+    """Length of the longest common subsequence of ``b`` with each beginning of ``a``."""
+    places: dict = {}
+    for i, x in enumerate(a):
+        places.setdefault(x, []).append(i)
+    full = (1 << len(a)) - 1
+    s, last, mask = full, None, 0
+    for x in b:
+        if x in places:
+            if x != last:
+                flags = np.zeros(len(a), bool)
+                flags[places[x]] = True
+                last, mask = x, int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
+            u = s & mask
+            s = ((s + u) | (s - u)) & full
+    bits = np.unpackbits(np.frombuffer(s.to_bytes(len(a) // 8 + 1, "little"), np.uint8), count=len(a), bitorder="little")
+    return np.concatenate([[0], np.cumsum(bits == 0)])
 
 
 def shared_places(a: list, b: list) -> set[int]:
     """Places in ``a`` of a longest common subsequence with ``b``, found with one bit per line of ``a``."""
-    at: dict = {}
+    if len(b) > 1 and len(a) * max(len(a), len(b)) > ALIGNED_BITS:
+        same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+        if same:
+            return {*range(same), *(same + i for i in shared_places(a[same:], b[same:]))}
+        half = len(b) // 2
+        cut = int(np.argmax(_common_lengths(a, b[:half]) + _common_lengths(a[::-1], b[:half - 1 : -1])[::-1]))
+        return shared_places(a[:cut], b[:half]) | {cut + i for i in shared_places(a[cut:], b[half:])}
+    at = dict.fromkeys(b, 0)
     for i, x in enumerate(a):
-        at[x] = at.get(x, 0) | 1 << i
+        if x in at:
+            at[x] |= 1 << i
     full = (1 << len(a)) - 1
     rows, s = [], full
     for x in b:
-        u = s & at.get(x, 0)
+        u = s & at[x]
         s = ((s + u) | (s - u)) & full
         rows.append(s)
     found, i, j = set(), len(a), len(b)
@@ -149,39 +192,50 @@ def shared_places(a: list, b: list) -> set[int]:
     return found
 
 
+_PAGES = "row long, page_id long, url string, marked boolean, lines array<string>, hashes array<long>, said array<tinyint>"
+
+
 def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    row = TaskContext.get().partitionId() << 40  # rows are numbered, as ids may repeat
     for batch in batches:
-        found = [page_lines(html.as_py() or "") for html in batch.column("html")]
-        lines = pa.array([x for _, x, _ in found], pa.list_(pa.string())), pa.array([x for _, _, x in found], pa.list_(pa.bool_()))
-        columns = [batch.column("page_id"), batch.column("url"), pa.array([m for m, _, _ in found], pa.bool_()), *lines]
-        yield pa.RecordBatch.from_arrays(columns, names=["page_id", "url", "marked", "lines", "undecided"])
+        for part in text_slices(batch, "html"):
+            pages = [all_lines(html or "") for html in part.column("html").to_pylist()]
+            _, offsets = text_bytes(flat := pa.array([x for _, lines, _ in pages for x in lines], pa.string()))
+            hashes = pa.array(hash_spans(text_bytes(flat)[0], offsets[:-1], offsets[1:]).view(np.int64))
+            ends = pa.array(np.cumsum([0, *(len(lines) for _, lines, _ in pages)]), pa.int32())
+            said = pa.array([x for _, _, said in pages for x in said], pa.int8())
+            content = pa.array([[x for x, says in zip(lines, said) if says] for _, lines, said in pages], pa.list_(pa.string()))
+            columns = [pa.array(np.arange(row, row + len(pages))), part.column("page_id"), part.column("url"), pa.array([m for m, _, _ in pages], pa.bool_())]
+            columns += [content, pa.ListArray.from_arrays(ends, hashes), pa.ListArray.from_arrays(ends, said)]
+            yield pa.RecordBatch.from_arrays(columns, names=["row", "page_id", "url", "marked", "lines", "hashes", "said"])
+            row += len(pages)
 
 
-def own_lines(marked: bool, lines: list[str], undecided: list[bool], near: list[str]) -> list[str]:
-    """The page's lines without the undecided ones that it shares with the nearest page.
+def own_lines(marked: bool, lines: list[int], said: list[int], near: list[int]) -> list[bool]:
+    """Which of the page's content lines are its own, compared with all lines of the nearest page.
 
-    Two pages with a marked article that agree in most of its other lines hold the same article,
+    Two pages with a marked article that agree in most of its surest lines hold the same article,
     so what they share is no template.
     """
     shared = shared_places(lines, near)
-    sure = [i for i, u in enumerate(undecided) if not u]
-    if marked and (not sure or 2 * len(shared.intersection(sure)) > len(sure)):
-        return lines
-    return [x for i, x in enumerate(lines) if not (undecided[i] and i in shared)]
+    sure = [i for i, says in enumerate(said) if says == CONTENT]
+    same_article = marked and (not sure or 2 * len(shared.intersection(sure)) > len(sure))
+    return [same_article or says == CONTENT or i not in shared for i, says in enumerate(said) if says]
 
 
-def _without_template(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = zip(*(batch.column(c).to_pylist() for c in ("marked", "lines", "undecided", "near_lines")))
-        texts = pa.array(["\n".join(own_lines(*row[:3], row[3] or [])) for row in rows], pa.string())
-        yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), texts], names=["page_id", "url", "text"])
+        rows = zip(*(batch.column(c).to_pylist() for c in ("marked", "hashes", "said", "near_hashes")))
+        own = [own_lines(*row) for row in rows]
+        some = [i for i, x in enumerate(own) if not all(x)]
+        yield pa.RecordBatch.from_pydict({"row": batch.column("row").take(pa.array(some, pa.int64())), "own": pa.array([own[i] for i in some], pa.list_(pa.bool_()))})
 
 
-def _with_nearest(pages: DataFrame) -> DataFrame:
-    """Add ``near_lines``: the lines of the neighbour, in order of host and path, that has more of the path in common."""
+def _nearest(pages: DataFrame) -> DataFrame:
+    """``row, near``: for each page the neighbour, in order of host and path, that has more of the path in common."""
     parts = [F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)([^?#]*)", i) for i in (1, 2)]
-    named = pages.withColumns({"host": F.lower(parts[0]), "path": F.coalesce(parts[1], F.lit(""))})
-    placed = with_global_positions(named, ["host", "path", "page_id", F.hash("lines")]).withColumnRenamed("_end", "at").drop("_start")
+    named = pages.select("row", "url", "page_id").withColumns({"host": F.lower(parts[0]), "path": F.coalesce(parts[1], F.lit(""))})
+    placed = with_global_positions(named, ["host", "path", "page_id", "row"]).withColumnRenamed("_end", "at").drop("_start", "url", "page_id")
     keys = placed.where("host <> ''").select("at", "host", "path")
     near = keys
     for name, step in (("before", 1), ("after", -1)):
@@ -190,9 +244,9 @@ def _with_nearest(pages: DataFrame) -> DataFrame:
         upto = F.expr(f"aggregate(sequence(0, length(path)), 0, (n, i) -> IF(left(path, i) = left({name}_path, i), i, n))")
         near = near.withColumn(name, F.when(F.col("host") == F.col(f"{name}_host"), upto).otherwise(-1))
     chosen = F.when(F.greatest("before", "after") >= 0, F.when(F.col("before") >= F.col("after"), F.col("at") - 1).otherwise(F.col("at") + 1))
-    near = near.select("at", chosen.alias("near"))
-    lines = placed.select(F.col("at").alias("near"), F.col("lines").alias("near_lines"))
-    return placed.join(near, "at", "left").join(lines, "near", "left")
+    near = near.select("at", chosen.alias("beside")).where("beside IS NOT NULL")
+    rows = placed.select("at", "row")
+    return near.join(rows, "at").join(rows.select(F.col("at").alias("beside"), F.col("row").alias("near")), "beside").select("row", "near")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -204,12 +258,14 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Pages are read whole, in time proportional to their length.
     """
     html = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
-    schema = "page_id long, url string, marked boolean, lines array<string>, undecided array<boolean>"
-    read = landed(html.mapInArrow(_read_pages, schema), "page-lines")
-    open_lines = F.exists("undecided", lambda x: x)
-    decided = read.where(~open_lines).select("page_id", "url", F.array_join("lines", "\n").alias("text"))
-    compared = _with_nearest(read.where(open_lines)).mapInArrow(_without_template, "page_id long, url string, text string")
-    return decided.union(compared).withColumn("n_chars", F.length("text").cast("long"))
+    read = landed(html.mapInArrow(_read_pages, _PAGES), "page-lines")
+    lines = read.select("row", "marked", "hashes", "said")
+    beside = _nearest(read).join(lines.select(F.col("row").alias("near"), F.col("hashes").alias("near_hashes")), "near").drop("near")
+    own = landed(lines.join(beside, "row").mapInArrow(_compare, "row long, own array<boolean>"), "own-page-lines")
+    # only pages that lose a line to the comparison have a row here
+    kept = F.when(F.col("own").isNull(), F.col("lines")).otherwise(F.filter("lines", lambda _, i: F.get("own", i)))
+    texts = read.select("row", "page_id", "url", "lines").join(own, "row", "left").select("page_id", "url", F.array_join(kept, "\n").alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def main_text_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,24 @@ def test_template_boxes_go_from_marked_articles(spark):
             spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
+def test_template_is_known_from_pages_that_mark_it(spark):
+    # the nearest page names its menu and article, this one nothing
+    marked = "<nav>Our shop</nav><article><p>first text</p></article><footer>Call us</footer>"
+    rows = [(1, "http://h.example/p/1", marked), (2, "http://h.example/p/2", "<div>Our shop</div><p>second text</p><div>Call us</div>")]
+    assert _texts(spark, rows) == {1: "first text", 2: "second text"}
+
+
+def test_long_pages_are_aligned_in_halves(monkeypatch):
+    rng = np.random.default_rng(4)
+    for _ in range(200):
+        a, b = (rng.integers(0, 6, rng.integers(0, 40)).tolist() for _ in range(2))
+        whole = len(shared_places(a, b))
+        with monkeypatch.context() as patch:
+            patch.setattr("tablewright.llm.page_text.ALIGNED_BITS", 50)
+            common, rest = [a[i] for i in sorted(shared_places(a, b))], iter(b)
+        assert len(common) == whole and all(c in rest for c in common)
+
+
 @pytest.mark.parametrize(("a", "b", "n"), [("abcbdab", "bdcaba", 4), ("", "ab", 0), ("aaaa", "aa", 2), ("abc", "xyz", 0)])
 def test_shared_places_form_a_longest_common_subsequence(a, b, n):
     common = [a[i] for i in sorted(shared_places(list(a), list(b)))]
