@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 
-from tablewright.llm.words import hash_spans, owners, text_bytes, word_spans
+from tablewright.llm.words import hash_spans, owners, return_memory, text_bytes, word_spans
 
 VOCABULARY = "word_bpe_49k.json"
 KEPT_WORDS = 1_000_000
@@ -117,6 +117,7 @@ def encoder(path: str) -> Iterator[WordEncoder]:
         yield found
     finally:
         found._forget()
+        return_memory()
 
 
 def with_end_marks(ids: np.ndarray, counts: np.ndarray, mark: int = 0) -> tuple[np.ndarray, np.ndarray]:

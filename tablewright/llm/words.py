@@ -8,6 +8,8 @@ of whole rows.
 
 from __future__ import annotations
 
+import ctypes
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -55,6 +57,17 @@ _POWERS = _powers(_MULTIPLIER, 2 * SEGMENT_BYTES)
 _INVERSE = _powers(pow(_MULTIPLIER, -1, 1 << 64), 2 * SEGMENT_BYTES)
 
 
+# Only the GNU C library has it; others return freed memory by themselves.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if os.name == "posix" else None
+
+
+def return_memory() -> None:
+    """Give freed memory back to the system; a Python worker would keep it for all later tasks."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch between rows so that each slice holds about ``limit`` bytes of text."""
     if batch.num_rows == 0:
@@ -64,6 +77,7 @@ def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) ->
     cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1), batch.num_rows]
     for a, b in zip(cuts, cuts[1:]):
         yield batch.slice(a, b - a)
+        return_memory()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

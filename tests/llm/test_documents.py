@@ -16,6 +16,7 @@ from tablewright.llm.near_duplicates import near_duplicate_groups, without_near_
 from tablewright.llm.outliers import judge_documents, text_counts
 from tablewright.llm.personal_data import find_personal_data, personal_data_in_documents, personal_data_spans, sanitise
 from tablewright.llm.quality_classifier import good_documents, score_documents
+from tablewright.llm.words import text_slices
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -321,3 +322,13 @@ def test_words_that_reveal_an_entity_are_generalised(spark, odd_documents, no_do
     assert all(clean[i] == texts[i] for i in range(3, 23))
     assert personal_data_spans(odd_documents).count() == odd_documents.count()
     assert sanitise(no_documents).count() == 0
+
+
+def test_memory_is_given_back_after_each_slice():
+    resident = lambda: int(open("/proc/self/statm").read().split()[1]) >> 8  # MB of 4 KB pages
+    for _ in text_slices(pa.RecordBatch.from_pydict({"text": ["a"]}), "text"):
+        held = [np.ones(12_000) for _ in range(2000)]
+        last = np.ones(12_000)  # stands behind them, so they can't just be cut off the end
+        most = resident()
+        del held
+    assert most - resident() > 150 and last.all()
