@@ -6,22 +6,7 @@ import os
 import tempfile
 
 import pytest
-
-PROJECT_TABLES = [
-    "subscribers",
-    "career_paths",
-    "job_roles",
-    "team_feed",
-    "roster_docs",
-    "skater_logs",
-    "goalie_logs",
-    "word_corpus",
-    "guess_attempts",
-    "run_log_lines",
-    "source_checks",
-    "source_exports",
-    "game_log_payloads",
-]
+from helpers import PROJECT_TABLES
 
 
 @pytest.fixture(scope="session")

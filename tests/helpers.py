@@ -6,6 +6,22 @@ import datetime as dt
 import math
 from collections import Counter
 
+PROJECT_TABLES = [
+    "subscribers",
+    "career_paths",
+    "job_roles",
+    "team_feed",
+    "roster_docs",
+    "skater_logs",
+    "goalie_logs",
+    "word_corpus",
+    "guess_attempts",
+    "run_log_lines",
+    "source_checks",
+    "source_exports",
+    "game_log_payloads",
+]
+
 
 def _norm(v, digits: int):
     if v is None:

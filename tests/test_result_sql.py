@@ -93,7 +93,7 @@ def odd_duck(data_root):
 
     import duckdb
 
-    from conftest import PROJECT_TABLES
+    from helpers import PROJECT_TABLES
 
     con = duckdb.connect()
     for t in PROJECT_TABLES:
